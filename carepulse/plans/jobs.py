@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.plans import analytics
+from carepulse.plans import analytics, audits, listings, program_years, summaries, timely
 from carepulse.plans.cleaning import (
     clean_complications as _clean_complications,
     clean_hospitals as _clean_hospitals,
@@ -20,6 +20,9 @@ from carepulse.plans.cleaning import (
     clean_timely_care as _clean_timely_care,
 )
 from carepulse.plans.master import build_hospital_master, build_state_summary
+from carepulse.plans import validation
+from carepulse.plans.audits import FACT_DATASETS, NATURAL_KEYS, NUMERIC_TEXT_COLUMNS
+from carepulse.session import new_work_dir
 from carepulse.sources.tables import read_table
 
 
@@ -129,3 +132,230 @@ def spending_quartile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ownership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.ownership_summary(master_table(spark, data_dir))
+
+
+# --- data quality --------------------------------------------------------------
+
+
+def validate_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the processed tables, run the quality suites, write the JSON
+    report into a fresh folder of the shared work area and return the check
+    results (with the overall status on every row)."""
+    detail = readmissions_detail(spark, data_dir).persist()
+    master = build_hospital_master(
+        hospitals_table(spark, data_dir), detail, spending_table(spark, data_dir)
+    ).persist()
+    try:
+        states = build_state_summary(master)
+        report_dir = new_work_dir(spark, "quality-report")
+        return validation.validate_and_report(spark, master, detail, states, report_dir)
+    finally:
+        master.unpersist()
+        detail.unpersist()
+
+
+def dq_null_rates_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null rate of every column of the processed tables."""
+    master = master_table(spark, data_dir)
+    return validation.null_rates_of_tables(
+        master, readmissions_detail(spark, data_dir), build_state_summary(master)
+    )
+
+
+def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Range checks of the processed tables."""
+    master = master_table(spark, data_dir)
+    return validation.range_checks_of_tables(
+        master, readmissions_detail(spark, data_dir), build_state_summary(master)
+    )
+
+
+def dq_referential_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referential integrity of the readmissions detail against the master."""
+    return validation.detail_referential_check(
+        readmissions_detail(spark, data_dir), master_table(spark, data_dir)
+    )
+
+
+# --- raw-extract audits --------------------------------------------------------
+
+
+def orphan_facility_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact-table facility ids that no hospital listing carries."""
+    facts = {name: raw(spark, data_dir, name) for name in FACT_DATASETS}
+    return audits.orphan_facility_keys(raw(spark, data_dir, "hospital_general_info"), facts)
+
+
+def raw_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated rows and repeated natural keys of every raw table."""
+    return audits.raw_duplicate_report({name: raw(spark, data_dir, name) for name in NATURAL_KEYS})
+
+
+def numeric_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Texts of numeric raw columns that do not parse as numbers."""
+    return audits.numeric_parse_audit({name: raw(spark, data_dir, name) for name in NUMERIC_TEXT_COLUMNS})
+
+
+def spending_duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals listed more than once in the spending extract."""
+    return audits.spending_duplicate_conflicts(raw(spark, data_dir, "medicare_spending"))
+
+
+def facility_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which datasets carry each facility id."""
+    return audits.facility_coverage({name: raw(spark, data_dir, name) for name in audits.COVERAGE_FLAGS})
+
+
+# --- further summaries -----------------------------------------------------------
+
+
+def readmission_condition_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.readmission_condition_pivot(readmissions_detail(spark, data_dir))
+
+
+def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.region_summary(master_table(spark, data_dir))
+
+
+def hospital_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.hospital_type_summary(master_table(spark, data_dir))
+
+
+def ownership_mix_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.ownership_mix_by_state(master_table(spark, data_dir))
+
+
+def cost_quality_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.cost_quality_correlation(master_table(spark, data_dir))
+
+
+def spending_vs_true_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.spending_vs_true_median(master_table(spark, data_dir))
+
+
+def err_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.err_outliers(readmissions_detail(spark, data_dir))
+
+
+def complications_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.complications_by_state(raw(spark, data_dir, "complications_deaths"))
+
+
+def mortality_and_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.mortality_and_penalty(
+        raw(spark, data_dir, "complications_deaths"), master_table(spark, data_dir)
+    )
+
+
+# --- program years ------------------------------------------------------------------
+
+
+def _program_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_years.program_rows(raw(spark, data_dir, "readmissions"), raw(spark, data_dir, "readmissions_history"))
+
+
+def penalty_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_years.penalty_persistence(_program_rows(spark, data_dir))
+
+
+def readmission_trend_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_years.readmission_trend_by_condition(_program_rows(spark, data_dir))
+
+
+def penalty_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return program_years.penalty_transitions(_program_rows(spark, data_dir))
+
+
+# --- timely care ----------------------------------------------------------------------
+
+
+def _timely(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw(spark, data_dir, "timely_effective_care")
+
+
+def timely_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current-version table to a fresh folder and read it back."""
+    path = new_work_dir(spark, "timely-latest-scores")
+    timely.timely_latest_scores(_timely(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def ed_wait_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.ed_wait_by_state(_timely(spark, data_dir))
+
+
+def ed_wait_top_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.ed_wait_top_by_state(_timely(spark, data_dir))
+
+
+def measure_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.measure_benchmarks(_timely(spark, data_dir))
+
+
+def hospital_measure_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.hospital_measure_percentile(_timely(spark, data_dir))
+
+
+def measure_trend_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.measure_trend_by_state(_timely(spark, data_dir))
+
+
+def late_landing_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.late_landing_report(_timely(spark, data_dir))
+
+
+def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.reporting_completeness(_timely(spark, data_dir))
+
+
+def edv_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.edv_mix_by_region(_timely(spark, data_dir))
+
+
+def key_measure_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.key_measure_scorecard(_timely(spark, data_dir), raw(spark, data_dir, "hospital_general_info"))
+
+
+def approx_facilities_per_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.approx_facilities_per_measure(_timely(spark, data_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.approx_score_quantiles(_timely(spark, data_dir))
+
+
+def hot_facility_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.hot_facility_detection(_timely(spark, data_dir))
+
+
+def sampled_score_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timely.sampled_score_means(_timely(spark, data_dir), seed=20240101)
+
+
+# --- listings over time ----------------------------------------------------------------
+
+
+def _listing_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return raw(spark, data_dir, "hospital_general_info"), raw(spark, data_dir, "hospital_info_updates")
+
+
+def hospital_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the current listing to a fresh folder and read it back."""
+    path = new_work_dir(spark, "hospital-listing-current")
+    listings.hospital_info_upsert(*_listing_inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def hospital_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the listing history to a fresh folder and read it back."""
+    path = new_work_dir(spark, "hospital-listing-history")
+    listings.hospital_info_history(*_listing_inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def rating_changes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.rating_changes_by_state(*_listing_inputs(spark, data_dir))
+
+
+def new_hospitals_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return listings.new_hospitals_listed(*_listing_inputs(spark, data_dir))
