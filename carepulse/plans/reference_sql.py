@@ -1,9 +1,11 @@
 """Reference SQL of the hospital queries, for DuckDB over the raw tables.
 
 Each query's statement lives in a ``<query>.sql`` file beside this module.
-Queries over the processed tables are written against the ``hospitals``,
-``detail`` and ``master`` relations defined in ``processed_tables.sql``,
-which is prepended.  The statements serve as independent test oracles: they
+Several statements continue a shared prefix of common table expressions,
+which is prepended: ``processed_tables.sql`` (cleaned listing, readmissions
+detail, hospital master), ``program_years.sql`` (readmission rows of every
+program year), ``timely_current.sql`` (current timely measurements) and
+``listings.sql`` (base and current hospital listing).  The statements serve as independent test oracles: they
 restate what each query returns in plain SQL, with no Spark involved.
 """
 
@@ -14,8 +16,22 @@ from pathlib import Path
 
 _HERE = Path(__file__).resolve().parent
 
-# Queries whose reference SQL reads the processed tables prefix.
-_OVER_PROCESSED_TABLES = {
+# Prefix file -> queries whose reference SQL continues it.
+_PREFIXES = {
+    "processed_tables": {
+        "clean_hospitals",
+        "clean_readmissions",
+        "dq_null_rates_processed",
+        "dq_range_checks",
+        "dq_referential_readmissions",
+        "readmission_condition_pivot",
+        "region_summary",
+        "hospital_type_summary",
+        "ownership_mix_by_state",
+        "cost_quality_correlation",
+        "spending_vs_true_median",
+        "err_outliers",
+        "mortality_and_penalty",
     "hospital_master",
     "state_summary",
     "top_hospitals",
@@ -28,6 +44,19 @@ _OVER_PROCESSED_TABLES = {
     "cost_quality_quartiles",
     "spending_quartile_summary",
     "ownership_summary",
+    },
+    "program_years": {"penalty_persistence", "readmission_trend_by_condition", "penalty_transitions"},
+    "timely_current": {
+        "timely_latest_scores",
+        "ed_wait_by_state",
+        "ed_wait_top_by_state",
+        "measure_benchmarks",
+        "hospital_measure_percentile",
+        "measure_trend_by_state",
+        "edv_mix_by_region",
+        "key_measure_scorecard",
+    },
+    "listings": {"hospital_info_upsert", "hospital_info_history", "rating_changes_by_state", "new_hospitals_listed"},
 }
 
 
@@ -39,11 +68,12 @@ def _read(name: str) -> str:
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     body = _read(name)
-    if name in _OVER_PROCESSED_TABLES:
-        return _read("processed_tables") + "\n" + body
+    for prefix, names in _PREFIXES.items():
+        if name in names:
+            return _read(prefix) + "\n" + body
     return body
 
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "processed_tables")
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in _PREFIXES)

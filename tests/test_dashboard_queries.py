@@ -1,4 +1,4 @@
-"""Dashboard queries and processed tables against their reference SQL.
+"""Every query that has reference SQL, against that SQL.
 
 Each query runs in Spark over the raw test tables and in DuckDB through its
 reference SQL; the results must agree as multisets (or in order, for the
@@ -10,32 +10,17 @@ from __future__ import annotations
 import pytest
 
 from carepulse.plans import jobs
-from carepulse.plans.reference_sql import reference_sql
+from carepulse.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over_folder, rows_of_duckdb, rows_of_spark
 
-QUERIES = {
-    "hospital_master": jobs.hospital_master,
-    "state_summary": jobs.state_summary,
-    "top_hospitals": jobs.top_hospitals,
-    "rating_by_ownership": jobs.rating_by_ownership,
-    "tier_by_region": jobs.tier_by_region,
-    "penalty_by_state": jobs.penalty_by_state,
-    "readmissions_by_condition": jobs.readmissions_by_condition,
-    "chronic_high_readmitters": jobs.chronic_high_readmitters,
-    "spending_by_state": jobs.spending_by_state,
-    "cost_quality_quartiles": jobs.cost_quality_quartiles,
-    "spending_quartile_summary": jobs.spending_quartile_summary,
-    "ownership_summary": jobs.ownership_summary,
-}
-
 ORDERED = {"top_hospitals", "chronic_high_readmitters"}
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
+@pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_query_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     con = duckdb_over_folder(data_dir)
     expected = rows_of_duckdb(con, reference_sql(name))
-    actual = rows_of_spark(QUERIES[name](spark, data_dir))
+    actual = rows_of_spark(getattr(jobs, name)(spark, data_dir))
     assert_same_rows(actual, expected, ordered=name in ORDERED)
