@@ -23,7 +23,9 @@ from carepulse.plans.master import build_hospital_master, build_state_summary
 from carepulse.plans import validation
 from carepulse.plans.audits import FACT_DATASETS, NATURAL_KEYS, NUMERIC_TEXT_COLUMNS
 from carepulse.session import new_work_dir
-from carepulse.sources.tables import read_table
+from carepulse.plans.pipeline import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
+from carepulse.sources import json_pages, landing
+from carepulse.sources.tables import read_table, table_path
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -359,3 +361,46 @@ def rating_changes_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_hospitals_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.new_hospitals_listed(*_listing_inputs(spark, data_dir))
+
+
+# --- landing and the transform stage ----------------------------------------------------
+
+# Columns of the flattened spending records of the paged interface.
+API_RECORD_COLUMNS = [
+    "facility_id",
+    "facility_name",
+    "state",
+    "measure_id",
+    "score",
+    "footnote",
+    "start_date",
+    "end_date",
+    "updated_on",
+]
+
+
+def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the five registered datasets from the folder into a fresh raw
+    zone and return one audit record per dataset."""
+    from carepulse.sources.registry import DATASETS
+
+    raw_zone = new_work_dir(spark, "raw-zone")
+    sources = {ds.name: (lambda name=ds.name: raw(spark, data_dir, name)) for ds in DATASETS}
+    audit = landing.land_all(spark, sources, raw_zone)
+    return audit.select("dataset", "status", "rows", "columns", "error")
+
+
+def parse_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flatten the landed pages of the paged spending interface, write the
+    records to a fresh raw-zone folder and read them back."""
+    records = json_pages.parse_pages(raw(spark, data_dir, "api_pages"), API_RECORD_COLUMNS)
+    path = new_work_dir(spark, "api-records")
+    records.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def build_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the transform stage on the folder's raw tables into a fresh
+    output folder; returns the written tables and their row counts."""
+    inputs = {name: table_path(data_dir, name) for name in REQUIRED_INPUTS}
+    return _build_processed_tables(spark, inputs, new_work_dir(spark, "processed"))

@@ -1,0 +1,90 @@
+"""The transform stage as one job: raw extracts in, four processed tables out.
+
+The inputs are checked before anything is written.  Tables are written in
+dependency order and each later table is built from the *written* copy of
+the one before (detail -> master -> state summary), so lineage is cut at
+every step: a lost executor never recomputes the whole chain, and nothing
+has to be cached.  Every table is written in overwrite mode, so a rerun
+after an interruption replaces partial output with the same tables.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from carepulse.plans.cleaning import clean_hospitals, clean_readmissions, clean_spending, clean_timely_care
+from carepulse.plans.master import build_hospital_master, build_state_summary
+from carepulse.sources.tables import table_exists
+
+# Raw inputs of the transform stage.
+REQUIRED_INPUTS = ("hospital_general_info", "readmissions", "timely_effective_care", "medicare_spending")
+
+# Processed tables, in the order they are written.
+PROCESSED_TABLES = ("readmissions_detail", "hospital_master", "timely_effective_care", "state_summary")
+
+
+class MissingInputError(FileNotFoundError):
+    """Raised before any write when raw inputs are missing."""
+
+    def __init__(self, missing: list[str]):
+        super().__init__(f"missing raw input(s): {', '.join(missing)}")
+        self.missing = missing
+
+
+def _write_counted(df: DataFrame, path: str, name: str, fmt: str) -> int:
+    observed = Observation(f"written_{name}")
+    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    return int(observed.get["rows"])
+
+
+def build_processed_tables(
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    output_dir: str,
+    input_format: str = "parquet",
+    output_format: str = "parquet",
+) -> DataFrame:
+    """Check the four raw inputs (name -> path), build and write the four
+    processed tables under ``output_dir`` and return ``table_name, rows``.
+
+    Raises ``MissingInputError`` naming every missing input before writing.
+    """
+    missing = [
+        name for name in REQUIRED_INPUTS if name not in inputs or not table_exists(spark, inputs[name], input_format)
+    ]
+    if missing:
+        raise MissingInputError(missing)
+
+    def read(name: str) -> DataFrame:
+        return spark.read.format(input_format).load(inputs[name])
+
+    def out(name: str) -> str:
+        return f"{output_dir.rstrip('/')}/{name}"
+
+    counts = {}
+    counts["readmissions_detail"] = _write_counted(
+        clean_readmissions(read("readmissions")), out("readmissions_detail"), "readmissions_detail", output_format
+    )
+    detail = spark.read.format(output_format).load(out("readmissions_detail"))
+    master = build_hospital_master(
+        clean_hospitals(read("hospital_general_info")), detail, clean_spending(read("medicare_spending"))
+    )
+    counts["hospital_master"] = _write_counted(master, out("hospital_master"), "hospital_master", output_format)
+    counts["timely_effective_care"] = _write_counted(
+        clean_timely_care(read("timely_effective_care")),
+        out("timely_effective_care"),
+        "timely_effective_care",
+        output_format,
+    )
+    written_master = spark.read.format(output_format).load(out("hospital_master"))
+    counts["state_summary"] = _write_counted(
+        build_state_summary(written_master), out("state_summary"), "state_summary", output_format
+    )
+    return spark.createDataFrame(
+        [(name, counts[name]) for name in ("hospital_master", "readmissions_detail", "timely_effective_care",
+                                           "state_summary")],
+        "table_name string, rows bigint",
+    )
