@@ -55,8 +55,15 @@ _PREFIXES = {
         "measure_trend_by_state",
         "edv_mix_by_region",
         "key_measure_scorecard",
+        "stream_latest_timely_scores",
+    },
+    "listings": {
+        "hospital_info_upsert",
+        "hospital_info_history",
+        "rating_changes_by_state",
+        "new_hospitals_listed",
+        "stream_hospital_updates_merge",
     },
-    "listings": {"hospital_info_upsert", "hospital_info_history", "rating_changes_by_state", "new_hospitals_listed"},
 }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from carepulse.plans import jobs
+from carepulse.streaming import jobs as stream_jobs
 from carepulse.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over_folder, rows_of_duckdb, rows_of_spark
 
@@ -22,5 +23,6 @@ def test_query_matches_reference_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
     con = duckdb_over_folder(data_dir)
     expected = rows_of_duckdb(con, reference_sql(name))
-    actual = rows_of_spark(getattr(jobs, name)(spark, data_dir))
+    job = getattr(stream_jobs, name) if name.startswith("stream_") else getattr(jobs, name)
+    actual = rows_of_spark(job(spark, data_dir))
     assert_same_rows(actual, expected, ordered=name in ORDERED)
