@@ -14,6 +14,8 @@ greatest score text (nulls last).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,39 +41,50 @@ ED_VOLUME_MEASURE = "EDV"
 SCORECARD_NUMERIC = ["OP_18b", "OP_22", "IMM_3", "SEP_1", "OP_23"]
 
 
-def current_measurements(raw: DataFrame) -> DataFrame:
-    """One row per measurement: the current version, with ``versions`` (rows
-    of the measurement, repeats included) and ``distinct_scores`` (distinct
-    non-null score texts).
+# Columns that break ties between versions landed at the same time with the
+# same score, in order; any of them can be carried into the result.
+CURRENT_PAYLOAD = ["sample", "footnote", "facility_name", "state"]
+
+
+def current_measurements(
+    raw: DataFrame, payload: Sequence[str] = CURRENT_PAYLOAD, versions: bool = True
+) -> DataFrame:
+    """One row per measurement: the current version.
+
+    Columns: facility_id, measure_id, start_date, end_date, the ``payload``
+    columns, score, landed_at, score_numeric and, with ``versions``, the
+    number of rows of the measurement (``versions``, repeats included) and
+    its distinct non-null score texts (``distinct_scores``).
 
-    Columns: facility_id, measure_id, start_date, end_date, facility_name,
-    state, score, sample, footnote, landed_at, score_numeric, versions,
-    distinct_scores.
+    The choice never depends on the payload asked for: ties after landed_at
+    and score are always broken by every ``CURRENT_PAYLOAD`` column, in that
+    order, so all queries agree on which row is current.  The version counts
+    need a distinct aggregation and are only computed on request.
     """
     rows = raw.withColumn("facility_id", pad_identifier("facility_id"))
-    payload = ["score", "landed_at", "sample", "footnote", "facility_name", "state"]
+    extra = (
+        [F.count(F.lit(1)).alias("versions"), F.count_distinct("score").alias("distinct_scores")] if versions else []
+    )
     current = pick_row_per_key(
         rows,
         MEASUREMENT_KEY,
-        [F.col("landed_at"), F.col("score")],
-        payload,
+        [F.col("landed_at"), F.col("score"), *[F.col(c) for c in CURRENT_PAYLOAD]],
+        ["score", "landed_at", *payload],
         largest=True,
-        extra_aggs=[
-            F.count(F.lit(1)).alias("versions"),
-            F.count_distinct("score").alias("distinct_scores"),
-        ],
+        extra_aggs=extra,
     )
-    return current.withColumn("score_numeric", parse_decimal("score")).select(
+    counts = (
+        [F.col("versions").cast("long").alias("versions"), F.col("distinct_scores").cast("long").alias("distinct_scores")]
+        if versions
+        else []
+    )
+    return current.select(
         *MEASUREMENT_KEY,
-        "facility_name",
-        "state",
+        *payload,
         "score",
-        "sample",
-        "footnote",
         "landed_at",
-        "score_numeric",
-        F.col("versions").cast("long").alias("versions"),
-        F.col("distinct_scores").cast("long").alias("distinct_scores"),
+        parse_decimal("score").alias("score_numeric"),
+        *counts,
     )
 
 
@@ -89,7 +102,7 @@ LATEST_SCORE_COLUMNS = [
 
 def timely_latest_scores(raw: DataFrame) -> DataFrame:
     """The current-version table of timely-care measurements."""
-    return current_measurements(raw).select(*LATEST_SCORE_COLUMNS)
+    return current_measurements(raw, ["sample", "footnote"]).select(*LATEST_SCORE_COLUMNS)
 
 
 def latest_period(raw: DataFrame, measure_id: str):
@@ -104,8 +117,8 @@ def latest_period(raw: DataFrame, measure_id: str):
     )
 
 
-def _latest_scored(raw: DataFrame, measure_id: str) -> DataFrame:
-    current = current_measurements(raw.where(F.col("measure_id") == measure_id))
+def _latest_scored(raw: DataFrame, measure_id: str, payload: Sequence[str]) -> DataFrame:
+    current = current_measurements(raw.where(F.col("measure_id") == measure_id), payload, versions=False)
     return current.where(
         (parse_extract_date("end_date") == latest_period(raw, measure_id)) & F.col("score_numeric").isNotNull()
     )
@@ -113,7 +126,7 @@ def _latest_scored(raw: DataFrame, measure_id: str) -> DataFrame:
 
 def ed_wait_by_state(raw: DataFrame) -> DataFrame:
     """Emergency-department median wait per state in the latest period."""
-    rows = _latest_scored(raw, ED_WAIT_MEASURE)
+    rows = _latest_scored(raw, ED_WAIT_MEASURE, ["state"])
     return rows.groupBy("state").agg(
         F.count_distinct("facility_id").alias("hospitals"),
         F.avg("score_numeric").alias("mean_minutes"),
@@ -129,7 +142,7 @@ def ed_wait_top_by_state(raw: DataFrame, k: int = 5) -> DataFrame:
     before the shuffle, so no task receives more than ``k`` rows per state
     from each input partition.
     """
-    rows = _latest_scored(raw, ED_WAIT_MEASURE).where(F.col("state").isNotNull())
+    rows = _latest_scored(raw, ED_WAIT_MEASURE, ["facility_name", "state"]).where(F.col("state").isNotNull())
     order = Window.partitionBy("state").orderBy(
         F.col("score_numeric").desc(), F.col("facility_id").asc(), F.col("start_date").asc()
     )
@@ -142,7 +155,7 @@ def ed_wait_top_by_state(raw: DataFrame, k: int = 5) -> DataFrame:
 def measure_benchmarks(raw: DataFrame) -> DataFrame:
     """Per measure and period: hospitals reporting, scored rows, exact 10th,
     50th and 90th percentiles and the mean of current scores."""
-    rows = current_measurements(raw).where(F.col("score_numeric").isNotNull())
+    rows = current_measurements(raw, [], versions=False).where(F.col("score_numeric").isNotNull())
     return (
         rows.groupBy("measure_id", "end_date")
         .agg(
@@ -172,9 +185,10 @@ def hospital_measure_percentile(raw: DataFrame) -> DataFrame:
     joined back on (measure, score), so no window ever holds a measure's
     rows.
     """
-    current = current_measurements(raw).withColumn("_end", parse_extract_date("end_date"))
-    latest = current.groupBy("measure_id").agg(F.max("_end").alias("_end"))
-    rows = current.join(latest, on=["measure_id", "_end"], how="inner").where(F.col("score_numeric").isNotNull())
+    dated = raw.withColumn("_end", parse_extract_date("end_date"))
+    latest = dated.groupBy("measure_id").agg(F.max("_end").alias("_end"))
+    in_latest = dated.join(latest, on=["measure_id", "_end"], how="left_semi").drop("_end")
+    rows = current_measurements(in_latest, [], versions=False).where(F.col("score_numeric").isNotNull())
     histogram = rows.groupBy("measure_id", "score_numeric").agg(F.count(F.lit(1)).alias("_count"))
     by_score = Window.partitionBy("measure_id").orderBy("score_numeric")
     ranks = histogram.select(
@@ -194,7 +208,7 @@ def hospital_measure_percentile(raw: DataFrame) -> DataFrame:
 def measure_trend_by_state(raw: DataFrame) -> DataFrame:
     """Mean current score per state, measure and period, with the previous
     period's mean for the same state and measure and the change."""
-    rows = current_measurements(raw).where(F.col("score_numeric").isNotNull())
+    rows = current_measurements(raw, ["state"], versions=False).where(F.col("score_numeric").isNotNull())
     cells = rows.groupBy("state", "measure_id", "end_date").agg(
         F.count_distinct("facility_id").alias("hospitals"),
         F.avg("score_numeric").alias("mean_score"),
@@ -261,7 +275,7 @@ def reporting_completeness(raw: DataFrame) -> DataFrame:
 def edv_mix_by_region(raw: DataFrame) -> DataFrame:
     """Emergency-department volume categories per HHS region in the latest
     period, as counts and shares of the region."""
-    current = current_measurements(raw.where(F.col("measure_id") == ED_VOLUME_MEASURE))
+    current = current_measurements(raw.where(F.col("measure_id") == ED_VOLUME_MEASURE), ["state"], versions=False)
     rows = current.where(
         (parse_extract_date("end_date") == latest_period(raw, ED_VOLUME_MEASURE))
         & F.col("score").isin(EDV_CATEGORIES)
@@ -276,13 +290,23 @@ def edv_mix_by_region(raw: DataFrame) -> DataFrame:
 def key_measure_scorecard(raw: DataFrame, listing: DataFrame) -> DataFrame:
     """One row per listed hospital with its latest current score on each key
     measure (EDV as its category text)."""
-    current = current_measurements(raw.where(F.col("measure_id").isin(list(KEY_MEASURES))))
+    rows = raw.where(F.col("measure_id").isin(list(KEY_MEASURES))).withColumn(
+        "facility_id", pad_identifier("facility_id")
+    )
+    # The latest period first, then the current version within it: one
+    # aggregation per (hospital, measure).
     latest = pick_row_per_key(
-        current,
+        rows,
         ["facility_id", "measure_id"],
-        [parse_extract_date("end_date"), parse_extract_date("start_date"), F.col("start_date")],
-        ["score", "score_numeric"],
-    )
+        [
+            parse_extract_date("end_date"),
+            parse_extract_date("start_date"),
+            F.col("start_date"),
+            F.col("landed_at"),
+            F.col("score"),
+        ],
+        ["score"],
+    ).withColumn("score_numeric", parse_decimal("score"))
     aggs = [
         F.max(F.when(F.col("measure_id") == m, F.col("score_numeric"))).alias(m.lower())
         for m in SCORECARD_NUMERIC

@@ -133,18 +133,14 @@ def quarantine_late_rows(
     overwrite mode, so a replayed batch replaces its earlier attempt.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.persist()
-        try:
-            changelog.write_batch(
-                routed.where(F.col("route") == "main").select(*TIMELY_COLUMNS), main_table, batch_id
-            )
-            changelog.write_batch(
-                routed.where(F.col("route") == "quarantine").select(*TIMELY_COLUMNS, "reason"),
-                quarantine_table,
-                batch_id,
-            )
-        finally:
-            routed.unpersist()
+        # Two narrow passes over the batch's new files; caching the batch
+        # would cost more than re-reading it.
+        changelog.write_batch(batch.where(F.col("route") == "main").select(*TIMELY_COLUMNS), main_table, batch_id)
+        changelog.write_batch(
+            batch.where(F.col("route") == "quarantine").select(*TIMELY_COLUMNS, "reason"),
+            quarantine_table,
+            batch_id,
+        )
 
     writer = (
         route_rows(arrivals).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
