@@ -1,9 +1,10 @@
 """Declarative data-quality checks.
 
 Rules are small frozen dataclasses; a suite is a list of rules for one table.
-All rules that only need one pass over the table (row count, null rates and
-range checks) are fused into a **single aggregation**, so a suite reads its
-table once; duplicate and referential checks add one shuffle each.
+Row count, null rates, range checks and the key-duplicate check are fused
+into **one pass** over the table (grouped by the duplicate key when there is
+one, then combined), so a suite reads its table once; a referential check
+adds one join of distinct keys.
 
 Statuses are ``PASS``, ``WARN`` and ``FAIL``.  A table's status is the worst
 of its checks; the overall status is ``FAIL`` when any check failed and
@@ -19,8 +20,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.operators.relational import orphan_keys
-
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 SEVERITY = {PASS: 0, WARN: 1, FAIL: 2}
 
@@ -229,14 +228,45 @@ def _fmt_2f(x: float | None) -> str:
     return f"{x:.2f}"
 
 
+def table_profile(df: DataFrame, ranges: Sequence[RangeRule], keys: Sequence[str] = ()):
+    """The one-pass profile row of a table: row count, null counts, range
+    statistics and, when ``keys`` are given, ``_dups`` (rows of repeated
+    keys).
+
+    With keys the table is grouped by them once (partial aggregation before
+    the shuffle) and the per-key partial counts are combined in a second,
+    tiny aggregation, so the duplicate check shares the scan.
+    """
+    aggs = profile_aggregates(df, ranges)
+    if not keys:
+        return df.agg(*aggs).first()
+    per_key = df.groupBy(*keys).agg(*aggs)
+    combine = []
+    for name in per_key.columns:
+        if name in keys:
+            continue
+        if name.startswith("_min_"):
+            combine.append(F.min(name).alias(name))
+        elif name.startswith("_max_"):
+            combine.append(F.max(name).alias(name))
+        else:
+            combine.append(F.coalesce(F.sum(name), F.lit(0)).alias(name))
+    combine.append(
+        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).cast("long").alias("_dups")
+    )
+    return per_key.agg(*combine).first()
+
+
 def run_suite(df: DataFrame, suite: Suite, parents: dict[str, DataFrame] | None = None) -> list[CheckResult]:
     """Evaluate a suite against ``df``; returns the check results in rule order.
 
-    Row count, null-rate and range rules share one aggregation; the small
-    result row is read back to word the details.
+    Row count, null-rate, range and the first duplicate rule share one pass
+    over the table; the small result row is read back to word the details.
     """
     ranges = [r for r in suite.rules if isinstance(r, RangeRule)]
-    profile = df.agg(*profile_aggregates(df, ranges)).first()
+    duplicate_rules = [r for r in suite.rules if isinstance(r, DuplicateRule)]
+    fused_keys = [k for k in duplicate_rules[0].keys if k in df.columns] if duplicate_rules else []
+    profile = table_profile(df, ranges, fused_keys)
     rows = profile["_rows"]
     results: list[CheckResult] = []
     name = suite.dataset
@@ -269,7 +299,7 @@ def run_suite(df: DataFrame, suite: Suite, parents: dict[str, DataFrame] | None
             if not keys:
                 results.append(CheckResult(name, "duplicates", WARN, f"No key columns found among {list(rule.keys)}"))
                 continue
-            n = duplicate_rows(df, keys).first()["duplicates"]
+            n = profile["_dups"] if keys == fused_keys else duplicate_rows(df, keys).first()["duplicates"]
             status = WARN if n > 0 else PASS
             results.append(CheckResult(name, "duplicates", status, f"{n} duplicate rows on key {keys}", float(n)))
         elif isinstance(rule, RangeRule):
