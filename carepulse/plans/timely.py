@@ -117,13 +117,22 @@ def latest_period(raw: DataFrame, measure_id: str):
     )
 
 
-def _latest_scored(raw: DataFrame, measure_id: str, payload: Sequence[str]) -> DataFrame:
-    current = current_measurements(raw.where(F.col("measure_id") == measure_id), payload, versions=False)
-    return current.where(
-        (parse_extract_date("end_date") == latest_period(raw, measure_id)) & F.col("score_numeric").isNotNull()
+def _in_latest_period(raw: DataFrame, measure_id: str) -> DataFrame:
+    """Raw rows of a measure in its latest period.
+
+    The period is part of the measurement key, so filtering raw rows first
+    gives the same current rows while aggregating only that period.
+    """
+    return raw.where(
+        (F.col("measure_id") == measure_id) & (parse_extract_date("end_date") == latest_period(raw, measure_id))
     )
 
 
+def _latest_scored(raw: DataFrame, measure_id: str, payload: Sequence[str]) -> DataFrame:
+    current = current_measurements(_in_latest_period(raw, measure_id), payload, versions=False)
+    return current.where(F.col("score_numeric").isNotNull())
+
+
 def ed_wait_by_state(raw: DataFrame) -> DataFrame:
     """Emergency-department median wait per state in the latest period."""
     rows = _latest_scored(raw, ED_WAIT_MEASURE, ["state"])
@@ -275,11 +284,8 @@ def reporting_completeness(raw: DataFrame) -> DataFrame:
 def edv_mix_by_region(raw: DataFrame) -> DataFrame:
     """Emergency-department volume categories per HHS region in the latest
     period, as counts and shares of the region."""
-    current = current_measurements(raw.where(F.col("measure_id") == ED_VOLUME_MEASURE), ["state"], versions=False)
-    rows = current.where(
-        (parse_extract_date("end_date") == latest_period(raw, ED_VOLUME_MEASURE))
-        & F.col("score").isin(EDV_CATEGORIES)
-    )
+    current = current_measurements(_in_latest_period(raw, ED_VOLUME_MEASURE), ["state"], versions=False)
+    rows = current.where(F.col("score").isin(EDV_CATEGORIES))
     cells = rows.groupBy(hhs_region("state").alias("hhs_region"), F.col("score").alias("volume")).agg(
         F.count(F.lit(1)).alias("hospitals")
     )
