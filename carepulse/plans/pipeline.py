@@ -17,8 +17,12 @@ from pyspark.sql import functions as F
 
 from carepulse.plans.cleaning import clean_hospitals, clean_readmissions, clean_spending, clean_timely_care
 from carepulse.plans.master import build_hospital_master, build_state_summary
+from carepulse.sources.csv import ORDER_COLUMNS, file_order_key, read_extract_csv
 from carepulse.sources.tables import table_exists
 
+# Column that orders spending listings when the extract has no line number.
+FILE_ORDER = "_file_order"
+
 # Raw inputs of the transform stage.
 REQUIRED_INPUTS = ("hospital_general_info", "readmissions", "timely_effective_care", "medicare_spending")
 
@@ -36,10 +40,32 @@ class MissingInputError(FileNotFoundError):
 
 def _write_counted(df: DataFrame, path: str, name: str, fmt: str) -> int:
     observed = Observation(f"written_{name}")
-    df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt).save(path)
+    writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True).option("quote", '"').option("escape", '"')
+    writer.save(path)
     return int(observed.get["rows"])
 
 
+def _read_raw(spark: SparkSession, path: str, fmt: str, keep_file_order: bool = False) -> DataFrame:
+    """A raw extract; CSV extracts are read as text with null tokens, and
+    with ``keep_file_order`` their file order is kept as one sortable column."""
+    if fmt != "csv":
+        return spark.read.format(fmt).load(path)
+    df = read_extract_csv(spark, path, with_order=keep_file_order)
+    if keep_file_order:
+        df = df.withColumn(FILE_ORDER, file_order_key()).drop(*ORDER_COLUMNS)
+    return df
+
+
+def _read_written(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> DataFrame:
+    """A table this job wrote, read back with the schema it was written with."""
+    reader = spark.read.schema(like.schema).format(fmt)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("quote", '"').option("escape", '"')
+    return reader.load(path)
+
+
 def build_processed_tables(
     spark: SparkSession,
     inputs: Mapping[str, str],
@@ -50,6 +76,10 @@ def build_processed_tables(
     """Check the four raw inputs (name -> path), build and write the four
     processed tables under ``output_dir`` and return ``table_name, rows``.
 
+    Formats are any Spark file format; ``csv`` inputs are read as text with
+    the usual null spellings as nulls, and spending listings without a line
+    number keep their file order for first-listing selection.
+
     Raises ``MissingInputError`` naming every missing input before writing.
     """
     missing = [
@@ -58,19 +88,22 @@ def build_processed_tables(
     if missing:
         raise MissingInputError(missing)
 
-    def read(name: str) -> DataFrame:
-        return spark.read.format(input_format).load(inputs[name])
+    def read(name: str, keep_file_order: bool = False) -> DataFrame:
+        return _read_raw(spark, inputs[name], input_format, keep_file_order)
 
     def out(name: str) -> str:
         return f"{output_dir.rstrip('/')}/{name}"
 
     counts = {}
-    counts["readmissions_detail"] = _write_counted(
-        clean_readmissions(read("readmissions")), out("readmissions_detail"), "readmissions_detail", output_format
-    )
-    detail = spark.read.format(output_format).load(out("readmissions_detail"))
+    detail = clean_readmissions(read("readmissions"))
+    counts["readmissions_detail"] = _write_counted(detail, out("readmissions_detail"), "readmissions_detail", output_format)
+    detail = _read_written(spark, out("readmissions_detail"), output_format, detail)
+    spending = read("medicare_spending", keep_file_order=True)
+    order_by = "source_line" if "source_line" in spending.columns else FILE_ORDER
+    if order_by == "source_line" and input_format == "csv":
+        spending = spending.withColumn("source_line", F.col("source_line").try_cast("long"))
     master = build_hospital_master(
-        clean_hospitals(read("hospital_general_info")), detail, clean_spending(read("medicare_spending"))
+        clean_hospitals(read("hospital_general_info")), detail, clean_spending(spending), order_by
     )
     counts["hospital_master"] = _write_counted(master, out("hospital_master"), "hospital_master", output_format)
     counts["timely_effective_care"] = _write_counted(
@@ -79,7 +112,7 @@ def build_processed_tables(
         "timely_effective_care",
         output_format,
     )
-    written_master = spark.read.format(output_format).load(out("hospital_master"))
+    written_master = _read_written(spark, out("hospital_master"), output_format, master)
     counts["state_summary"] = _write_counted(
         build_state_summary(written_master), out("state_summary"), "state_summary", output_format
     )

@@ -140,3 +140,25 @@ def test_transform_stage_rerun_gives_same_tables(spark, scratch_root, sf_small):
     assert first == second
     assert _sorted(spark.read.parquet(os.path.join(out, "hospital_master")).collect()) == master_1
     assert first["hospital_master"] == spark.read.parquet(inputs["hospital_general_info"]).count()
+
+
+def test_transform_stage_from_csv_extracts(spark, scratch_root, sf_small):
+    csv_root = _fresh(scratch_root)
+    names = ("hospital_general_info", "readmissions", "timely_effective_care", "medicare_spending")
+    for name in names:
+        df = spark.read.parquet(table_path(sf_small, name))
+        if name == "medicare_spending":
+            # the extract file carries rows in line order and no line number
+            df = df.orderBy("source_line").drop("source_line").coalesce(1)
+        write_csv(df, os.path.join(csv_root, name))
+    out_csv, out_parquet = _fresh(scratch_root), _fresh(scratch_root)
+    inputs_csv = {n: os.path.join(csv_root, n) for n in names}
+    counts = build_processed_tables(spark, inputs_csv, out_csv, input_format="csv", output_format="csv").collect()
+    inputs_parquet = {n: table_path(sf_small, n) for n in names}
+    build_processed_tables(spark, inputs_parquet, out_parquet)
+    from_csv = spark.read.option("header", True).csv(os.path.join(out_csv, "hospital_master"))
+    from_parquet = spark.read.parquet(os.path.join(out_parquet, "hospital_master"))
+    cols = ["facility_id", "star_rating", "mspb_score", "readmission_rate", "quality_tier"]
+    as_text = from_parquet.select(*[F.col(c).cast("string").alias(c) for c in cols])
+    assert _sorted(from_csv.select(*cols).collect()) == _sorted(as_text.collect())
+    assert {r["table_name"]: r["rows"] for r in counts}["hospital_master"] == from_parquet.count()
