@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -80,23 +81,32 @@ def land_dataset(
     return record
 
 
+def _missing_source(name: str) -> SourceReader:
+    def reader() -> DataFrame:
+        raise FileNotFoundError(f"no source registered for {name}")
+
+    return reader
+
+
 def land_all(
     spark: SparkSession,
     sources: Mapping[str, SourceReader],
     raw_zone: str,
     fmt: str = "parquet",
     datasets: tuple[Dataset, ...] = DATASETS,
+    parallel: int = 4,
 ) -> DataFrame:
-    """Land every registered dataset in registry order and return the audit
-    table, one row per attempt.  A dataset without a source, or whose read
-    or write fails, is recorded as failed and the others still land."""
-    records = []
-    for ds in datasets:
-        reader = sources.get(ds.name)
-        if reader is None:
-            def reader(name=ds.name):
-                raise FileNotFoundError(f"no source registered for {name}")
-        records.append(_land(ds, reader, raw_zone, fmt))
+    """Land every registered dataset and return the audit table, one row per
+    attempt, in registry order.  A dataset without a source, or whose read or
+    write fails, is recorded as failed and the others still land.
+
+    Up to ``parallel`` datasets are landed at once: each is an independent
+    Spark job, so small datasets do not wait behind large ones and the
+    cluster's slots stay busy.
+    """
+    readers = [(ds, sources.get(ds.name) or _missing_source(ds.name)) for ds in datasets]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        records = list(pool.map(lambda pair: _land(pair[0], pair[1], raw_zone, fmt), readers))
     rows = [
         (r.dataset, r.dataset_id, r.status, r.rows, r.columns, r.output_path, r.error, r.elapsed_seconds, r.landed_at)
         for r in records
