@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.plans import analytics, audits, listings, program_years, summaries, timely
+from carepulse.plans import analytics, anomalies, audits, linkage, listings, program_years, summaries, timely
 from carepulse.plans.cleaning import (
     clean_complications as _clean_complications,
     clean_hospitals as _clean_hospitals,
@@ -404,3 +404,21 @@ def build_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     output folder; returns the written tables and their row counts."""
     inputs = {name: table_path(data_dir, name) for name in REQUIRED_INPUTS}
     return _build_processed_tables(spark, inputs, new_work_dir(spark, "processed"))
+
+
+# --- data-quality analytics --------------------------------------------------------------
+
+
+def score_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current timely scores anomalous against the hospital's own history or its peers."""
+    return anomalies.score_anomalies(_timely(spark, data_dir))
+
+
+def facility_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact records linked to listed hospitals by padded id, else by unique name and state."""
+    facts = {
+        name: raw(spark, data_dir, name)
+        for name in linkage.NAME_COLUMNS
+        if name != "hospital_general_info"
+    }
+    return linkage.link_facilities(raw(spark, data_dir, "hospital_general_info"), facts)

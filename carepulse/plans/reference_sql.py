@@ -56,6 +56,7 @@ _PREFIXES = {
         "edv_mix_by_region",
         "key_measure_scorecard",
         "stream_latest_timely_scores",
+        "score_anomaly_detection",
     },
     "listings": {
         "hospital_info_upsert",

@@ -1,0 +1,47 @@
+, scored_rows AS (
+  SELECT facility_id, measure_id, start_date, end_date, score_numeric
+  FROM current_rows
+  WHERE score_numeric IS NOT NULL
+),
+own_median AS (
+  SELECT facility_id, measure_id, count(*) AS own_n, median(score_numeric) AS own_median
+  FROM scored_rows GROUP BY facility_id, measure_id
+),
+own AS (
+  SELECT m.facility_id, m.measure_id, m.own_n, m.own_median,
+         median(abs(r.score_numeric - m.own_median)) AS own_mad
+  FROM scored_rows r JOIN own_median m ON r.facility_id = m.facility_id AND r.measure_id = m.measure_id
+  GROUP BY m.facility_id, m.measure_id, m.own_n, m.own_median
+),
+peer_median AS (
+  SELECT measure_id, end_date, count(*) AS peer_n, median(score_numeric) AS peer_median
+  FROM scored_rows GROUP BY measure_id, end_date
+),
+peers AS (
+  SELECT m.measure_id, m.end_date, m.peer_n, m.peer_median,
+         median(abs(r.score_numeric - m.peer_median)) AS peer_mad
+  FROM scored_rows r JOIN peer_median m ON r.measure_id = m.measure_id AND r.end_date = m.end_date
+  GROUP BY m.measure_id, m.end_date, m.peer_n, m.peer_median
+),
+z AS (
+  SELECT r.*, o.own_n, o.own_median, o.own_mad, p.peer_n, p.peer_median, p.peer_mad,
+         CASE WHEN o.own_n >= 4 AND o.own_mad > 0 THEN 0.6745 * (r.score_numeric - o.own_median) / o.own_mad END AS z_own,
+         CASE WHEN p.peer_mad > 0 THEN 0.6745 * (r.score_numeric - p.peer_median) / p.peer_mad END AS z_peer
+  FROM scored_rows r
+  JOIN own o ON r.facility_id = o.facility_id AND r.measure_id = o.measure_id
+  JOIN peers p ON r.measure_id = p.measure_id AND r.end_date = p.end_date
+),
+labelled AS (
+  SELECT *,
+         CASE
+           WHEN coalesce(abs(z_own) >= 3.5, false) AND coalesce(abs(z_peer) >= 3.5, false) THEN 'both'
+           WHEN coalesce(abs(z_own) >= 3.5, false) THEN 'own_history'
+           WHEN coalesce(abs(z_peer) >= 3.5, false) THEN 'peers'
+         END AS anomaly
+  FROM z
+)
+SELECT facility_id, measure_id, start_date, end_date, score_numeric,
+       CAST(own_n AS BIGINT) AS own_periods, own_median, own_mad, z_own,
+       CAST(peer_n AS BIGINT) AS peer_count, peer_median, peer_mad, z_peer, anomaly
+FROM labelled
+WHERE anomaly IS NOT NULL
