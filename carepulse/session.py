@@ -2,7 +2,8 @@
 
 Jobs that must cut lineage or write intermediate tables do so under the
 folder the cluster names in ``spark.checkpoint.dir`` (a shared file system
-on a real cluster), never in a machine-local temporary folder.
+on a real cluster), never in a machine-local temporary folder; without that
+setting they use the session's warehouse directory.
 """
 
 from __future__ import annotations
@@ -15,22 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    Raises ``RuntimeError`` when neither ``spark.checkpoint.dir`` nor
-    ``SparkContext.setCheckpointDir`` has named one.
+    Uses the folder named by ``spark.checkpoint.dir`` (or set with
+    ``SparkContext.setCheckpointDir``).  Only when none is set does it fall
+    back to a ``_checkpoints`` folder in the session's warehouse directory,
+    which lives on the same shared storage as the session's tables.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = sc.getConf().get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir "
-            "(or call SparkContext.setCheckpointDir) before running this job"
-        )
-    return root
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
