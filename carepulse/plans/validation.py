@@ -27,6 +27,10 @@ from carepulse.operators.quality import (
     run_suite,
 )
 from carepulse.sources.report import write_report
+from carepulse.sources.tables import table_exists
+
+# Processed tables the suites check, in reporting order.
+VALIDATED_TABLES = ("hospital_master", "readmissions_detail", "state_summary")
 
 # Minimum row counts of the processed tables.
 MIN_MASTER_ROWS = 4_000
@@ -134,3 +138,42 @@ def detail_referential_check(detail: DataFrame, master: DataFrame) -> DataFrame:
     return referential_check(detail, "facility_id", master, "facility_id", "hospital_master").select(
         "check", "child_keys", "orphan_keys", "orphan_pct", "status"
     )
+
+
+def existence_checks(spark: SparkSession, folder: str, fmt: str = "parquet") -> list[CheckResult]:
+    """``file_exists`` per processed table: FAIL when it cannot be resolved."""
+    results = []
+    for name in VALIDATED_TABLES:
+        path = f"{folder.rstrip('/')}/{name}"
+        found = table_exists(spark, path, fmt)
+        detail = f"File found: {name}" if found else f"File not found: {path}"
+        results.append(CheckResult(name, "file_exists", "PASS" if found else "FAIL", detail, 1.0 if found else 0.0))
+    return results
+
+
+def validate_folder(
+    spark: SparkSession,
+    folder: str,
+    report_dir: str,
+    fmt: str = "parquet",
+    min_rows: dict[str, int] | None = None,
+) -> DataFrame:
+    """Validate the processed tables written under ``folder``.
+
+    Existence is checked first; when any table is missing the run stops
+    there and the report holds only the existence checks.  Otherwise the
+    three suites run on the written tables.  Returns the results with the
+    overall status; the JSON report is written under ``report_dir``.
+    """
+    results = existence_checks(spark, folder, fmt)
+    if all(r.status == "PASS" for r in results):
+        tables = {name: spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}") for name in VALIDATED_TABLES}
+        suite_results = validate_tables(
+            tables["hospital_master"], tables["readmissions_detail"], tables["state_summary"], min_rows
+        )
+        by_table = {name: [r for r in suite_results if r.dataset == name] for name in VALIDATED_TABLES}
+        results = [r for name in VALIDATED_TABLES for r in
+                   [next(e for e in results if e.dataset == name), *by_table[name]]]
+    frame = results_frame(spark, results)
+    write_report(frame, report_dir)
+    return frame.withColumn("overall_status", F.lit(overall_status(results)))
