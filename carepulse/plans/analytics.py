@@ -146,10 +146,12 @@ def penalty_by_state(master: DataFrame) -> DataFrame:
     )
 
 
-# Ratios are published with four decimals; percentiles are interpolated on
-# the values scaled to integers so the interpolation and the rounding to four
-# places are exact.
-_RATIO_SCALE = 10_000.0
+# Percentiles are interpolated on values scaled by 10**10 and rounded to
+# integers, so for any ratio with up to ten decimals the interpolation is exact
+# (integers below 2**53 plus quarter steps) and so is the rounding to four
+# places.
+_RATIO_SCALE = 1e10
+_TO_FOUR_PLACES = 1e6
 
 
 def _scaled_percentiles(c: str, levels: list[float]):
@@ -157,10 +159,13 @@ def _scaled_percentiles(c: str, levels: list[float]):
     return F.percentile(scaled, levels)
 
 
+def _four_places(q):
+    return F.round(q / F.lit(_TO_FOUR_PLACES), 0) / F.lit(1e4)
+
+
 def readmissions_by_condition(detail: DataFrame) -> DataFrame:
     """Excess-ratio distribution and pooled readmission rate per condition,
     over readmission rows that have a ratio; highest mean ratio first."""
-    scale = F.lit(_RATIO_SCALE)
     stats = (
         detail.where(F.col("excess_readmission_ratio").isNotNull())
         .groupBy("measure_name")
@@ -176,9 +181,9 @@ def readmissions_by_condition(detail: DataFrame) -> DataFrame:
         "measure_name",
         "hospitals_reporting",
         "avg_err",
-        (F.round(F.col("_q")[0], 0) / scale).alias("p25_err"),
-        (F.round(F.col("_q")[1], 0) / scale).alias("median_err"),
-        (F.round(F.col("_q")[2], 0) / scale).alias("p75_err"),
+        _four_places(F.col("_q")[0]).alias("p25_err"),
+        _four_places(F.col("_q")[1]).alias("median_err"),
+        _four_places(F.col("_q")[2]).alias("p75_err"),
         "total_readmissions",
         "total_discharges",
         round_half_up(

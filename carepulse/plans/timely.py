@@ -222,8 +222,10 @@ def measure_trend_by_state(raw: DataFrame) -> DataFrame:
         F.count_distinct("facility_id").alias("hospitals"),
         F.avg("score_numeric").alias("mean_score"),
     )
+    # A period end that is not a valid date is not earlier than any other:
+    # it sorts last and never serves as another period's predecessor.
     by_period = Window.partitionBy("state", "measure_id").orderBy(
-        parse_extract_date("end_date"), F.col("end_date")
+        parse_extract_date("end_date").asc_nulls_last(), F.col("end_date").asc_nulls_last()
     )
     return cells.withColumn("prev_mean_score", F.lag("mean_score").over(by_period)).withColumn(
         "change", F.col("mean_score") - F.col("prev_mean_score")
