@@ -9,7 +9,7 @@ exactly (see ``functions.rounding``) so they do not depend on partitioning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.labels import SPENDING_QUARTILE_LABELS, case_label
@@ -21,6 +21,7 @@ from carepulse.functions.rounding import (
     rounded_mean,
     rounded_value,
 )
+from carepulse.operators.relational import share_of_group
 from carepulse.operators.tiles import global_ntile
 from carepulse.plans.master import MASTER_COLUMNS
 
@@ -92,17 +93,13 @@ def top_hospitals(master: DataFrame, k: int = 20) -> DataFrame:
 def rating_by_ownership(master: DataFrame) -> DataFrame:
     """Star-rating distribution within each ownership category, with each
     cell's percentage of its category (1 place)."""
-    cells = (
-        master.where(F.col("ownership_category").isNotNull() & F.col("star_rating").isNotNull())
-        .groupBy("ownership_category", "star_rating")
-        .agg(F.count(F.lit(1)).alias("hospital_count"))
-    )
-    category_total = F.sum("hospital_count").over(Window.partitionBy("ownership_category"))
+    rated = master.where(F.col("ownership_category").isNotNull() & F.col("star_rating").isNotNull())
+    cells = share_of_group(rated, ["ownership_category"], ["star_rating"], "hospital_count")
     return cells.select(
         "ownership_category",
         "star_rating",
         "hospital_count",
-        percent_half_up(F.col("hospital_count"), category_total, 1).alias("pct_of_ownership_type"),
+        percent_half_up(F.col("hospital_count"), F.col("_group_total"), 1).alias("pct_of_ownership_type"),
     ).orderBy("ownership_category", "star_rating")
 
 

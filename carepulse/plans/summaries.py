@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.lookups import READMISSION_CONDITIONS
 from carepulse.functions.parsing import pad_identifier
 from carepulse.functions.rounding import exact_mean, rounded_mean
+from carepulse.operators.relational import share_of_group
 
 # Comparison-to-national categories of the complications extract and their
 # output columns.
@@ -83,13 +84,10 @@ def ownership_mix_by_state(master: DataFrame) -> DataFrame:
 
     The window runs over the (state, category) cells, not over hospitals.
     """
-    cells = (
-        master.where(F.col("state").isNotNull())
-        .groupBy("state", "ownership_category")
-        .agg(F.count(F.lit(1)).alias("hospitals"))
+    cells = share_of_group(master.where(F.col("state").isNotNull()), ["state"], ["ownership_category"], "hospitals")
+    return cells.select(
+        "state", "ownership_category", "hospitals", (F.col("hospitals") * 100.0 / F.col("_group_total")).alias("pct_of_state")
     )
-    state_total = F.sum("hospitals").over(Window.partitionBy("state"))
-    return cells.withColumn("pct_of_state", F.col("hospitals") * 100.0 / state_total)
 
 
 def _pearson(x: str, y: str):

@@ -27,7 +27,7 @@ from carepulse.functions.parsing import (
     parse_decimal,
     parse_extract_date,
 )
-from carepulse.operators.relational import pick_row_per_key
+from carepulse.operators.relational import pick_row_per_key, share_of_group
 
 MEASUREMENT_KEY = ["facility_id", "measure_id", "start_date", "end_date"]
 
@@ -288,11 +288,9 @@ def edv_mix_by_region(raw: DataFrame) -> DataFrame:
     period, as counts and shares of the region."""
     current = current_measurements(_in_latest_period(raw, ED_VOLUME_MEASURE), ["state"], versions=False)
     rows = current.where(F.col("score").isin(EDV_CATEGORIES))
-    cells = rows.groupBy(hhs_region("state").alias("hhs_region"), F.col("score").alias("volume")).agg(
-        F.count(F.lit(1)).alias("hospitals")
-    )
-    region_total = F.sum("hospitals").over(Window.partitionBy("hhs_region"))
-    return cells.withColumn("share", F.col("hospitals") / region_total)
+    labelled = rows.select(hhs_region("state").alias("hhs_region"), F.col("score").alias("volume"))
+    cells = share_of_group(labelled, ["hhs_region"], ["volume"], "hospitals")
+    return cells.select("hhs_region", "volume", "hospitals", (F.col("hospitals") / F.col("_group_total")).alias("share"))
 
 
 def key_measure_scorecard(raw: DataFrame, listing: DataFrame) -> DataFrame:
