@@ -49,6 +49,22 @@ def land_timely(
     return _trigger(writer, available_now, processing_time).start()
 
 
+def row_fingerprint(columns: list[str]):
+    """SHA-256 of an unambiguous encoding of a row.
+
+    Each value is written with its length in front (so separators inside
+    values cannot collide), nulls get a marker of their own (so null equals
+    null and differs from empty text), and timestamps are encoded as epoch
+    microseconds (independent of the session time zone, so a restarted query
+    with another time zone still recognises old rows).
+    """
+    parts = []
+    for c in columns:
+        value = F.unix_micros(F.col(c)).cast("string") if c == "landed_at" else F.col(c)
+        parts.append(F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("~")))
+    return F.sha2(F.concat_ws("|", *parts), 256)
+
+
 def dedup_timely(
     arrivals: DataFrame,
     raw_table: str,
@@ -58,14 +74,17 @@ def dedup_timely(
 ) -> StreamingQuery:
     """Append each distinct row once, however far apart its copies arrive.
 
-    Deduplication state holds every distinct row seen (there is no event
-    time after which a copy can no longer arrive); on a cluster it belongs
-    in the RocksDB state store, which keeps it on local disk and in the
-    checkpoint rather than in executor memory.
+    Deduplication state holds one key per distinct row seen (there is no
+    event time after which a copy can no longer arrive).  The key is a
+    64-character fingerprint of the whole row rather than the row itself,
+    which keeps the state small whatever the width of the rows; on a cluster
+    the state belongs in the RocksDB state store.
     """
     writer = (
         arrivals.select(*TIMELY_COLUMNS)
-        .dropDuplicates(TIMELY_COLUMNS)
+        .withColumn("_row_key", row_fingerprint(TIMELY_COLUMNS))
+        .dropDuplicates(["_row_key"])
+        .drop("_row_key")
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)

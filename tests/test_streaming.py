@@ -162,3 +162,24 @@ def test_listing_merge_matches_batch_upsert_in_any_arrival_order(spark, scratch_
     assert (alpha["hospital_name"], alpha["source"]) == ("Alpha Tie", "update")
     beta = streamed.where(F.col("facility_id") == "020002").first()
     assert (beta["source"], beta["release_ts"]) == ("base", None)
+
+
+def test_row_fingerprint_distinguishes_nulls_empties_and_separators(spark):
+    df = spark.createDataFrame(
+        [(None, "a"), ("", "a"), ("a|1:b", None), ("a", "|1:b"), (None, "a")], "x string, y string"
+    )
+    keys = [r["k"] for r in df.select(stream_timely.row_fingerprint(["x", "y"]).alias("k")).collect()]
+    assert keys[0] == keys[4]
+    assert len(set(keys[:4])) == 4
+
+
+def test_row_fingerprint_ignores_the_session_time_zone(spark):
+    rows = spark.createDataFrame([(T(2025, 1, 1, 12, 0),)], "landed_at timestamp")
+    first = rows.select(stream_timely.row_fingerprint(["landed_at"]).alias("k")).first()["k"]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        second = rows.select(stream_timely.row_fingerprint(["landed_at"]).alias("k")).first()["k"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert first == second
