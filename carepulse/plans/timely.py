@@ -62,11 +62,18 @@ def current_measurements(
     need a distinct aggregation and are only computed on request.
     """
     rows = raw.withColumn("facility_id", pad_identifier("facility_id"))
+    # Step 1, a hash aggregation: exact copies of a version collapse into one
+    # row with their count (Spark skips this step's map side on its own when
+    # it would not reduce anything).  Step 2 picks the current version among
+    # the distinct versions of each measurement.
+    versions_of = rows.groupBy(*MEASUREMENT_KEY, "landed_at", "score", *CURRENT_PAYLOAD).agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     extra = (
-        [F.count(F.lit(1)).alias("versions"), F.count_distinct("score").alias("distinct_scores")] if versions else []
+        [F.sum("_copies").alias("versions"), F.count_distinct("score").alias("distinct_scores")] if versions else []
     )
     current = pick_row_per_key(
-        rows,
+        versions_of,
         MEASUREMENT_KEY,
         [F.col("landed_at"), F.col("score"), *[F.col(c) for c in CURRENT_PAYLOAD]],
         ["score", "landed_at", *payload],
