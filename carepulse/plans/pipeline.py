@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carepulse.plans.cleaning import clean_hospitals, clean_readmissions, clean_spending, clean_timely_care
 from carepulse.plans.master import build_hospital_master, build_state_summary
-from carepulse.sources.csv import ORDER_COLUMNS, file_order_key, read_extract_csv
+from carepulse.sources.csv import ORDER_COLUMNS, WRITE_OPTIONS, file_order_key, read_extract_csv
 from carepulse.sources.tables import table_exists
 
 # Column that orders spending listings when the extract has no line number.
@@ -42,7 +42,7 @@ def _write_counted(df: DataFrame, path: str, name: str, fmt: str) -> int:
     observed = Observation(f"written_{name}")
     writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("quote", '"').option("escape", '"')
+        writer = writer.options(**WRITE_OPTIONS)
     writer.save(path)
     return int(observed.get["rows"])
 

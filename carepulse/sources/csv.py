@@ -38,6 +38,17 @@ NULL_TOKENS = (
     "null",
 )
 
+# Writer options that keep every value exactly: quotes doubled inside
+# quoted values, and no trimming of outer blanks (Spark trims on write
+# unless told not to).
+WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 # Columns that record where a row came from, in file order.
 ORDER_COLUMNS = ("_source_file", "_source_block", "_source_row")
 
@@ -93,12 +104,7 @@ def file_order_key():
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV under folder ``path``, replacing it.
 
-    Nulls become empty fields; quotes inside values are doubled.
+    Nulls become empty fields; quotes inside values are doubled; outer
+    blanks are kept.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
