@@ -23,7 +23,7 @@ from carepulse.plans.master import build_hospital_master, build_state_summary
 from carepulse.plans import validation
 from carepulse.plans.audits import FACT_DATASETS, NATURAL_KEYS, NUMERIC_TEXT_COLUMNS
 from carepulse.session import new_work_dir
-from carepulse.plans.pipeline import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
+from carepulse.plans.transform_stage import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
 from carepulse.sources import json_pages, landing
 from carepulse.sources.tables import read_table, table_path
 

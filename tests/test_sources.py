@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from carepulse.plans.pipeline import MissingInputError, build_processed_tables
+from carepulse.plans.transform_stage import MissingInputError, build_processed_tables
 from carepulse.sources.csv import read_extract_csv, write_csv
 from carepulse.sources.json_pages import parse_pages
 from carepulse.sources.landing import LandingError, land_all, land_dataset

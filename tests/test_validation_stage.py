@@ -7,7 +7,7 @@ import os
 import tempfile
 
 from carepulse.plans import jobs
-from carepulse.plans.pipeline import build_processed_tables
+from carepulse.plans.transform_stage import build_processed_tables
 from carepulse.plans.validation import validate_folder
 from carepulse.sources.tables import table_path
 
