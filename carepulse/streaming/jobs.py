@@ -11,16 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.session import new_work_dir
-from carepulse.sources.tables import read_table
+from carepulse.sources.tables import read_table, table_path
 from carepulse.streaming import listings, timely
 from carepulse.streaming.sources import LISTING_UPDATE_SCHEMA, TIMELY_SCHEMA, read_arrivals
 
-TIMELY_FILES = "timely_effective_care.parquet"
-UPDATE_FILES = "hospital_info_updates.parquet"
+def arrival_location(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """Folder and file glob of the arrivals of table ``name``.
+
+    A table stored as a single ``<name>.parquet`` file arrives in the folder
+    itself; a table stored as a folder of part files arrives inside that
+    folder.  Only the file listing is consulted, never the rows.
+    """
+    path = table_path(data_dir, name)
+    files = read_table(spark, data_dir, name).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
+def _arrivals(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
+    folder, glob = arrival_location(spark, data_dir, name)
+    return read_arrivals(spark, folder, schema, glob)
 
 
 def _timely_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_arrivals(spark, data_dir, TIMELY_SCHEMA, TIMELY_FILES)
+    return _arrivals(spark, data_dir, "timely_effective_care", TIMELY_SCHEMA)
 
 
 def stream_land_timely(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +86,7 @@ def stream_hospital_updates_merge(spark: SparkSession, data_dir: str) -> DataFra
     work = new_work_dir(spark, "stream-listing-merge")
     table = f"{work}/listing"
     listings.write_base_snapshot(read_table(spark, data_dir, "hospital_general_info"), table)
-    arrivals = read_arrivals(spark, data_dir, LISTING_UPDATE_SCHEMA, UPDATE_FILES)
+    arrivals = _arrivals(spark, data_dir, "hospital_info_updates", LISTING_UPDATE_SCHEMA)
     query = listings.merge_listing_updates(arrivals, table, f"{work}/checkpoint")
     query.awaitTermination()
     return listings.read_current_listing(spark, table)

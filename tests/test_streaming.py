@@ -183,3 +183,18 @@ def test_row_fingerprint_ignores_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert first == second
+
+
+def test_arrivals_found_for_single_files_and_part_folders(spark, scratch_root, sf_small):
+    from carepulse.streaming import jobs as stream_jobs
+
+    folder, glob = stream_jobs.arrival_location(spark, sf_small, "timely_effective_care")
+    assert (folder, glob) == (sf_small, "timely_effective_care.parquet")
+    root = tempfile.mkdtemp(dir=scratch_root)
+    spark.read.parquet(os.path.join(sf_small, "timely_effective_care.parquet")).repartition(3).write.parquet(
+        os.path.join(root, "timely_effective_care.parquet")
+    )
+    folder, glob = stream_jobs.arrival_location(spark, root, "timely_effective_care")
+    assert glob == "*.parquet" and folder.endswith("timely_effective_care.parquet")
+    landed = stream_jobs.stream_land_timely(spark, root)
+    assert landed.count() == spark.read.parquet(os.path.join(sf_small, "timely_effective_care.parquet")).count()
