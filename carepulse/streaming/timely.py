@@ -9,6 +9,8 @@ checkpoint, so a stopped query resumes without losing or repeating rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -152,14 +154,17 @@ def quarantine_late_rows(
     overwrite mode, so a replayed batch replaces its earlier attempt.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Two narrow passes over the batch's new files; caching the batch
-        # would cost more than re-reading it.
-        changelog.write_batch(batch.where(F.col("route") == "main").select(*TIMELY_COLUMNS), main_table, batch_id)
-        changelog.write_batch(
-            batch.where(F.col("route") == "quarantine").select(*TIMELY_COLUMNS, "reason"),
-            quarantine_table,
-            batch_id,
-        )
+        # Two narrow passes over the batch's new files, submitted together
+        # (caching the batch would cost more than re-reading it).
+        main = batch.where(F.col("route") == "main").select(*TIMELY_COLUMNS)
+        held = batch.where(F.col("route") == "quarantine").select(*TIMELY_COLUMNS, "reason")
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            done = [
+                pool.submit(changelog.write_batch, main, main_table, batch_id),
+                pool.submit(changelog.write_batch, held, quarantine_table, batch_id),
+            ]
+            for job in done:
+                job.result()
 
     writer = (
         route_rows(arrivals).writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
