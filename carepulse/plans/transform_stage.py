@@ -11,6 +11,7 @@ after an interruption replaces partial output with the same tables.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -95,27 +96,34 @@ def build_processed_tables(
         return f"{output_dir.rstrip('/')}/{name}"
 
     counts = {}
-    detail = clean_readmissions(read("readmissions"))
-    counts["readmissions_detail"] = _write_counted(detail, out("readmissions_detail"), "readmissions_detail", output_format)
-    detail = _read_written(spark, out("readmissions_detail"), output_format, detail)
-    spending = read("medicare_spending", keep_file_order=True)
-    order_by = "source_line" if "source_line" in spending.columns else FILE_ORDER
-    if order_by == "source_line" and input_format == "csv":
-        spending = spending.withColumn("source_line", F.col("source_line").try_cast("long"))
-    master = build_hospital_master(
-        clean_hospitals(read("hospital_general_info")), detail, clean_spending(spending), order_by
-    )
-    counts["hospital_master"] = _write_counted(master, out("hospital_master"), "hospital_master", output_format)
-    counts["timely_effective_care"] = _write_counted(
-        clean_timely_care(read("timely_effective_care")),
-        out("timely_effective_care"),
-        "timely_effective_care",
-        output_format,
-    )
-    written_master = _read_written(spark, out("hospital_master"), output_format, master)
-    counts["state_summary"] = _write_counted(
-        build_state_summary(written_master), out("state_summary"), "state_summary", output_format
-    )
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        # The timely table depends on nothing else; it is written while the
+        # detail -> master -> state summary chain runs.
+        timely = pool.submit(
+            _write_counted,
+            clean_timely_care(read("timely_effective_care")),
+            out("timely_effective_care"),
+            "timely_effective_care",
+            output_format,
+        )
+        detail = clean_readmissions(read("readmissions"))
+        counts["readmissions_detail"] = _write_counted(
+            detail, out("readmissions_detail"), "readmissions_detail", output_format
+        )
+        detail = _read_written(spark, out("readmissions_detail"), output_format, detail)
+        spending = read("medicare_spending", keep_file_order=True)
+        order_by = "source_line" if "source_line" in spending.columns else FILE_ORDER
+        if order_by == "source_line" and input_format == "csv":
+            spending = spending.withColumn("source_line", F.col("source_line").try_cast("long"))
+        master = build_hospital_master(
+            clean_hospitals(read("hospital_general_info")), detail, clean_spending(spending), order_by
+        )
+        counts["hospital_master"] = _write_counted(master, out("hospital_master"), "hospital_master", output_format)
+        written_master = _read_written(spark, out("hospital_master"), output_format, master)
+        counts["state_summary"] = _write_counted(
+            build_state_summary(written_master), out("state_summary"), "state_summary", output_format
+        )
+        counts["timely_effective_care"] = timely.result()
     return spark.createDataFrame(
         [(name, counts[name]) for name in ("hospital_master", "readmissions_detail", "timely_effective_care",
                                            "state_summary")],

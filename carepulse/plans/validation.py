@@ -8,6 +8,8 @@ extracts legitimately fail them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,14 +91,19 @@ def validate_tables(
 ) -> list[CheckResult]:
     """Run the three suites; returns every check result in reporting order."""
     mins = min_rows or {}
-    results = run_suite(master, master_suite(mins.get("hospital_master", MIN_MASTER_ROWS)))
-    results += run_suite(
-        detail,
-        detail_suite(mins.get("readmissions_detail", MIN_DETAIL_ROWS)),
-        parents={"hospital_master": master},
-    )
-    results += run_suite(states, state_suite(mins.get("state_summary", MIN_STATE_ROWS)))
-    return results
+    # The suites are independent Spark jobs; they run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = [
+            pool.submit(run_suite, master, master_suite(mins.get("hospital_master", MIN_MASTER_ROWS))),
+            pool.submit(
+                run_suite,
+                detail,
+                detail_suite(mins.get("readmissions_detail", MIN_DETAIL_ROWS)),
+                {"hospital_master": master},
+            ),
+            pool.submit(run_suite, states, state_suite(mins.get("state_summary", MIN_STATE_ROWS))),
+        ]
+        return [result for run in runs for result in run.result()]
 
 
 def validate_and_report(
