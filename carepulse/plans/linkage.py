@@ -46,11 +46,19 @@ def normalize_name(c: Column | str) -> Column:
 
 
 def _signatures(df: DataFrame, name_col: str) -> DataFrame:
-    return df.groupBy(
-        F.col("facility_id").alias("source_id"),
-        normalize_name(name_col).alias("norm_name"),
-        F.upper(F.trim(F.col("state"))).alias("norm_state"),
-    ).agg(F.count(F.lit(1)).alias("rows"))
+    """Distinct (id, normalised name, normalised state) with row counts.
+
+    Raw signatures are counted first, so the name normalisation (regular
+    expressions) runs once per distinct raw signature, not once per row.
+    """
+    raw = df.groupBy(
+        F.col("facility_id").alias("source_id"), F.col(name_col).alias("_name"), F.col("state").alias("_state")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    return raw.groupBy(
+        "source_id",
+        normalize_name("_name").alias("norm_name"),
+        F.upper(F.trim(F.col("_state"))).alias("norm_state"),
+    ).agg(F.sum("_rows").alias("rows"))
 
 
 def link_facilities(listing: DataFrame, facts: Mapping[str, DataFrame]) -> DataFrame:
