@@ -172,24 +172,29 @@ def measure_benchmarks(raw: DataFrame) -> DataFrame:
     """Per measure and period: hospitals reporting, scored rows, exact 10th,
     50th and 90th percentiles and the mean of current scores."""
     rows = current_measurements(raw, [], versions=False).where(F.col("score_numeric").isNotNull())
-    return (
-        rows.groupBy("measure_id", "end_date")
-        .agg(
-            F.count_distinct("facility_id").alias("hospitals"),
-            F.count(F.lit(1)).alias("values"),
-            F.percentile("score_numeric", [0.1, 0.5, 0.9]).alias("_p"),
-            F.avg("score_numeric").alias("mean_score"),
-        )
-        .select(
-            "measure_id",
-            "end_date",
-            "hospitals",
-            "values",
-            F.col("_p")[0].alias("p10"),
-            F.col("_p")[1].alias("p50"),
-            F.col("_p")[2].alias("p90"),
-            "mean_score",
-        )
+    # The distinct-hospital count is its own small aggregation: mixed into the
+    # percentile aggregation it would make Spark keep partial percentile
+    # buffers per (measure, period, hospital).
+    stats = rows.groupBy("measure_id", "end_date").agg(
+        F.count(F.lit(1)).alias("values"),
+        F.percentile("score_numeric", [0.1, 0.5, 0.9]).alias("_p"),
+        F.avg("score_numeric").alias("mean_score"),
+    )
+    hospitals = (
+        rows.select("measure_id", "end_date", "facility_id")
+        .distinct()
+        .groupBy("measure_id", "end_date")
+        .agg(F.count(F.lit(1)).alias("hospitals"))
+    )
+    return stats.join(hospitals, on=["measure_id", "end_date"], how="inner").select(
+        "measure_id",
+        "end_date",
+        "hospitals",
+        "values",
+        F.col("_p")[0].alias("p10"),
+        F.col("_p")[1].alias("p50"),
+        F.col("_p")[2].alias("p90"),
+        "mean_score",
     )
 
 
