@@ -2,6 +2,7 @@
 
 from carepulse.operators.relational import (
     attach_group_flag,
+    distinct_count_by,
     filter_not_null,
     keep_first,
     key_repeat_rows,
@@ -18,6 +19,7 @@ from carepulse.operators.tiles import global_ntile, global_position, tile_of_pos
 
 __all__ = [
     "attach_group_flag",
+    "distinct_count_by",
     "filter_not_null",
     "global_ntile",
     "global_position",

@@ -147,6 +147,23 @@ def share_of_group(
     return counts.withColumn("_group_total", total)
 
 
+def distinct_count_by(df: DataFrame, group: Sequence[str], column: str, alias: str) -> DataFrame:
+    """Per group, the number of distinct non-null values of ``column``.
+
+    Kept apart from other aggregates of the same groups on purpose: a
+    distinct count mixed into an aggregation makes Spark keep the other
+    aggregates' partial buffers per (group, value), which is costly for
+    percentile buffers.  Join the result back on ``group``.
+    """
+    return (
+        df.select(*group, column)
+        .where(F.col(column).isNotNull())
+        .distinct()
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias(alias))
+    )
+
+
 def key_repeat_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One-row DataFrame: how many rows share their key with another row.
 

@@ -21,7 +21,7 @@ from carepulse.functions.rounding import (
     rounded_mean,
     rounded_value,
 )
-from carepulse.operators.relational import share_of_group
+from carepulse.operators.relational import distinct_count_by, share_of_group
 from carepulse.operators.tiles import global_ntile
 from carepulse.plans.master import MASTER_COLUMNS
 
@@ -163,17 +163,20 @@ def _four_places(q):
 def readmissions_by_condition(detail: DataFrame) -> DataFrame:
     """Excess-ratio distribution and pooled readmission rate per condition,
     over readmission rows that have a ratio; highest mean ratio first."""
+    rows = detail.where(F.col("excess_readmission_ratio").isNotNull())
+    reporting = distinct_count_by(rows, ["measure_name"], "facility_id", "hospitals_reporting")
     stats = (
-        detail.where(F.col("excess_readmission_ratio").isNotNull())
-        .groupBy("measure_name")
+        rows.groupBy("measure_name")
         .agg(
-            F.count_distinct("facility_id").alias("hospitals_reporting"),
             rounded_mean("excess_readmission_ratio", 4).alias("avg_err"),
             _scaled_percentiles("excess_readmission_ratio", [0.25, 0.5, 0.75]).alias("_q"),
             F.sum("number_of_readmissions").alias("total_readmissions"),
             F.sum("number_of_discharges").alias("total_discharges"),
         )
     )
+    stats = stats.join(reporting, on=stats["measure_name"].eqNullSafe(reporting["measure_name"]), how="left").select(
+        stats["*"], F.coalesce(reporting["hospitals_reporting"], F.lit(0)).alias("hospitals_reporting")
+    )
     return stats.select(
         "measure_name",
         "hospitals_reporting",

@@ -27,7 +27,7 @@ from carepulse.functions.parsing import (
     parse_decimal,
     parse_extract_date,
 )
-from carepulse.operators.relational import pick_row_per_key, share_of_group
+from carepulse.operators.relational import distinct_count_by, pick_row_per_key, share_of_group
 
 MEASUREMENT_KEY = ["facility_id", "measure_id", "start_date", "end_date"]
 
@@ -143,12 +143,19 @@ def _latest_scored(raw: DataFrame, measure_id: str, payload: Sequence[str]) -> D
 def ed_wait_by_state(raw: DataFrame) -> DataFrame:
     """Emergency-department median wait per state in the latest period."""
     rows = _latest_scored(raw, ED_WAIT_MEASURE, ["state"])
-    return rows.groupBy("state").agg(
-        F.count_distinct("facility_id").alias("hospitals"),
+    stats = rows.groupBy("state").agg(
         F.avg("score_numeric").alias("mean_minutes"),
         F.median("score_numeric").alias("median_minutes"),
         F.max("score_numeric").alias("max_minutes"),
     )
+    hospitals = distinct_count_by(rows, ["state"], "facility_id", "hospitals")
+    return stats.join(hospitals, on=stats["state"].eqNullSafe(hospitals["state"]), how="left").select(
+        stats["state"],
+        F.coalesce(hospitals["hospitals"], F.lit(0)).alias("hospitals"),
+        "mean_minutes",
+        "median_minutes",
+        "max_minutes",
+    )
 
 
 def ed_wait_top_by_state(raw: DataFrame, k: int = 5) -> DataFrame:
@@ -180,13 +187,7 @@ def measure_benchmarks(raw: DataFrame) -> DataFrame:
         F.percentile("score_numeric", [0.1, 0.5, 0.9]).alias("_p"),
         F.avg("score_numeric").alias("mean_score"),
     )
-    hospitals = (
-        rows.select("measure_id", "end_date", "facility_id")
-        .where(F.col("facility_id").isNotNull())
-        .distinct()
-        .groupBy("measure_id", "end_date")
-        .agg(F.count(F.lit(1)).alias("hospitals"))
-    )
+    hospitals = distinct_count_by(rows, ["measure_id", "end_date"], "facility_id", "hospitals")
     return stats.join(hospitals, on=["measure_id", "end_date"], how="inner").select(
         "measure_id",
         "end_date",
