@@ -6,7 +6,7 @@ FROM (
          CASE
            WHEN NOT coalesce(regexp_full_match(end_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}'), false)
                 OR try_strptime(end_date, '%m/%d/%Y') IS NULL THEN 'bad_date'
-           WHEN landed_at > CAST(try_strptime(end_date, '%m/%d/%Y')::DATE AS TIMESTAMPTZ) + INTERVAL 180 DAY THEN 'late'
+           WHEN landed_at > ((try_strptime(end_date, '%m/%d/%Y')::DATE + INTERVAL 180 DAY)::TIMESTAMP AT TIME ZONE 'UTC') THEN 'late'
          END AS reason
   FROM timely_effective_care
 ) routed
