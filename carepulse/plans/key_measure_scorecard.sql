@@ -2,7 +2,7 @@
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY facility_id, measure_id
                                  ORDER BY end_day DESC NULLS LAST,
-                                          try_strptime(start_date, '%m/%d/%Y') DESC NULLS LAST,
+                                          CASE WHEN regexp_full_match(start_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(start_date, '%m/%d/%Y') END DESC NULLS LAST,
                                           start_date DESC NULLS LAST) AS k
     FROM current_rows
     WHERE measure_id IN ('OP_18b', 'OP_22', 'IMM_3', 'SEP_1', 'OP_23', 'EDV')

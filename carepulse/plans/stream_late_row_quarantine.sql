@@ -5,8 +5,8 @@ FROM (
   SELECT *,
          CASE
            WHEN NOT coalesce(regexp_full_match(end_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}'), false)
-                OR try_strptime(end_date, '%m/%d/%Y') IS NULL THEN 'bad_date'
-           WHEN landed_at > ((try_strptime(end_date, '%m/%d/%Y')::DATE + INTERVAL 180 DAY)::TIMESTAMP AT TIME ZONE 'UTC') THEN 'late'
+                OR CASE WHEN regexp_full_match(end_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(end_date, '%m/%d/%Y') END IS NULL THEN 'bad_date'
+           WHEN landed_at > ((CASE WHEN regexp_full_match(end_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(end_date, '%m/%d/%Y') END::DATE + INTERVAL 180 DAY)::TIMESTAMP AT TIME ZONE 'UTC') THEN 'late'
          END AS reason
   FROM timely_effective_care
 ) routed

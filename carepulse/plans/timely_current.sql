@@ -27,7 +27,7 @@ current_rows AS (
          CASE WHEN regexp_full_match(r.score, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(r.score AS DOUBLE) END
            AS score_numeric,
          v.versions, v.distinct_scores,
-         try_strptime(r.end_date, '%m/%d/%Y')::DATE AS end_day
+         CASE WHEN regexp_full_match(r.end_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(r.end_date, '%m/%d/%Y') END::DATE AS end_day
   FROM ranked r
   JOIN version_counts v
     ON r.facility_id = v.facility_id AND r.measure_id = v.measure_id
