@@ -15,8 +15,9 @@ ColumnOrName = Column | str
 
 # A value counts as a number only when the whole text is a plain decimal
 # number: optional sign, digits with an optional fraction.  No blanks, thousands
-# separators, exponents, letters or NaN/Infinity spellings.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+# separators, exponents, letters or NaN/Infinity spellings.  The pattern ends
+# with \z, not $, because $ would also accept a final line break.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # Certification numbers are six characters long.
 FACILITY_ID_WIDTH = 6
@@ -74,7 +75,7 @@ def parse_extract_date(c: ColumnOrName) -> Column:
     """``MM/DD/YYYY`` text -> date; anything else (including null) -> null."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+        c.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"),
         F.try_to_date(c, EXTRACT_DATE_FORMAT),
     )
 

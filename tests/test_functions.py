@@ -57,6 +57,8 @@ def test_pad_identifier(spark, raw, expected):
         ("1e3", None),
         (" 42", None),
         ("42 ", None),
+        ("42\n", None),
+        ("4\n2", None),
         ("", None),
         (None, None),
     ],
@@ -145,6 +147,7 @@ def test_percent_half_up(spark, num, den, expected):
 def test_parse_extract_date_and_lateness(spark):
     df = spark.createDataFrame(
         [("12/31/2024", "2025-06-29 00:00:00"), ("12/31/2024", "2025-06-29 00:00:01"),
+         ("12/31/2024\n", "2025-01-01 00:00:00"),
          ("13/45/2024", "2025-01-01 00:00:00"), ("2024-12-31", "2025-01-01 00:00:00"), (None, None)],
         "end_date string, landed string",
     ).withColumn("landed_at", F.to_timestamp("landed"))
@@ -153,4 +156,4 @@ def test_parse_extract_date_and_lateness(spark):
     # exactly 180 days after the period end is on time; one second more is late
     assert rows[0]["late"] is False
     assert rows[1]["late"] is True
-    assert rows[2]["d"] is None and rows[3]["d"] is None and rows[4]["d"] is None
+    assert rows[2]["d"] is None and rows[3]["d"] is None and rows[4]["d"] is None and rows[5]["d"] is None
