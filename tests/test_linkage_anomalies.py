@@ -80,7 +80,7 @@ def test_score_anomalies_match_brute_force(spark):
     assert abs(top["z_own"] - _modified_z(95, own["000001"])) < 1e-9
 
 
-def test_short_history_is_not_judged(spark):
+def test_short_history_is_not_flagged(spark):
     rows = [("000001", "H", "TX", "C", "M1", "Measure", s, None, None, "01/01/2021", e, datetime(2025, 1, 1))
             for s, e in (("10", "03/31/2021"), ("11", "06/30/2021"), ("90", "09/30/2021"))]
     df = spark.createDataFrame(rows, TIMELY_SCHEMA)
