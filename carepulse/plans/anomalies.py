@@ -37,16 +37,15 @@ DEFAULT_THRESHOLD = 3.5
 DEFAULT_MIN_HISTORY = 4
 
 
-def robust_baseline(rows: DataFrame, group: Sequence[str], prefix: str) -> DataFrame:
-    """Per group: rows (``<prefix>_n``), median and MAD of ``score_numeric``."""
-    medians = rows.groupBy(*group).agg(
+def _medians(rows: DataFrame, group: Sequence[str], prefix: str) -> DataFrame:
+    return rows.groupBy(*group).agg(
         F.count(F.lit(1)).alias(f"{prefix}_n"), F.median("score_numeric").alias(f"{prefix}_median")
     )
-    deviations = rows.join(medians, on=list(group), how="inner").select(
-        *group, F.abs(F.col("score_numeric") - F.col(f"{prefix}_median")).alias("_dev")
-    )
-    mads = deviations.groupBy(*group).agg(F.median("_dev").alias(f"{prefix}_mad"))
-    return medians.join(mads, on=list(group), how="inner")
+
+
+def _mads(with_medians: DataFrame, group: Sequence[str], prefix: str) -> DataFrame:
+    deviation = F.abs(F.col("score_numeric") - F.col(f"{prefix}_median"))
+    return with_medians.groupBy(*group).agg(F.median(deviation).alias(f"{prefix}_mad"))
 
 
 def _z(prefix: str):
@@ -70,11 +69,15 @@ def score_anomalies(
     # Both baselines and the final join read these rows: materialise them
     # once in the shared checkpoint folder rather than recompute them.
     rows = reliable_checkpoint(rows)
-    own = robust_baseline(rows, ["facility_id", "measure_id"], "own")
-    peers = robust_baseline(rows, ["measure_id", "end_date"], "peer")
+    own_keys, peer_keys = ["facility_id", "measure_id"], ["measure_id", "end_date"]
+    # Both medians go onto the rows once; both MADs and the scores then come
+    # from that one joined table.
+    with_medians = rows.join(_medians(rows, own_keys, "own"), on=own_keys, how="inner").join(
+        _medians(rows, peer_keys, "peer"), on=peer_keys, how="inner"
+    )
     scored = (
-        rows.join(own, on=["facility_id", "measure_id"], how="inner")
-        .join(peers, on=["measure_id", "end_date"], how="inner")
+        with_medians.join(_mads(with_medians, own_keys, "own"), on=own_keys, how="inner")
+        .join(_mads(with_medians, peer_keys, "peer"), on=peer_keys, how="inner")
         .withColumn("z_own", F.when(F.col("own_n") >= min_history, _z("own")))
         .withColumn("z_peer", _z("peer"))
     )
