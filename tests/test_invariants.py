@@ -59,3 +59,18 @@ def test_plans_have_no_python_udfs(spark, sf_small, name):
     plan = buffer.getvalue()
     for node in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["clean_readmissions", "hospital_master", "measure_benchmarks", "hot_facility_detection",
+     "key_measure_scorecard", "reporting_completeness", "facility_coverage", "spending_duplicate_conflicts"],
+)
+def test_row_level_plans_have_no_windows(spark, sf_small, name):
+    """Selection per key and per-group flags are aggregations, never windows
+    over raw rows, so a hot key cannot pile up in one task."""
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        getattr(jobs, name)(spark, sf_small).explain()
+    plan = buffer.getvalue()
+    assert "Window " not in plan and "WindowGroupLimit" not in plan
