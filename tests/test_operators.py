@@ -122,3 +122,15 @@ def test_global_ntile_plan_has_no_window_over_rows(spark):
     # above the per-partition count
     assert plan.count("Window ") <= 2
     assert plan.index("Window ") < plan.index("HashAggregate")
+
+
+def test_distinct_count_by_ignores_null_values_and_keeps_null_groups(spark):
+    from carepulse.operators import distinct_count_by
+
+    df = spark.createDataFrame(
+        [("a", "x"), ("a", "x"), ("a", "y"), ("a", None), (None, "x"), (None, "z"), ("b", None)],
+        "g string, v string",
+    )
+    got = {r["g"]: r["n"] for r in distinct_count_by(df, ["g"], "v", "n").collect()}
+    # a group whose values are all null has no row; join back with a default of 0
+    assert got == {"a": 2, None: 2}
