@@ -188,10 +188,10 @@ def measure_benchmarks(raw: DataFrame) -> DataFrame:
         F.avg("score_numeric").alias("mean_score"),
     )
     hospitals = distinct_count_by(rows, ["measure_id", "end_date"], "facility_id", "hospitals")
-    return stats.join(hospitals, on=["measure_id", "end_date"], how="inner").select(
+    return stats.join(hospitals, on=["measure_id", "end_date"], how="left").select(
         "measure_id",
         "end_date",
-        "hospitals",
+        F.coalesce(F.col("hospitals"), F.lit(0)).cast("long").alias("hospitals"),
         "values",
         F.col("_p")[0].alias("p10"),
         F.col("_p")[1].alias("p50"),
