@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from carepulse.llm import decontamination, near_duplicates, secrets, sharding, token_files
+from carepulse.llm import decontamination, near_duplicates, quality, secrets, sharding, token_files, toxicity
 from carepulse.session import new_work_dir
 
 SHARDS = 16
@@ -27,6 +27,27 @@ def _spans(column: Column) -> Column:
     return F.concat_ws(",", F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
+def _held_out(folds: int, held: int) -> Column:
+    """Whether a document is held out from training, by the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == held, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones that aren't held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    ensemble = quality.fit_quality(docs, _table(spark, folder, "labels").where(~_held_out(5, 0)))
+    scored = quality.score_quality(docs, ensemble)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labelled ones that aren't held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out(5, 0)))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def token_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the documents as token files and reads every document back: place, length and checksum."""
     path = new_work_dir(spark, "token-files")
