@@ -7,7 +7,7 @@ blocks meet in a task of their own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -75,3 +75,23 @@ def starts(table: pa.Table, keys: list[str]) -> np.ndarray:
         values = table[key].to_numpy()
         new[1:] |= values[1:] != values[:-1]
     return np.flatnonzero(new)
+
+
+def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect what is connected among ``n`` members.
+
+    ``near(i, rest)`` marks the members of ``rest`` that link with ``i``.  Members
+    already reached are compared with those left only, so a group of near copies
+    costs little more than its size.
+    """
+    rest, links = np.arange(n), []
+    while len(rest):
+        reached, rest = [int(rest[0])], rest[1:]
+        while reached and len(rest):
+            i = reached.pop()
+            hit = near(i, rest)
+            found = rest[hit].tolist()
+            links += [(i, j) for j in found]
+            reached += found
+            rest = rest[~hit]
+    return links

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from carepulse.llm import decontamination, near_duplicates, quality, secrets, sharding, token_files, toxicity
+from carepulse.llm import decontamination, embeddings, language_model, mixing, near_duplicates, quality, secrets, sharding, token_files, toxicity
 from carepulse.session import new_work_dir
 
 SHARDS = 16
+#: Wanted shares of the languages' tokens.
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 END_ID = 2
 
 
@@ -88,6 +90,29 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return embeddings.embedding_groups(_table(spark, folder, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under the language model and under word counts."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", _held_out(7, 2).alias("held_out"))
+    return language_model.score_texts(docs)
+
+
+def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document for the languages' tokens to match their weights.
+
+    The languages of the documents in ``labels`` are known to the classifier; all
+    others are told by their text.
+    """
+    docs = _table(spark, folder, "documents")
+    known = docs.join(_table(spark, folder, "labels").select("doc_id").distinct(), "doc_id", "left_semi")
+    mixed = mixing.mix_domains(docs.select("doc_id", "text"), mixing.fit_domains(known, "lang"), LANGUAGE_WEIGHTS, least=1.0)
+    return mixed.drop("text")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A shard and a slot for each document, and its shard after one more is added."""
     docs = _table(spark, folder, "documents")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from carepulse.llm.components import connected_components
-from carepulse.llm.groups import in_blocks, starts, whole_groups
+from carepulse.llm.groups import in_blocks, spanning_links, starts, whole_groups
 from carepulse.llm.storage import join_narrow, stored
 from carepulse.llm.text import SPACED, add_text_columns, find_words, mix64, random64
 
@@ -116,26 +116,6 @@ def chunk_width(similarity: float, missed: float = 1e-3) -> int:
     return 2
 
 
-def spanning_links(n: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect what is connected among ``n`` members.
-
-    ``near(i, rest)`` marks the members of ``rest`` that link with ``i``.  Members
-    already reached are compared with those left only, so a group of near copies
-    costs little more than its size.
-    """
-    rest, links = np.arange(n), []
-    while len(rest):
-        reached, rest = [int(rest[0])], rest[1:]
-        while reached and len(rest):
-            i = reached.pop()
-            hit = near(i, rest)
-            found = rest[hit].tolist()
-            links += [(i, j) for j in found]
-            reached += found
-            rest = rest[~hit]
-    return links
-
-
 def _bucket_keys(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows ``bucket, node, short`` for every chunk of a signature with one symbol left out."""
 
