@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     path each time, so their number grows with the logarithm of the path length.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
-    edges = edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
     state = None
     while True:
         edges = stored(_star(_star(edges, large=True), large=False), "components")
