@@ -25,6 +25,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -256,15 +257,16 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
         for i, (batch, _, hashes, _, _, rows, first) in enumerate(_slices(batches)):
-            n, some = len(hashes), batch.num_rows
+            n = len(hashes)
             places = _binary(rows.astype(np.uint16).view(np.uint8), np.r_[first, len(rows)] * 2)
-            none = pa.nulls(n, pa.list_(batch.column("doc_id").type))
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(n, part + i)), places, none, pa.nulls(n, pa.list_(pa.bool_()))], names)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(n, part + i)), places, pa.array(np.zeros(n, bool))], names)
             own = mix64(np.array([part + i], np.uint64)).view(np.int64)  # spreads the slices' own rows
-            lists = [pa.ListArray.from_arrays(pa.array([0, some], pa.int32()), batch.column(c)) for c in ("doc_id", "held_out")]
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([part + i]), pa.nulls(1, pa.binary()), *lists], names)
+            documents = pa.BufferOutputStream()
+            with pa.ipc.new_stream(documents, (about := batch.select(["doc_id", "held_out"])).schema) as stream:
+                stream.write_batch(about)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([part + i]), pa.array([documents.getvalue().to_pybytes()]), pa.array([True])], names)
 
-    names = ["word", "slice", "places", "ids", "held"]
+    names = ["word", "slice", "places", "about"]  # a row about its documents follows the words of a slice
     tokens, unseen, base = model.tokens, model.unseen, np.log10(model.tokens + model.words + 1)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,8 +274,9 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
             begin = starts(table, ["slice"])
             for at, end in zip(begin, np.r_[begin[1:], len(table)], strict=True):
                 own = table.slice(at, end - at)
-                about, own = own.filter(own["places"].is_null()), own.filter(own["places"].is_valid()).combine_chunks()
-                ids, held = (about[c].combine_chunks().flatten() for c in ("ids", "held"))
+                documents = pa.ipc.open_stream(own.filter(own["about"])["places"][0].as_buffer()).read_all()
+                ids, held = (documents[c].combine_chunks() for c in ("doc_id", "held_out"))
+                own = own.filter(pc.invert(own["about"])).combine_chunks()
                 data, first, last = _bytes(own["places"].chunk(0))
                 rows = data[first[0] : last[-1]].view(np.uint16)
                 seen = own["n"].fill_null(0).to_numpy()
@@ -285,6 +288,6 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
 
-    asked = docs.select("doc_id", "text", "held_out").mapInArrow(ask, f"word long, slice long, places binary, ids array<{kind}>, held array<boolean>")
+    asked = docs.select("doc_id", "text", "held_out").mapInArrow(ask, "word long, slice long, places binary, about boolean")
     answered = asked.join(words, "word", "left").drop("word").repartition("slice").sortWithinPartitions("slice")
     return answered.mapInArrow(add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
