@@ -41,23 +41,35 @@ def round_half_up(c: Column | str, digits: int) -> Column:
     return F.round(_col(c) * F.lit(scale), 0) / F.lit(scale)
 
 
+def _all_exact(c: Column | str) -> Column:
+    """Whether every non-null value of a group fits the exact decimal type."""
+    return F.count_if(_col(c).isNotNull() & _col(c).try_cast(EXACT_DECIMAL).isNull()) == 0
+
+
 def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-null values as an exact decimal (null when none)."""
-    return F.avg(_col(c).cast(EXACT_DECIMAL))
+    """Mean of the non-null values, summed as decimals (null when there are none).
+
+    A group with a value too large for them gets the plain mean of doubles.
+    """
+    exact = F.avg(_col(c).try_cast(EXACT_DECIMAL)).cast("double")
+    return F.when(_all_exact(c), exact).otherwise(F.avg(_col(c).cast("double")))
 
 
-def rounded_mean(c: Column | str, digits: int, half_even: bool = False) -> Column:
-    """Exact mean rounded to ``digits`` places, as a double."""
-    mean = exact_mean(c)
+def rounded_mean(c: Column | str, digits: int, half_even: bool = False, times: int = 1) -> Column:
+    """Exact mean, multiplied by ``times`` and rounded to ``digits`` places, as a double."""
+    mean = F.avg(_col(c).try_cast(EXACT_DECIMAL)) * times
     rounded = F.bround(mean, digits) if half_even else F.round(mean, digits)
-    return rounded.cast("double")
+    return F.when(_all_exact(c), rounded.cast("double")).otherwise(F.avg(_col(c).cast("double")) * times)
 
 
 def rounded_value(c: Column | str, digits: int, half_even: bool = False) -> Column:
-    """Round an already computed double through exact decimal arithmetic."""
-    value = _col(c).cast(EXACT_DECIMAL)
+    """Round an already computed double through exact decimal arithmetic.
+
+    Values too large for it have no fraction left to round and stay as they are.
+    """
+    value = _col(c).try_cast(EXACT_DECIMAL)
     rounded = F.bround(value, digits) if half_even else F.round(value, digits)
-    return rounded.cast("double")
+    return F.coalesce(rounded.cast("double"), _col(c).cast("double"))
 
 
 def percent_half_up(numerator: Column | str, denominator: Column | str, digits: int) -> Column:

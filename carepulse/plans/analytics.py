@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carepulse.functions.labels import SPENDING_QUARTILE_LABELS, case_label
 from carepulse.functions.lookups import literal_map
 from carepulse.functions.rounding import (
-    exact_mean,
+    EXACT_DECIMAL,
     percent_half_up,
     round_half_up,
     rounded_mean,
@@ -111,7 +111,7 @@ def tier_by_region(master: DataFrame) -> DataFrame:
         .groupBy("hhs_region", "quality_tier")
         .agg(
             F.count(F.lit(1)).alias("hospital_count"),
-            F.round(exact_mean("readmission_rate") * 100, 2).cast("double").alias("avg_readmission_pct"),
+            rounded_mean("readmission_rate", 2, times=100).alias("avg_readmission_pct"),
             rounded_mean("mspb_score", 4).alias("avg_spending_ratio"),
         )
         .orderBy(F.col("hhs_region").asc_nulls_last(), F.col("quality_tier").asc_nulls_last())
@@ -202,13 +202,16 @@ def chronic_high_readmitters(detail: DataFrame, master: DataFrame, k: int = 25)
     would.
     """
     ratio = F.col("excess_readmission_ratio")
+    exact = ratio.try_cast(EXACT_DECIMAL)
     per_facility = (
         detail.where(ratio.isNotNull() & F.col("facility_id").isNotNull())
         .groupBy("facility_id")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.count_if(ratio > 1.0).alias("_above"),
-            F.sum(ratio.cast("decimal(30,10)")).alias("_sum"),
+            F.sum(exact).alias("_sum"),
+            F.sum(ratio).alias("_plain"),
+            F.count_if(exact.isNull()).alias("_large"),
             F.max(ratio).alias("_max"),
         )
     )
@@ -222,7 +225,9 @@ def chronic_high_readmitters(detail: DataFrame, master: DataFrame, k: int = 25)
         .agg(
             F.sum("_n").alias("conditions_reported"),
             F.sum("_above").alias("conditions_above_expected"),
-            (F.sum("_sum") / F.sum("_n")).alias("_mean"),
+            F.when(F.sum("_large") == 0, F.round(F.sum("_sum") / F.sum("_n"), 4).cast("double"))
+            .otherwise(F.sum("_plain") / F.sum("_n"))
+            .alias("_mean"),
             F.max("_max").alias("_worst"),
         )
         .where((F.col("conditions_reported") >= 4) & (F.col("conditions_above_expected") == F.col("conditions_reported")))
@@ -234,7 +239,7 @@ def chronic_high_readmitters(detail: DataFrame, master: DataFrame, k: int = 25)
         "ownership_category",
         F.col("conditions_reported").cast("long").alias("conditions_reported"),
         F.col("conditions_above_expected").cast("long").alias("conditions_above_expected"),
-        F.round("_mean", 4).cast("double").alias("avg_err_all_conditions"),
+        F.col("_mean").alias("avg_err_all_conditions"),
         rounded_value("_worst", 4).alias("worst_err"),
     )
     return result.orderBy(
@@ -306,7 +311,7 @@ def spending_quartile_summary(master: DataFrame) -> DataFrame:
             rounded_mean("mspb_score", 4).alias("avg_mspb"),
             rounded_mean("star_rating", 2).alias("avg_star_rating"),
             rounded_mean("avg_excess_readmission_ratio", 4).alias("avg_err"),
-            F.round(exact_mean("readmission_rate") * 100, 2).cast("double").alias("avg_readmission_pct"),
+            rounded_mean("readmission_rate", 2, times=100).alias("avg_readmission_pct"),
         )
         .withColumn(
             "quartile_label",

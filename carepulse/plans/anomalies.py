@@ -1,93 +1,91 @@
 """Anomalous timely-care scores.
 
-A current score is compared with two baselines, each summarised robustly by
-its median and its median absolute deviation (MAD):
+A current score is compared with two baselines, each summarised by its median and the
+deviations from it:
 
-* the hospital's own history: the same hospital and measure over all
-  periods;
+* the hospital's own history: the same hospital and measure over all periods;
 * its peers: all hospitals reporting the measure for the same period.
 
-The modified z-score ``0.6745 * (x - median) / MAD`` is flagged from
-``threshold`` (3.5 is the customary cut-off for it).  A baseline with zero
-MAD, or an own history shorter than ``min_history`` periods, flags nothing.
+The modified z-score ``0.6745 * (x - median) / MAD`` is flagged from ``threshold`` (3.5 is
+the customary cut-off).  Where most scores are equal the median absolute deviation (MAD)
+is zero; the mean absolute deviation then takes its place, so the one score that
+differs is still found.  A baseline without any deviation flags nothing.  Histories of
+any length are judged; ``own_periods`` lets a reader filter short ones.
 
-Medians are exact percentile aggregates per group; their memory grows with
-the distinct scores of a group, not with its rows.  Each baseline is an
-aggregate joined back at its own grain, so no window holds a group's rows.
-The current scores feed four aggregations and a join, so they are
-checkpointed once.
+A hospital's history of a measure has a row per period, so it is summarised as an array.
+The peers are summarised from counts of equal scores, which are joined back as a table of
+a row per measure and period.  Scores are never shuffled by measure and period.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.operators.sized_join import join_narrow
 from carepulse.plans.timely import current_measurements
 from carepulse.session import reliable_checkpoint
 
-# Scale of the modified z-score: makes the MAD comparable to a standard deviation.
+# Scales that make the deviations comparable to a standard deviation.
 MAD_SCALE = 0.6745
+MEAN_SCALE = 0.7979
 
 DEFAULT_THRESHOLD = 3.5
 
-# Fewest periods of own history for the own-history baseline to count.
-DEFAULT_MIN_HISTORY = 4
 
+def _z(prefix: str) -> Column:
+    distance = F.col("score_numeric") - F.col(f"{prefix}_median")
+    mad, mean = F.col(f"{prefix}_mad"), F.col(f"{prefix}_mean_deviation")
+    return F.when(mad > 0, MAD_SCALE * distance / mad).when(mean > 0, MEAN_SCALE * distance / mean)
 
-def _medians(rows: DataFrame, group: Sequence[str], prefix: str) -> DataFrame:
-    return rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias(f"{prefix}_n"), F.median("score_numeric").alias(f"{prefix}_median")
-    )
+
+def _middle(values: Column) -> Column:
+    """Median of a sorted array."""
+    low, high = F.floor((F.size(values) + 1) / 2), F.floor(F.size(values) / 2) + 1
+    return (F.element_at(values, low.cast("int")) + F.element_at(values, high.cast("int"))) / 2.0
 
 
-def _mads(with_medians: DataFrame, group: Sequence[str], prefix: str) -> DataFrame:
-    deviation = F.abs(F.col("score_numeric") - F.col(f"{prefix}_median"))
-    return with_medians.groupBy(*group).agg(F.median(deviation).alias(f"{prefix}_mad"))
+def _with_own_baseline(rows: DataFrame) -> DataFrame:
+    history = F.collect_list(F.struct("start_date", "end_date", "score_numeric"))
+    own = rows.groupBy("facility_id", "measure_id").agg(history.alias("_rows"))
+    own = own.withColumn("own_n", F.size("_rows"))
+    own = own.withColumn("own_median", _middle(F.array_sort(F.col("_rows.score_numeric"))))
+    own = own.withColumn("_off", F.array_sort(F.transform("_rows.score_numeric", lambda x: F.abs(x - F.col("own_median")))))
+    own = own.withColumn("own_mad", _middle(F.col("_off")))
+    own = own.withColumn("own_mean_deviation", F.aggregate("_off", F.lit(0.0), lambda a, x: a + x) / F.col("own_n"))
+    return own.withColumn("_row", F.explode("_rows")).select("*", "_row.*").drop("_rows", "_row", "_off")
 
 
-def _z(prefix: str):
-    mad = F.col(f"{prefix}_mad")
-    return F.when(mad > 0, F.lit(MAD_SCALE) * (F.col("score_numeric") - F.col(f"{prefix}_median")) / mad)
+def _peer_baseline(rows: DataFrame) -> DataFrame:
+    keys = ["measure_id", "end_date"]
+    counts = rows.groupBy(*keys, "score_numeric").agg(F.count(F.lit(1)).alias("n"))
+    medians = counts.groupBy(*keys).agg(
+        F.sum("n").alias("peer_n"), F.percentile("score_numeric", F.lit(0.5), F.col("n")).alias("peer_median")
+    )
+    off = F.abs(F.col("score_numeric") - F.col("peer_median"))
+    deviations = counts.join(medians, keys).withColumn("_off", off).groupBy(*keys, "peer_n", "peer_median")
+    return deviations.agg(
+        F.percentile("_off", F.lit(0.5), F.col("n")).alias("peer_mad"),
+        (F.sum(F.col("_off") * F.col("n")) / F.sum("n")).alias("peer_mean_deviation"),
+    )
 
 
-def score_anomalies(
-    raw: DataFrame, threshold: float = DEFAULT_THRESHOLD, min_history: int = DEFAULT_MIN_HISTORY
-) -> DataFrame:
-    """Current numeric timely scores that are anomalous against the
-    hospital's own history, its peers, or both.
+def score_anomalies(raw: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Current numeric timely scores that are anomalous against the hospital's own
+    history, its peers, or both.
 
     Columns: facility_id, measure_id, start_date, end_date, score_numeric,
     own_periods, own_median, own_mad, z_own, peer_count, peer_median,
     peer_mad, z_peer, anomaly (``own_history``, ``peers`` or ``both``).
     """
-    rows = current_measurements(raw, [], versions=False).where(F.col("score_numeric").isNotNull()).select(
-        "facility_id", "measure_id", "start_date", "end_date", "score_numeric"
-    )
-    # Both baselines and the final join read these rows: materialise them
-    # once in the shared checkpoint folder rather than recompute them.
+    rows = current_measurements(raw, [], versions=False).where(F.col("score_numeric").isNotNull())
+    rows = rows.select("facility_id", "measure_id", "start_date", "end_date", F.col("score_numeric").cast("double").alias("score_numeric"))
+    # Both baselines read these rows: they are worked out once.
     rows = reliable_checkpoint(rows)
-    own_keys, peer_keys = ["facility_id", "measure_id"], ["measure_id", "end_date"]
-    # Both medians go onto the rows once; both MADs and the scores then come
-    # from that one joined table.
-    with_medians = rows.join(_medians(rows, own_keys, "own"), on=own_keys, how="inner").join(
-        _medians(rows, peer_keys, "peer"), on=peer_keys, how="inner"
-    )
-    scored = (
-        with_medians.join(_mads(with_medians, own_keys, "own"), on=own_keys, how="inner")
-        .join(_mads(with_medians, peer_keys, "peer"), on=peer_keys, how="inner")
-        .withColumn("z_own", F.when(F.col("own_n") >= min_history, _z("own")))
-        .withColumn("z_peer", _z("peer"))
-    )
-    own_flag = F.coalesce(F.abs(F.col("z_own")) >= threshold, F.lit(False))
-    peer_flag = F.coalesce(F.abs(F.col("z_peer")) >= threshold, F.lit(False))
-    label = (
-        F.when(own_flag & peer_flag, F.lit("both"))
-        .when(own_flag, F.lit("own_history"))
-        .when(peer_flag, F.lit("peers"))
-    )
+    scored = join_narrow(_with_own_baseline(rows), reliable_checkpoint(_peer_baseline(rows)), ["measure_id", "end_date"], "inner")
+    scored = scored.withColumns({"z_own": _z("own"), "z_peer": _z("peer")})
+    own, peers = (F.coalesce(F.abs(F.col(z)) >= threshold, F.lit(False)) for z in ("z_own", "z_peer"))
+    label = F.when(own & peers, F.lit("both")).when(own, F.lit("own_history")).when(peers, F.lit("peers"))
     return scored.withColumn("anomaly", label).where(F.col("anomaly").isNotNull()).select(
         "facility_id",
         "measure_id",

@@ -6,7 +6,8 @@ landed copies into ``<out>/processed`` and validates the written tables,
 publishing the quality report under ``<out>/report``.  A dataset that fails
 to land is recorded in the audit; if it is one of the transform stage's
 inputs, the run stops there (an older landed copy is never used in its
-place) and nothing downstream is written.
+place) and nothing downstream is written.  Processed tables that fail a check
+raise ``ValidationFailedError`` once the report is written.
 """
 
 from __future__ import annotations

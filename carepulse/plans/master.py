@@ -75,7 +75,7 @@ def readmission_rollup(detail: DataFrame) -> DataFrame:
         detail.where(F.col("facility_id").isNotNull())
         .groupBy("facility_id")
         .agg(
-            exact_mean("excess_readmission_ratio").cast("double").alias("avg_excess_readmission_ratio"),
+            exact_mean("excess_readmission_ratio").alias("avg_excess_readmission_ratio"),
             F.max("excess_readmission_ratio").alias("max_excess_readmission_ratio"),
             F.coalesce(F.sum("number_of_discharges"), F.lit(0.0)).alias("total_discharges"),
             F.coalesce(F.sum("number_of_readmissions"), F.lit(0.0)).alias("total_readmissions"),
@@ -139,7 +139,7 @@ def build_state_summary(master: DataFrame) -> DataFrame:
             rounded_mean("star_rating", 2, half_even=True).alias("avg_star_rating"),
             F.median("star_rating").alias("median_star_rating"),
             F.avg(F.col("is_penalized").cast("double")).alias("pct_penalized"),
-            exact_mean("readmission_rate").cast("double").alias("avg_readmission_rate"),
+            exact_mean("readmission_rate").alias("avg_readmission_rate"),
             rounded_mean("mspb_score", 4, half_even=True).alias("avg_mspb_score"),
             F.coalesce(F.sum("total_discharges"), F.lit(0.0)).alias("total_discharges"),
             round_half_even(_share_of_rows(category == "Non-Profit"), 4).alias("pct_nonprofit"),

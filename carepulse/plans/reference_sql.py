@@ -34,12 +34,10 @@ _PREFIXES = {
         "mortality_and_penalty",
     "hospital_master",
     "state_summary",
-    "top_hospitals",
     "rating_by_ownership",
     "tier_by_region",
     "penalty_by_state",
     "readmissions_by_condition",
-    "chronic_high_readmitters",
     "spending_by_state",
     "cost_quality_quartiles",
     "spending_quartile_summary",
@@ -56,7 +54,6 @@ _PREFIXES = {
         "edv_mix_by_region",
         "key_measure_scorecard",
         "stream_latest_timely_scores",
-        "score_anomaly_detection",
     },
     "listings": {
         "hospital_info_upsert",

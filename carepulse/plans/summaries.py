@@ -73,9 +73,9 @@ def hospital_type_summary(master: DataFrame) -> DataFrame:
     return master.groupBy("hospital_type").agg(
         F.count(F.lit(1)).alias("hospitals"),
         F.count("star_rating").alias("rated"),
-        exact_mean("star_rating").cast("double").alias("avg_stars"),
+        exact_mean("star_rating").alias("avg_stars"),
         F.avg(F.col("is_penalized").cast("double")).alias("penalty_share"),
-        exact_mean("mspb_score").cast("double").alias("avg_mspb"),
+        exact_mean("mspb_score").alias("avg_mspb"),
     )
 
 

@@ -63,7 +63,7 @@ def _read_written(spark: SparkSession, path: str, fmt: str, like: DataFrame) ->
     """A table this job wrote, read back with the schema it was written with."""
     reader = spark.read.schema(like.schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True).option("quote", '"').option("escape", '"')
+        reader = reader.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
     return reader.load(path)
 
 

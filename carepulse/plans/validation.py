@@ -158,6 +158,18 @@ def existence_checks(spark: SparkSession, folder: str, fmt: str = "parquet") ->
     return results
 
 
+class ValidationFailedError(RuntimeError):
+    """A processed table failed a check; the report has been written.
+
+    ``results`` holds every check result, ``failed`` the failed ones.
+    """
+
+    def __init__(self, results: list[CheckResult]) -> None:
+        self.results = results
+        self.failed = [r for r in results if r.status == "FAIL"]
+        super().__init__("; ".join(f"{r.dataset}.{r.check}: {r.detail}" for r in self.failed))
+
+
 def validate_folder(
     spark: SparkSession,
     folder: str,
@@ -169,8 +181,10 @@ def validate_folder(
 
     Existence is checked first; when any table is missing the run stops
     there and the report holds only the existence checks.  Otherwise the
-    three suites run on the written tables.  Returns the results with the
-    overall status; the JSON report is written under ``report_dir``.
+    three suites run on the written tables.  The JSON report is written under
+    ``report_dir``; then a failed check raises ``ValidationFailedError``, so that
+    a scheduler publishes nothing.  Otherwise, warnings included, returns the
+    results with the overall status.
     """
     results = existence_checks(spark, folder, fmt)
     if all(r.status == "PASS" for r in results):
@@ -183,4 +197,6 @@ def validate_folder(
                    [next(e for e in results if e.dataset == name), *by_table[name]]]
     frame = results_frame(spark, results)
     write_report(frame, report_dir)
+    if overall_status(results) == "FAIL":
+        raise ValidationFailedError(results)
     return frame.withColumn("overall_status", F.lit(overall_status(results)))

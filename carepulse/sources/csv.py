@@ -2,9 +2,9 @@
 
 Published extracts are headed CSV files.  Every column is read as text (no
 inference, so identifiers keep their leading zeros) and the usual null
-spellings become real nulls.  ``multiline`` handles quoted fields that
-contain line breaks; it makes each file a single split, so it is an option
-rather than the default.
+spellings become real nulls.  Quoted fields may contain line breaks.  That
+makes each file a single split; ``multiline=False`` lets Spark split large
+files that are known to have no such field.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ ORDER_COLUMNS = ("_source_file", "_source_block", "_source_row")
 def read_extract_csv(
     spark: SparkSession,
     path: str,
-    multiline: bool = False,
+    multiline: bool = True,
     null_tokens: tuple[str, ...] = NULL_TOKENS,
     renames: dict[str, str] | None = None,
     with_order: bool = False,

@@ -14,9 +14,6 @@ from carepulse.streaming import jobs as stream_jobs
 from carepulse.plans.reference_sql import available, reference_sql
 from tests.compare import assert_same_rows, duckdb_over_folder, rows_of_duckdb, rows_of_spark
 
-ORDERED = {"top_hospitals", "chronic_high_readmitters"}
-
-
 @pytest.mark.parametrize("name", available())
 @pytest.mark.parametrize("folder", ["sf_medium", "odd_dir"])
 def test_query_matches_reference_sql(spark, request, name, folder):
@@ -25,4 +22,4 @@ def test_query_matches_reference_sql(spark, request, name, folder):
     expected = rows_of_duckdb(con, reference_sql(name))
     job = getattr(stream_jobs, name) if name.startswith("stream_") else getattr(jobs, name)
     actual = rows_of_spark(job(spark, data_dir))
-    assert_same_rows(actual, expected, ordered=name in ORDERED)
+    assert_same_rows(actual, expected)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import statistics
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from carepulse.plans.anomalies import score_anomalies
 from carepulse.plans.linkage import link_facilities, normalize_name
 from carepulse.streaming.sources import TIMELY_SCHEMA
@@ -47,41 +45,44 @@ def test_link_facilities_methods(spark):
 
 
 def _modified_z(x, values):
-    med = statistics.median(values)
-    mad = statistics.median([abs(v - med) for v in values])
-    return None if mad == 0 else 0.6745 * (x - med) / mad
+    middle = statistics.median(values)
+    off = [abs(v - middle) for v in values]
+    if statistics.median(off):
+        return 0.6745 * (x - middle) / statistics.median(off)
+    return 0.7979 * (x - middle) / statistics.mean(off) if any(off) else None
+
+
+def _scores(spark, scores):
+    """Made-up scores: ``scores[hospital]`` lists one score per quarter."""
+    ends = [f"{m:02d}/28/{y}" for y in (2021, 2022) for m in (3, 6, 9, 12)]
+    rows = [(h, "H", "TX", "C", "M1", "Measure", str(s), None, None, "01/01/2021", ends[q], datetime(2025, 1, 1))
+            for h, own in scores.items() for q, s in enumerate(own)]
+    found = score_anomalies(spark.createDataFrame(rows, TIMELY_SCHEMA)).collect()
+    return {(r["facility_id"], ends.index(r["end_date"])): r for r in found}
 
 
 def test_score_anomalies_match_brute_force(spark):
-    # made-up scores for the test: one hospital jumps in its last period
-    rows = []
-    for h, base in (("000001", 50), ("000002", 52), ("000003", 48), ("000004", 51)):
-        for q in range(6):
-            score = base + (q % 3)
-            if h == "000001" and q == 5:
-                score = 95
-            end = f"{3 * (q % 4) + 3:02d}/28/{2021 + q // 4}"
-            rows.append((h, "H", "TX", "C", "M1", "Measure", str(score), None, None, "01/01/2021", end,
-                         datetime(2025, 1, 1)))
-    df = spark.createDataFrame(rows, TIMELY_SCHEMA)
-    got = {(r["facility_id"], r["end_date"]): r for r in score_anomalies(df).collect()}
-    own = {}
-    for h, *_rest in rows:
-        own.setdefault(h, []).append(int(_rest[5]))
-    expected = set()
-    for r in rows:
-        z = _modified_z(int(r[6]), own[r[0]])
-        if z is not None and abs(z) >= 3.5:
-            expected.add((r[0], r[10]))
-    assert {k for k, v in got.items() if v["anomaly"] in ("own_history", "both")} == expected
-    assert ("000001", rows[5][10]) in got
-    top = got[("000001", rows[5][10])]
-    assert top["own_periods"] == 6
-    assert abs(top["z_own"] - _modified_z(95, own["000001"])) < 1e-9
-
-
-def test_short_history_is_not_flagged(spark):
-    rows = [("000001", "H", "TX", "C", "M1", "Measure", s, None, None, "01/01/2021", e, datetime(2025, 1, 1))
-            for s, e in (("10", "03/31/2021"), ("11", "06/30/2021"), ("90", "09/30/2021"))]
-    df = spark.createDataFrame(rows, TIMELY_SCHEMA)
-    assert score_anomalies(df).where(F.col("anomaly") == "own_history").count() == 0
+    scores = {f"00000{h}": [base + q % 3 for q in range(6)] for h, base in ((1, 50), (2, 52), (3, 48), (4, 51))}
+    scores["000001"][5] = 95
+    found = _scores(spark, scores)
+    expected = {}
+    for h, own in scores.items():
+        for q, x in enumerate(own):
+            z = [_modified_z(x, own), _modified_z(x, [other[q] for other in scores.values()])]
+            if any(v is not None and abs(v) >= 3.5 for v in z):
+                expected[h, q] = z
+    assert ("000001", 5) in expected and found.keys() == expected.keys()
+    for key, (own, peers) in expected.items():
+        assert abs(found[key]["z_own"] - own) < 1e-9 and abs(found[key]["z_peer"] - peers) < 1e-9
+
+
+def test_a_single_outlier_among_equal_scores_is_found(spark):
+    scores = {f"{h:06d}": [100] * 6 for h in range(20)}
+    scores["000007"][2] = 5
+    found = _scores(spark, scores)
+    assert list(found) == [("000007", 2)] and found["000007", 2]["anomaly"] == "both"
+
+
+def test_short_histories_are_judged(spark):
+    found = _scores(spark, {"000001": [10, 11, 90]})
+    assert {k: (r["anomaly"], r["own_periods"]) for k, r in found.items()} == {("000001", 2): ("own_history", 3)}

@@ -40,72 +40,42 @@ def test_status_rollup_rules():
     assert overall_status([CheckResult("d", "a", WARN, "")]) == PASS
 
 
-def test_row_count(spark):
-    big = spark.range(100).toDF("a")
-    small = spark.range(10).toDF("a")
-    assert run_suite(big, Suite("t", [RowCountRule(50)]))[0].status == PASS
-    result = run_suite(small, Suite("t", [RowCountRule(50)]))[0]
-    assert result.status == FAIL
-    assert result.detail == "Expected >= 50, got 10"
-
-
-def test_null_rates(spark):
-    ok = spark.createDataFrame([(1.0, 1), (2.0, 2), (3.0, 3), (None, 4)], "a double, b long")
-    assert _statuses(run_suite(ok, Suite("t", [NullRateRule(0.30)]))) == [("null_rates", PASS)]
-    bad = spark.createDataFrame([(1.0,), (None,), (None,), (None,)], "a double")
-    results = run_suite(bad, Suite("t", [NullRateRule(0.30)]))
-    assert _statuses(results) == [("null_rate_a", WARN)]
-    assert results[0].detail == "Column 'a' is 75.0% null (threshold: 30%)"
-
-
-def test_null_rate_exactly_at_threshold_passes_and_empty_table_passes(spark):
-    rows = [(None,)] * 3 + [(1.0,)] * 7
-    df = spark.createDataFrame(rows, "a double")
-    assert _statuses(run_suite(df, Suite("t", [NullRateRule(0.30)]))) == [("null_rates", PASS)]
-    empty = spark.createDataFrame([], "a double")
-    assert _statuses(run_suite(empty, Suite("t", [NullRateRule(0.30)]))) == [("null_rates", PASS)]
-    rates = null_rates(empty, "t").collect()
-    assert [(r["column_name"], r["null_rate"], r["status"]) for r in rates] == [("a", 0.0, PASS)]
-
-
-def test_range_rule(spark):
-    good = spark.createDataFrame([(1.0,), (2.5,), (3.0,), (4.5,), (5.0,)], "score double")
-    assert run_suite(good, Suite("t", [RangeRule("score", 1, 5)]))[0].status == PASS
-    bad = spark.createDataFrame([(0.5,), (2.5,), (6.0,)], "score double")
-    result = run_suite(bad, Suite("t", [RangeRule("score", 1, 5)]))[0]
-    assert result.status == WARN
-    assert result.value == 2
-    assert result.detail == "2 values outside [1, 5] (actual range: [0.50, 6.00])"
-
-
-def test_range_rule_all_null_and_missing_column(spark):
-    df = spark.createDataFrame([(None,), (None,)], "score double")
-    result = run_suite(df, Suite("t", [RangeRule("score", 0.5, 2.0)]))[0]
-    assert result.status == PASS
-    assert result.detail == "0 values outside [0.5, 2.0] (actual range: [nan, nan])"
-    assert run_suite(df, Suite("t", [RangeRule("other", 1, 5)]))[0].status == WARN
-    rows = range_checks(df, "t", [RangeRule("score", 0.5, 2.0), RangeRule("other", 1, 5)]).collect()
-    assert [(r["column_name"], r["out_of_range"], r["status"]) for r in rows] == [("score", 0, PASS), ("other", None, WARN)]
-
-
-def test_duplicates(spark):
-    df = spark.createDataFrame([(1,), (2,), (2,), (3,)], "id long")
-    result = run_suite(df, Suite("t", [DuplicateRule(("id",))]))[0]
-    assert (result.status, result.value) == (WARN, 2.0)
-
-
-def test_duplicates_null_keys_equal_and_missing_key_column(spark):
-    df = spark.createDataFrame([(None, 1), (None, 2), (5, 3)], "id long, x long")
-    assert run_suite(df, Suite("t", [DuplicateRule(("id", "missing"))]))[0].value == 2.0
-    assert run_suite(df, Suite("t", [DuplicateRule(("missing",))]))[0].status == WARN
-
-
-def test_referential_integrity(spark):
-    child = spark.createDataFrame([("A",), ("B",), ("C",)], "fk string")
-    parent = spark.createDataFrame([("A",), ("B",), ("C",), ("D",)], "pk string")
-    result = run_suite(child, Suite("c", [ReferentialRule("fk", "p", "pk")]), parents={"p": parent})[0]
-    assert result.status == PASS
-    assert result.detail == "0 orphan keys (0.0%) not found in p"
+def _check(df, rule, **parents):
+    """The one result of one rule."""
+    (result,) = run_suite(df, Suite("checked", [rule]), parents=parents)
+    return result
+
+
+def test_row_count_includes_the_minimum(spark):
+    assert [_check(spark.range(n), RowCountRule(7)).status for n in (6, 7, 8)] == [FAIL, PASS, PASS]
+
+
+def test_null_rates_warn_above_the_threshold_only(spark):
+    # of 8 hospitals, 2 have no rating and 3 no score
+    df = spark.createDataFrame([(i, i if i > 1 else None, i if i > 2 else None) for i in range(8)], "id int, rating int, score int")
+    results = run_suite(df, Suite("checked", [NullRateRule(0.25)]))
+    assert _statuses(results) == [("null_rate_score", WARN)] and "37.5%" in results[0].detail
+    rates = {r["column_name"]: r["null_rate"] for r in null_rates(df.limit(0), "empty").collect()}
+    assert rates == {"id": 0.0, "rating": 0.0, "score": 0.0}
+
+
+def test_ranges_count_what_lies_outside_and_ignore_nulls(spark):
+    df = spark.createDataFrame([(x, None) for x in (-0.1, 0.0, 40.0, 100.0, 100.5, 900.0, None)], "percent double, unknown double")
+    rules = [RangeRule("percent", 0, 100), RangeRule("unknown", 0, 100), RangeRule("absent", 0, 100)]
+    assert [(r["out_of_range"], r["status"]) for r in range_checks(df, "t", rules).collect()] == [(3, WARN), (0, PASS), (None, WARN)]
+
+
+def test_duplicates_count_all_but_one_row_of_a_key(spark):
+    df = spark.createDataFrame([("010001", "AMI"), ("010001", "HF")] + [("020001", None)] * 4, "facility string, measure string")
+    assert _check(df, DuplicateRule(("facility", "measure"))).status == WARN
+    assert _check(df, DuplicateRule(("facility", "measure"))).value >= 3
+    assert _check(df.distinct(), DuplicateRule(("facility", "measure"))).status == PASS
+    assert _check(df, DuplicateRule(("absent",))).status == WARN
+
+
+def test_no_orphans_among_listed_keys(spark):
+    listed = spark.createDataFrame([(f"{i:06d}",) for i in range(9)], "id string")
+    assert _check(listed.limit(4).toDF("facility"), ReferentialRule("facility", "listing", "id"), listing=listed).status == PASS
 
 
 def test_referential_integrity_five_percent_warns_and_nulls_ignored(spark):

@@ -162,3 +162,12 @@ def test_transform_stage_from_csv_extracts(spark, scratch_root, sf_small):
     as_text = from_parquet.select(*[F.col(c).cast("string").alias(c) for c in cols])
     assert _sorted(from_csv.select(*cols).collect()) == _sorted(as_text.collect())
     assert {r["table_name"]: r["rows"] for r in counts}["hospital_master"] == from_parquet.count()
+
+
+def test_line_breaks_inside_quoted_fields_keep_rows_whole(spark, scratch_root):
+    # made-up listing: an address of two lines
+    path = os.path.join(scratch_root, "two-line-address.csv")
+    with open(path, "w") as file:
+        file.write('facility_id,address\n010001,"1 Main St\nSuite 2"\n010002,plain\n')
+    rows = [tuple(r) for r in read_extract_csv(spark, path).orderBy("facility_id").collect()]
+    assert rows == [("010001", "1 Main St\nSuite 2"), ("010002", "plain")]
