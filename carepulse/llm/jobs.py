@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
 from carepulse.llm import decontamination, embeddings, language_model, mixing, near_duplicates, quality, secrets, sharding, token_files, toxicity
+from carepulse.llm.stages import LANGUAGE_WEIGHTS, SHARDS
 from carepulse.session import new_work_dir
 
-SHARDS = 16
-#: Wanted shares of the languages' tokens.
-LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 END_ID = 2
 
 
@@ -109,8 +107,7 @@ def domain_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """
     docs = _table(spark, folder, "documents")
     known = docs.join(_table(spark, folder, "labels").select("doc_id").distinct(), "doc_id", "left_semi")
-    mixed = mixing.mix_domains(docs.select("doc_id", "text"), mixing.fit_domains(known, "lang"), LANGUAGE_WEIGHTS, least=1.0)
-    return mixed.drop("text")
+    return mixing.domain_rates(docs.select("doc_id", "text"), mixing.fit_domains(known, "lang"), LANGUAGE_WEIGHTS, least=1.0)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

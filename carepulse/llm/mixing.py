@@ -60,17 +60,20 @@ def with_memberships(docs: DataFrame, model: Markers) -> DataFrame:
     """Adds ``n_tokens``, the parts between spaces, and ``domains``, a probability for
     each domain in order of name.  Texts without markers get the domains' shares."""
     words = sorted(next(iter(model.values()))[1])
-    left = [F.octet_length(F.replace("_padded", F.lit(f" {w} "), F.lit(""))) for w in words]
-    counts = [(F.octet_length("_padded") - n) / len(f" {w} ".encode()) for w, n in zip(words, left, strict=True)]
+    left = [F.octet_length(F.replace("_found", F.lit(f" {w} "), F.lit(""))) for w in words]
+    counts = [(F.octet_length("_found") - n) / len(f" {w} ".encode()) for w, n in zip(words, left, strict=True)]
     logs = [sum((F.col("_counts")[i] * own[w] for i, w in enumerate(words)), F.lit(prior)) for prior, own in model.values()]
     text = F.coalesce("text", F.lit(""))
-    out = docs.withColumn("_padded", F.concat(F.lit(" "), text, F.lit(" "))).withColumn("_counts", F.array(*counts))
+    # one pass leaves the marker words, each between two spaces of its own, to be counted
+    found = F.array_join(F.filter("_words", lambda w: w.isin(words)), "  ")
+    out = docs.withColumn("_words", F.split(text, " ")).withColumn("_found", F.concat(F.lit(" "), found, F.lit(" ")))
+    out = out.withColumn("_counts", F.array(*counts))
     out = out.withColumn("_logs", F.array(*logs))
     odds = F.transform("_logs", lambda x: F.exp(x - F.array_max("_logs")))
     out = out.withColumn("_odds", odds).withColumn("_sum", F.aggregate("_odds", F.lit(0.0), lambda a, b: a + b))
-    size = F.when(text == "", 0).otherwise(F.size(F.split(text, " "))).cast("long")
+    size = F.when(text == "", 0).otherwise(F.size("_words")).cast("long")
     out = out.withColumns({"n_tokens": size, "domains": F.transform("_odds", lambda x: x / F.col("_sum"))})
-    return out.drop("_padded", "_counts", "_logs", "_odds", "_sum")
+    return out.drop("_words", "_found", "_counts", "_logs", "_odds", "_sum")
 
 
 def _rate(pull: list[float], least: float) -> Column:
@@ -100,16 +103,35 @@ def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float], l
     return _rate(pull, least)
 
 
-def mix_domains(docs: DataFrame, model: Markers, targets: dict[str, float], least: float = 0.0) -> DataFrame:
-    """Adds ``n_tokens``, ``domains``, ``rate`` and ``copies``, the times a document is used.
+def _used(members: DataFrame, rate: Column) -> DataFrame:
+    """Adds ``rate`` and ``copies``, the rate rounded up or down by the row's ``_draw``."""
+    rest = F.col("rate") - F.floor("rate")
+    copies = (F.floor("rate") + (F.col("_draw") < rest).cast("int")).cast("int")
+    return members.withColumn("rate", rate).withColumn("copies", copies).drop("_draw")
+
+
+def domain_rates(docs: DataFrame, model: Markers, targets: dict[str, float], least: float = 0.0) -> DataFrame:
+    """The columns of ``docs`` but the text, with ``n_tokens``, ``domains``, ``rate`` and
+    ``copies``, the times a document is used.
 
     ``copies`` is the rate rounded up or down by a hash of the id and the text, so that
-    it equals the rate on average and never changes between runs.
+    it equals the rate on average and never changes between runs.  Without any labelled
+    document there are no domains and every document is used once.
     """
+    drawn = docs.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53)))
+    if not model:
+        none = {"n_tokens": F.lit(0).cast("long"), "domains": F.array().cast("array<double>")}
+        return _used(drawn.withColumns(none).drop("text"), F.lit(1.0))
+    members = stored(with_memberships(drawn, model).drop("text"), "memberships")
+    return _used(members, fit_rates(members, list(model), targets, least))
+
+
+def mix_domains(docs: DataFrame, model: Markers, targets: dict[str, float], least: float = 0.0) -> DataFrame:
+    """Repeats each document as often as its ``copies`` say; the columns stay as they are."""
     if not model:
-        return docs.withColumns({"n_tokens": F.lit(0).cast("long"), "domains": F.array().cast("array<double>"), "rate": F.lit(1.0), "copies": F.lit(1)})
-    members = with_memberships(docs, model)
-    small = stored(members.select("n_tokens", "domains"), "memberships")
-    rate = fit_rates(small, list(model), targets, least)
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11)) / F.lit(float(1 << 53))
-    return members.withColumn("rate", rate).withColumn("copies", (F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("int")).cast("int"))
+        return docs
+    drawn = docs.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53)))
+    inner = with_memberships(drawn.select(F.struct(*docs.columns).alias("_document"), "text", "_draw"), model)
+    small = stored(inner.select("n_tokens", "domains"), "memberships")
+    used = _used(inner, fit_rates(small, list(model), targets, least)).where("copies > 0")
+    return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_document.*")

@@ -37,8 +37,7 @@ def keep_unseen_by_benchmark(spark: SparkSession, docs: DataFrame, folder: str)
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats documents of scarce languages until the shares are as wanted; drops none."""
     model = mixing.fit_domains(docs, "lang")
-    mixed = mixing.mix_domains(docs, model, LANGUAGE_WEIGHTS, least=1.0)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return mixing.mix_domains(docs, model, LANGUAGE_WEIGHTS, least=1.0)
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -26,11 +26,12 @@ from pyspark.sql.types import DoubleType, StructField
 
 from carepulse.llm.labelled import labelled_texts
 from carepulse.llm.storage import stored
-from carepulse.llm.text import ALPHANUMERIC, add_text_columns, blocks, find_words
+from carepulse.llm.text import ALPHANUMERIC, add_text_columns, blocks, find_words, random64
 
 WINDOW_WORDS = 12
 COMMON_WORDS = 1000
 TOXIC_WORDS = 1000
+_FILLER = random64(WINDOW_WORDS, 13).tobytes()
 
 
 @dataclass
@@ -63,7 +64,10 @@ class ToxicityModel:
         ordinary, toxic = (c.compress for c in self.compressors)
         out = np.zeros((len(texts), 3))
         for i, (at, end) in enumerate(zip(first, first[1:], strict=False)):
-            windows = [codes[8 * j : 8 * min(j + WINDOW_WORDS, end)] for j in range(at, end, WINDOW_WORDS)]
+            begins = [*range(at, end - WINDOW_WORDS, WINDOW_WORDS), max(at, end - WINDOW_WORDS)] if end > at else []
+            windows = [codes[8 * j : 8 * min(j + WINDOW_WORDS, end)] for j in begins]
+            if 0 < end - at < WINDOW_WORDS:  # too short to be compressed on its own
+                windows[0] += _FILLER[len(windows[0]) :]
             saved = [max(0, len(ordinary(w)) - len(toxic(w))) for w in windows]
             if any(saved):
                 out[i] = max(saved), sum(saved) / len(saved), np.log1p(sum(saved))
