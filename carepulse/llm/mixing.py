@@ -62,7 +62,8 @@ def with_memberships(docs: DataFrame, model: Markers) -> DataFrame:
     words = sorted(next(iter(model.values()))[1])
     left = [F.octet_length(F.replace("_found", F.lit(f" {w} "), F.lit(""))) for w in words]
     counts = [(F.octet_length("_found") - n) / len(f" {w} ".encode()) for w, n in zip(words, left, strict=True)]
-    logs = [sum((F.col("_counts")[i] * own[w] for i, w in enumerate(words)), F.lit(prior)) for prior, own in model.values()]
+    times = lambda own: F.zip_with("_counts", F.array(*[F.lit(own[w]) for w in words]), lambda n, weight: n * weight)
+    logs = [F.aggregate(times(own), F.lit(prior), lambda a, b: a + b) for prior, own in model.values()]
     text = F.coalesce("text", F.lit(""))
     # one pass leaves the marker words, each between two spaces of its own, to be counted
     found = F.array_join(F.filter("_words", lambda w: w.isin(words)), "  ")
@@ -131,7 +132,7 @@ def mix_domains(docs: DataFrame, model: Markers, targets: dict[str, float], leas
     if not model:
         return docs
     drawn = docs.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53)))
-    inner = with_memberships(drawn.select(F.struct(*docs.columns).alias("_document"), "text", "_draw"), model)
-    small = stored(inner.select("n_tokens", "domains"), "memberships")
-    used = _used(inner, fit_rates(small, list(model), targets, least)).where("copies > 0")
+    members = with_memberships(drawn.select(F.struct(*docs.columns).alias("_document"), "text", "_draw"), model)
+    members = stored(members.drop("text"), "memberships")  # else the optimizer repeats the classifier in every filter
+    used = _used(members, fit_rates(members, list(model), targets, least)).where("copies > 0")
     return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_document.*")
