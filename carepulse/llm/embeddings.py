@@ -2,13 +2,13 @@
 
 1. Equal vectors are taken together.
 2. Spherical k-means, fitted on a bounded sample, gives every vector to the cell of its
-   nearest centre.  A vector that lies within ``margin`` of the border to another cell
-   visits that cell too, so pairs that a border parts still meet.  The margin is the
-   sine of the angle to the border; 0.2 loses next to no pair of cosine 0.9 or more
-   (see the tests, which measure recall against brute force).
-3. Within a cell, cosines are matrix products in double precision.  Cells of more than
-   ``BLOCK_VECTORS`` vectors are cut into blocks that meet two by two.  Tasks return
-   the number of links of each vector and links enough to connect what is connected.
+   nearest centre.  A vector that lies close to the border of another cell visits that
+   cell too, so pairs that a border parts still meet (see ``border_margin``; the tests
+   measure recall against brute force).
+3. Within a cell, cosines are matrix products in double precision, of the vectors at home
+   there with all that are there.  Cells too large for a task are cut into blocks that meet
+   two by two.  Tasks return the number of links of each vector and links enough to connect
+   what is connected.
 
 Null vectors, vectors with null or non-finite parts, and zero vectors link with nothing.
 """
@@ -16,7 +16,7 @@ Null vectors, vectors with null or non-finite parts, and zero vectors link with
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +24,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.components import connected_components
-from carepulse.llm.groups import in_blocks, spanning_links, starts, whole_groups
+from carepulse.llm.groups import in_blocks, starts, whole_groups
 from carepulse.llm.storage import stored
 from carepulse.operators.sized_join import join_narrow
 
-BLOCK_VECTORS = 2048
+#: Numbers that a block of vectors holds, and cosines computed at a time.
+BLOCK_NUMBERS, COSINES = 2**21, 2**21
 #: Vectors per cell on average, the most cells, and sampled vectors per cell for the fit.
-CELL_VECTORS, MOST_CELLS, SAMPLED = 1500, 2048, 40
+CELL_VECTORS, MOST_CELLS, SAMPLED = 4096, 8192, 20
 _LINKS = "a long, b long, links long"
 
 
+def border_margin(similarity: float, dimensions: int) -> float:
+    """How far from a border vectors visit the cell behind it.
+
+    Vectors of cosine ``similarity`` are ``sqrt(2 - 2 * similarity)`` apart, and one of
+    the two lies within half of that from any border between them.  In many dimensions
+    hardly any of their distance runs across the border: its standard deviation is the
+    distance over the root of ``dimensions``, and the margin finds pairs up to 2.5 of these.
+    """
+    distance = sqrt(max(0.0, 2 - 2 * similarity))
+    return min(distance / 2, 1.25 * distance / sqrt(dimensions))
+
+
 def _unit(column: pa.Array) -> np.ndarray:
     """Vectors as rows of length 1."""
     x = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
+    x /= np.abs(x).max(1)[:, None]  # squares of very large or small numbers would leave the range
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
@@ -44,27 +58,35 @@ def fit_centres(vectors: np.ndarray, cells: int, rounds: int = 8) -> np.ndarray:
     """Spherical k-means: centres of length 1; cells left empty keep their centre."""
     centres = vectors[np.random.default_rng(1).permutation(len(vectors))[:cells]]
     for _ in range(rounds):
-        nearest = (vectors @ centres.T).argmax(1)
         sums = np.zeros_like(centres)
-        np.add.at(sums, nearest, vectors)
+        for at in range(0, len(vectors), 1024):
+            some = vectors[at : at + 1024]
+            np.add.at(sums, (some @ centres.T).argmax(1), some)
         length = np.linalg.norm(sums, axis=1)[:, None]
         centres = np.where(length > 1e-9, sums / np.maximum(length, 1e-9), centres)
     return centres
 
 
+def nearby_cells(vectors: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each vector, and a matrix that marks the cells it lives in or visits."""
+    near = vectors @ centres.T
+    home = near.argmax(1)
+    apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 1e-18))
+    there = near[np.arange(len(near)), home][:, None] - near <= margin * apart
+    there[np.arange(len(near)), home] = True
+    return home, there
+
+
 def _cells(centres: np.ndarray, margin: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each cell that a vector lives in or visits."""
-    apart = np.maximum(np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)), 1e-9)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for at in range(0, whole.num_rows, 1024):
-                batch = whole.slice(at, 1024)
-                near = _unit(batch.column("embedding")) @ centres.T
-                home = near.argmax(1)
-                border = (near[np.arange(len(near)), home][:, None] - near) / apart[home]
-                row, cell = np.nonzero((border <= margin) | (np.arange(len(centres)) == home[:, None]))
-                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(near) + 1)), pa.int32()), pa.array(cell, pa.int32()))
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                home, there = nearby_cells(_unit(batch.column("embedding")), centres, margin)
+                row, cell = np.nonzero(there)
+                lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(len(home) + 1)), pa.int32()), pa.array(cell, pa.int32()))
                 take = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(cell, pa.int32()), batch.column("node").take(take), batch.column("copies").take(take), batch.column("embedding").take(take), pa.array(home[row], pa.int32()), lists.take(take)],
@@ -74,48 +96,49 @@ def _cells(centres: np.ndarray, margin: float) -> Callable[[Iterator[pa.RecordBa
     return run
 
 
-def _compare(keys: list[str], least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def join_groups(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merges the groups of ``a[i]`` and ``b[i]``; ``least`` holds the smallest member of everyone's group."""
+    while True:
+        low, high = np.minimum(least[a], least[b]), np.maximum(least[a], least[b])
+        apart = low != high
+        if not apart.any():
+            return
+        np.minimum.at(least, high[apart], low[apart])
+        while (least[least] != least).any():
+            least[:] = least[least]
+
+
+def _compare(keys: list[str], similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links within the parts of cells.
 
-    A pair is counted in one cell only: the smallest that both live in or visit and
-    that is home to one of them.
+    A pair meets where one of the two is at home.  If that is so in two cells, the
+    smaller one counts it.
     """
 
     def linked(table: pa.Table, cell: int) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
+        table = table.take(np.argsort(table["home"].to_numpy() != cell, kind="stable")).combine_chunks()
         x = _unit(table["embedding"].chunk(0))
         node, copies, home, side = (table[c].to_numpy() for c in ("node", "copies", "home", "side"))
         lists = table["cells"].chunk(0)
-        owner = np.repeat(np.arange(len(x)), np.diff(lists.offsets.to_numpy()))
-        visits = lists.flatten().to_numpy()
-        homes, at_home = np.unique(home, return_inverse=True)
-        stays = np.zeros((len(x), len(homes)), bool)  # which of these homes each vector lives in or visits
-        known = np.isin(visits, homes)
-        stays[owner[known], np.searchsorted(homes, visits[known])] = True
-        i, j = int(table["i"][0].as_py()), int(table["j"][0].as_py())
-
-        def near(at: int | np.ndarray, rest: np.ndarray) -> np.ndarray:
-            at = np.atleast_1d(at)
-            close = x[at] @ x[rest].T >= least
-            here = (home[at] == cell)[:, None] | (home[rest] == cell)
-            # the pair also meets where the other one is at home: the smaller cell counts
-            earlier = stays[at][:, at_home[rest]] & (home[rest] < cell) | stays[rest][:, at_home[at]].T & (home[at] < cell)[:, None]
-            parted = side[at][:, None] != side[rest] if i != j else True
-            return close & here & ~earlier & parted
-
-        count = np.zeros(len(x), np.int64)
-        everyone = np.arange(len(x))
-        for at in range(0, len(x), 512):
-            some = everyone[at : at + 512]
-            hit = near(some, everyone)
-            hit[np.arange(len(some)), some] = False
-            count[some] += hit @ copies
-        pairs = spanning_links(len(x), lambda at, rest: near(at, rest)[0])
-        counted = np.flatnonzero(count)
+        visits = lists.flatten().to_numpy().astype(np.int64)
+        visits += np.repeat(np.arange(len(x)), np.diff(lists.offsets.to_numpy())) << 32
+        parted = table["i"][0] != table["j"][0]
+        count, least = np.zeros(len(x), np.int64), np.arange(len(x))
+        locals_, step = int((home == cell).sum()), max(1, COSINES // len(x))
+        for at in range(0, locals_, step):
+            a, b = np.nonzero(x[at : min(at + step, locals_)] @ x[at:].T >= similarity)
+            a, b = a[a < b] + at, b[a < b] + at
+            if parted:
+                a, b = a[side[a] != side[b]], b[side[a] != side[b]]
+            twice = home[b] < cell
+            twice[twice] = np.isin((a[twice] << 32) + home[b[twice]], visits)
+            a, b = a[~twice], b[~twice]
+            np.add.at(count, a, copies[b])
+            np.add.at(count, b, copies[a])
+            join_groups(least, a, b)
+        counted, hung = np.flatnonzero(count), np.flatnonzero(least != np.arange(len(x)))
         yield pa.RecordBatch.from_arrays([pa.array(node[counted]), pa.nulls(len(counted), pa.int64()), pa.array(count[counted])], ["a", "b", "links"])
-        if pairs:
-            a, b = np.array(pairs).T
-            yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.nulls(len(a), pa.int64())], ["a", "b", "links"])
+        yield pa.RecordBatch.from_arrays([pa.array(node[hung]), pa.array(node[least[hung]]), pa.nulls(len(hung), pa.int64())], ["a", "b", "links"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_groups(batches, keys):
@@ -127,7 +150,15 @@ def _compare(keys: list[str], least: float) -> Callable[[Iterator[pa.RecordBatch
     return run
 
 
-def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float = 0.2) -> DataFrame:
+def _distinct_vectors(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, copies, embedding`` for every distinct vector; only repeated ones are shuffled."""
+    repeated = stored(nodes.groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-vectors")
+    alone = join_narrow(rows, repeated.select("node"), "node", "left_anti").select("node", F.lit(1).cast("long").alias("copies"), "embedding")
+    several = join_narrow(rows, repeated.select("node"), "node", "left_semi").groupBy("node")
+    return alone.unionByName(several.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
+
+
+def embedding_groups(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``similarity``;
@@ -142,23 +173,23 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float
         F.lit(False),
     )
     rows = vectors.select("vec_id", F.when(usable, F.xxhash64(value)).alias("node"), "embedding")
-    sets = rows.where("node is not null").groupBy("node")
-    sets = stored(sets.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")), "vectors")
-    lengths = sets.select(F.size("embedding").alias("n")).distinct().count()
-    if lengths > 1:
+    nodes = stored(rows.select("vec_id", "node", F.size("embedding").alias("length")), "vector-hashes")
+    known = nodes.where("node is not null")
+    total, shortest, longest = known.agg(F.count_distinct("node"), F.min("length"), F.max("length")).first()
+    if shortest != longest:
         raise ValueError("embeddings of different lengths can't be compared")
-    total = sets.count()
-    cells = min(MOST_CELLS, max(1, ceil(total / CELL_VECTORS)))
-    share = min(1.0, SAMPLED * cells * 2 / max(1, total))
-    sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share * 1_000_000).select("embedding").toArrow()["embedding"]
-    if not total or not len(sample):
-        centres = np.zeros((1, 1)) if not total else _unit(sets.select("embedding").limit(1).toArrow()["embedding"].combine_chunks())
-    else:
-        centres = fit_centres(_unit(sample.combine_chunks()), cells)
+    if not total:
+        return nodes.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    sets = _distinct_vectors(rows.where("node is not null").drop("vec_id"), known)
+    cells = min(MOST_CELLS, ceil(total / CELL_VECTORS))
+    share = ceil(min(1.0, SAMPLED * cells / total) * 1_000_000) if cells > 1 else 0
+    sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share) if share else sets.limit(1)
+    centres = fit_centres(_unit(sample.select("embedding").toArrow()["embedding"].combine_chunks()), cells)
 
     kind = sets.schema["embedding"].dataType.simpleString()
     schema = f"cell int, node long, copies long, embedding {kind}, home int, cells array<int>"
-    placed = in_blocks(sets.mapInArrow(_cells(centres, margin), schema), "cell", "node", BLOCK_VECTORS)
+    placed = sets.mapInArrow(_cells(centres, border_margin(similarity, longest)), schema)
+    placed = in_blocks(placed, "cell", "node", max(1024, BLOCK_NUMBERS // longest))
     placed = placed.withColumns({"i": F.col("part")[0], "j": F.col("part")[1]}).drop("part")
     keys = ["cell", "i", "j"]
     found = placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(keys, similarity), _LINKS)
@@ -166,11 +197,11 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float
     counts = found.where("links is not null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
 
-    several = sets.where("copies > 1").select("node", "copies")
+    several = known.groupBy("node").agg(F.count("*").alias("copies")).where("copies > 1")
     touched = several.join(counts, "node", "full").join(groups, "node", "full")
     touched = touched.select("node", F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"))
     touched = stored(touched, "linked-vectors")
-    own = join_narrow(rows.drop("embedding"), touched, "node", "left")
+    own = join_narrow(nodes.drop("length"), touched, "node", "left")
     least = stored(own.where("component is not null").groupBy("component").agg(F.min("vec_id").alias("component_id")), "vector-groups")
     out = join_narrow(own, least, "component", "left").withColumn("component_id", F.coalesce("component_id", "vec_id"))
     return out.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))

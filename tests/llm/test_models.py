@@ -108,21 +108,32 @@ def test_embedding_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
-def test_cells_with_margins_find_the_links():
+@pytest.mark.parametrize("cells", [8, 64])
+def test_cells_with_margins_find_the_links(cells):
     draw = np.random.default_rng(3)
     x = draw.normal(size=(3000, 32))
     near = x + draw.normal(size=x.shape) * 0.4
     unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
     x, near = unit(x), unit(near)
-    centres = embeddings.fit_centres(x, 8)
-    apart = np.maximum(np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)), 1e-9)
-
-    def cells(v):
-        reach = v @ centres.T
-        home = reach.argmax(1)
-        return home, (reach[np.arange(len(v)), home][:, None] - reach) / apart[home] <= 0.2
-
-    (home, own), (other, theirs) = cells(x), cells(near)
+    centres = embeddings.fit_centres(x, cells)
+    margin = embeddings.border_margin(0.9, 32)
+    (home, own), (other, theirs) = (embeddings.nearby_cells(v, centres, margin) for v in (x, near))
     pairs = np.flatnonzero((x * near).sum(1) >= 0.9)
-    met = (home == other) | own[np.arange(3000), other] | theirs[np.arange(3000), home]
+    met = own[np.arange(3000), other] | theirs[np.arange(3000), home]
     assert len(pairs) > 1000 and met[pairs].mean() >= 0.99
+
+
+def test_links_over_cells_and_blocks_are_counted_once(spark, monkeypatch):
+    """Many small cells and blocks give the counts and groups of brute force."""
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 300)
+    monkeypatch.setattr(embeddings, "BLOCK_NUMBERS", 0)
+    draw = np.random.default_rng(5)
+    x = np.repeat(draw.normal(size=(500, 4)), 6, 0) + draw.normal(size=(3000, 4)) * 0.05
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
+    found = {r.vec_id: r for r in embeddings.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.999).collect()}
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    linked = x @ x.T >= 0.999
+    np.fill_diagonal(linked, False)
+    assert [found[i].n_links for i in range(3000)] == linked.sum(1).tolist()
+    assert all(found[int(i)].component_id == found[int(j)].component_id for i, j in np.argwhere(linked)[::7])
+
