@@ -2,9 +2,9 @@
 
 1. Equal vectors are taken together.
 2. Spherical k-means, fitted on a bounded sample, gives every vector to the cell of its
-   nearest centre.  A vector that lies close to the border of another cell visits that
-   cell too, so pairs that a border parts still meet (see ``border_margin``; the tests
-   measure recall against brute force).
+   nearest centre.  A vector that lies within ``margin`` of the border to another cell
+   visits that cell too, so pairs that a border parts still meet.  A margin of 0.2 loses
+   next to no pair of cosine 0.9 or more (the tests measure recall against brute force).
 3. Within a cell, cosines are matrix products in double precision, of the vectors at home
    there with all that are there.  Cells too large for a task are cut into blocks that meet
    two by two.  Tasks return the number of links of each vector and links enough to connect
@@ -16,7 +16,7 @@ Null vectors, vectors with null or non-finite parts, and zero vectors link with
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil, sqrt
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -35,18 +35,6 @@ CELL_VECTORS, MOST_CELLS, SAMPLED = 4096, 8192, 20
 _LINKS = "a long, b long, links long"
 
 
-def border_margin(similarity: float, dimensions: int) -> float:
-    """How far from a border vectors visit the cell behind it.
-
-    Vectors of cosine ``similarity`` are ``sqrt(2 - 2 * similarity)`` apart, and one of
-    the two lies within half of that from any border between them.  In many dimensions
-    hardly any of their distance runs across the border: its standard deviation is the
-    distance over the root of ``dimensions``, and the margin finds pairs up to 2.5 of these.
-    """
-    distance = sqrt(max(0.0, 2 - 2 * similarity))
-    return min(distance / 2, 1.25 * distance / sqrt(dimensions))
-
-
 def _unit(column: pa.Array) -> np.ndarray:
     """Vectors as rows of length 1."""
     x = column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
@@ -158,7 +146,7 @@ def _distinct_vectors(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return alone.unionByName(several.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
 
 
-def embedding_groups(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
+def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float = 0.2) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``similarity``;
@@ -188,7 +176,7 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
 
     kind = sets.schema["embedding"].dataType.simpleString()
     schema = f"cell int, node long, copies long, embedding {kind}, home int, cells array<int>"
-    placed = sets.mapInArrow(_cells(centres, border_margin(similarity, longest)), schema)
+    placed = sets.mapInArrow(_cells(centres, margin), schema)
     placed = in_blocks(placed, "cell", "node", max(1024, BLOCK_NUMBERS // longest))
     placed = placed.withColumns({"i": F.col("part")[0], "j": F.col("part")[1]}).drop("part")
     keys = ["cell", "i", "j"]

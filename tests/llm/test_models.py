@@ -116,8 +116,7 @@ def test_cells_with_margins_find_the_links(cells):
     unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
     x, near = unit(x), unit(near)
     centres = embeddings.fit_centres(x, cells)
-    margin = embeddings.border_margin(0.9, 32)
-    (home, own), (other, theirs) = (embeddings.nearby_cells(v, centres, margin) for v in (x, near))
+    (home, own), (other, theirs) = (embeddings.nearby_cells(v, centres, 0.2) for v in (x, near))
     pairs = np.flatnonzero((x * near).sum(1) >= 0.9)
     met = own[np.arange(3000), other] | theirs[np.arange(3000), home]
     assert len(pairs) > 1000 and met[pairs].mean() >= 0.99
@@ -137,3 +136,9 @@ def test_links_over_cells_and_blocks_are_counted_once(spark, monkeypatch):
     assert [found[i].n_links for i in range(3000)] == linked.sum(1).tolist()
     assert all(found[int(i)].component_id == found[int(j)].component_id for i, j in np.argwhere(linked)[::7])
 
+
+
+def test_tables_without_usable_vectors(spark):
+    none = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
+    assert [tuple(r) for r in embeddings.embedding_groups(none).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]
+    assert embeddings.embedding_groups(none.limit(0)).collect() == []
