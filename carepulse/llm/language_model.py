@@ -1,21 +1,22 @@
-"""A hierarchical Pitman-Yor language model over words and their letters.
+"""A hierarchical Pitman-Yor language model over word pairs, words and their letters.
 
-Words are customers of one restaurant, whose tables are labelled by words.  A new
-table takes its word from the letters' restaurants: one for every context of up to
-``CONTEXT`` preceding bytes, each with the restaurant of the next shorter context as its
-parent.  So frequent words are known as such, and rare ones are told apart by their
+Every word has a restaurant for what follows it, whose customers are the words seen there.
+A new table takes its word from one restaurant for all words, whose own new tables take
+theirs from the letters' restaurants: one for every context of up to ``CONTEXT`` preceding
+bytes, each with the restaurant of the next shorter context as its parent.  So usual word
+orders and frequent words are known as such, and rare words are told apart by their
 spelling.  Words that the corpus doesn't have count as one outcome, which gets what the
-known words and the end of a text leave: together they sum to one.
+known words and the end of a text leave: after every word, together they sum to one.
 
-Seating is sampled by Gibbs sweeps.  A sweep reseats the customers of every word given
-the letters' restaurants, then those of the letters given the words' tables.  Customers of
-one dish arrive in batches that grow with the number seated, which keeps the cost of a
-common word small.  Predictions are averaged over the last sweeps.
+Seating is sampled by Gibbs sweeps.  A sweep reseats the letters given the words' tables,
+the words given the letters, then the word pairs given the words.  Customers of one dish
+arrive in batches that grow with the number seated, which keeps the cost of a common word
+small.  Predictions are averaged over samples.
 
-Word counts, seating and scoring are distributed and cover the whole corpus.  The
-driver holds the letters' restaurants, whose number is bounded by the alphabets.
-Texts are read in slices; a slice asks for each of its words once, whatever the
-number of its documents that have the word.
+Counts, seating and scoring are distributed and cover the whole corpus.  The driver holds
+the letters' restaurants, whose number is bounded by the alphabets.  Texts are read in
+slices; a slice asks for each of its words and word pairs once, whatever the number of its
+documents that have it.
 """
 
 from __future__ import annotations
@@ -30,15 +31,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.llm.groups import starts, whole_groups
 from carepulse.llm.storage import stored
 from carepulse.llm.text import SPACED, blocks, find_words, mix64, utf8
 
 CONTEXT = 3
 SWEEPS, KEPT = 4, 2
 SLICE_BYTES = 16 << 20
+HELD_BYTES = 32 << 20  # answers that a task adds up at a time
 CONCENTRATION, LETTER_DISCOUNT = 1.0, 0.5
-_END = np.uint64(0x9E3779B97F4A7C15)  # the end of a text, as a word without letters
+_END = np.uint64(0x9E3779B97F4A7C15)  # the border of a text, as a word without letters
 _SPACE = np.uint32(32)
 
 
@@ -144,6 +145,8 @@ class Model:
     tokens: int
     words: int
     discount: float
+    pair_discount: float
+    customers: int = 0  # of the restaurant for all words
     states: list[State] = field(default_factory=list)
     unseen: float = 1.0  # the probability of a word that the corpus doesn't have
 
@@ -158,17 +161,27 @@ def _lower(data: np.ndarray) -> np.ndarray:
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each slice: the batch, its bytes, its distinct words, and their places sorted by word."""
+    """For each slice: the batch, its bytes, and of every word the hash, the one before, the document and the span."""
     for whole in batches:
         for batch in blocks(whole, "text", SLICE_BYTES, 1 << 16):
             words, (data, _) = find_words(batch.column("text"), SPACED), utf8(batch.column("text"))
             n = batch.num_rows
-            hashes = np.r_[words.hash, np.full(n, _END)]
-            rows, start, end = np.r_[words.row, np.arange(n)], np.r_[words.start, np.zeros(n, int)], np.r_[words.end, np.zeros(n, int)]
-            order = np.argsort(hashes)
-            first = np.flatnonzero(np.r_[True, np.diff(hashes[order].view(np.int64)) != 0])
-            some = order[first]
-            yield batch, _lower(data), hashes[some], start[some], end[some], rows[order], first
+            new = np.diff(words.row, prepend=-1) != 0
+            before = np.where(new, _END, np.r_[_END, words.hash][:-1])
+            last, ends = np.full(n, _END), np.flatnonzero(np.r_[new[1:], True][: len(new)])
+            last[words.row[ends]] = words.hash[ends]
+            none = np.zeros(n, int)
+            yield batch, _lower(data), np.r_[words.hash, np.full(n, _END)], np.r_[before, last], np.r_[words.row, np.arange(n)], np.r_[words.start, none], np.r_[words.end, none]
+
+
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and where each distinct one begins and the last ends."""
+    order = np.argsort(keys)
+    return order, np.r_[np.flatnonzero(np.r_[True, np.diff(keys[order].view(np.int64)) != 0]), len(keys)]
+
+
+def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix64(mix64(before) + words)
 
 
 def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -183,8 +196,34 @@ def _spellings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spelling and count of each word of a slice."""
-    for _, data, words, start, end, rows, first in _slices(batches):
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), _spellings(data, start, end), pa.array(np.diff(np.r_[first, len(rows)]))], ["word", "letters", "n"])
+    for _, data, words, _, _, start, end in _slices(batches):
+        order, first = _sorted(words)
+        some = order[first[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), _spellings(data, start[some], end[some]), pa.array(np.diff(first))], ["word", "letters", "n"])
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count of each word after each other one in a slice."""
+    for _, _, words, before, *_ in _slices(batches):
+        order, first = _sorted(_pair_keys(before, words))
+        some = order[first[:-1]]
+        yield pa.RecordBatch.from_arrays([pa.array(before[some].view(np.int64)), pa.array(words[some].view(np.int64)), pa.array(np.diff(first))], ["context", "word", "n"])
+
+
+def _opened(context: np.ndarray, word: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
+    """What tables of word pairs add to each word: customers among all words, tables in its own restaurant."""
+    some, at = np.unique(np.r_[word, context], return_inverse=True)
+    sums = [np.bincount(part, tables, len(some)).astype(np.int64) for part in (at[: len(word)], at[len(word) :])]
+    return pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, sums)], ["word", "customers", "followers"])
+
+
+def _one_table_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _opened(batch.column("context").to_numpy(), batch.column("word").to_numpy(), np.ones(batch.num_rows))
+
+
+def _add(opened: DataFrame) -> DataFrame:
+    return opened.groupBy("word").agg(F.sum("customers").alias("customers"), F.sum("followers").alias("followers"))
 
 
 def _bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -198,18 +237,73 @@ def _word_tables(model: Model, state: State, batch: pa.RecordBatch, keys: np.nda
     """Seats the customers of each word; also returns the weight of a new table."""
     strength = model.spelled(state, keys, size)
     seed = int(batch.column("word")[0].as_py()) & 0xFFFFFFFF
-    return seat(np.random.default_rng([state.seed, seed]), batch.column("n").to_numpy(), strength, model.discount), strength
+    return seat(np.random.default_rng([state.seed, seed]), batch.column("customers").to_numpy(), strength, model.discount), strength
+
+
+def _discount(once: int, twice: int) -> float:
+    return float(np.clip(once / max(1, once + 2 * twice), 0.1, 0.95))
+
+
+def _word_chances(words: DataFrame, model: Model, states: list[State]) -> DataFrame:
+    """The probability of each word whatever precedes it, averaged over ``states``."""
 
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys, size = spelling_keys(*_bytes(batch.column("letters")))
+                n, mean = batch.column("customers").to_numpy(), np.zeros(batch.num_rows)
+                for state in states:
+                    tables, strength = _word_tables(model, state, batch, keys, size)
+                    mean += (n - model.discount * tables + strength) / (CONCENTRATION + model.customers) / len(states)
+                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(mean)], ["word", "n", "chance"])
 
-def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame]:
-    """Learns from all ``texts``: the model, and the table ``word, n, chance`` of its words."""
-    counted = texts.select("text").mapInArrow(_count_words, "word long, letters binary, n long")
-    words = stored(counted.groupBy("word").agg(F.first("letters").alias("letters"), F.sum("n").alias("n")), "word-counts")
-    row = words.agg(F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    once, twice = row[2], row[3]
-    model = Model(row[0] or 0, row[1], float(np.clip(once / max(1, once + 2 * twice), 0.1, 0.95)))
-    rng, letters, tables = np.random.default_rng(seed), Letters(), float(row[1])
+    return words.mapInArrow(chances, "word long, n long, chance double")
+
+
+def _seat_pairs(pairs: DataFrame, words: DataFrame, chances: DataFrame, discount: float, seed: int, samples: int = 0) -> DataFrame:
+    """Reseats repeated word pairs: the tables they open, or with ``samples`` each pair's mean number of tables."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                context, word, n, chance, followers = (batch.column(c).to_numpy() for c in ("context", "word", "n", "chance", "followers"))
+                rng = np.random.default_rng([seed, int(context[0]) & 0xFFFFFFFF, int(word[0]) & 0xFFFFFFFF])
+                drawn = [seat(rng, n, (CONCENTRATION + discount * followers) * chance, discount) for _ in range(max(1, samples))]
+                if samples:
+                    yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("context", "word", "n")), pa.array(np.mean(drawn, 0))], ["context", "word", "n", "tables"])
+                else:
+                    yield _opened(context, word, drawn[0])
+
+    known = pairs.join(chances.select("word", "chance"), "word").join(words.select(F.col("word").alias("context"), "followers"), "context")
+    return known.mapInArrow(run, "context long, word long, n long, tables double" if samples else _OPENED)
+
+
+_OPENED = "word long, customers long, followers long"
+
+
+def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFrame]:
+    """Learns from all ``texts``: the model, its words and its word pairs.
+
+    Words have ``word, n, chance, left``: ``left`` is what the word's restaurant leaves to
+    the chances of all words.  Pairs have ``context, word, gain``: by how much, as log10,
+    the word is likelier after ``context`` than ``left`` times its chance.
+    """
+    texts = texts.select("text")
+    counted = texts.mapInArrow(_count_words, "word long, letters binary, n long")
+    counted = stored(counted.groupBy("word").agg(F.first("letters").alias("letters"), F.sum("n").alias("n")), "word-counts")
+    pairs = texts.mapInArrow(_count_pairs, "context long, word long, n long")
+    pairs = stored(pairs.groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    once, several = pairs.where("n = 1"), pairs.where("n > 1")
+    lone = stored(_add(once.mapInArrow(_one_table_each, _OPENED)), "lone-pairs")  # these always have one table
+    opened = several.mapInArrow(_one_table_each, _OPENED)
+
+    tokens, n_words = counted.agg(F.sum("n"), F.count("*")).first()
+    model = Model(tokens or 0, n_words, 0.5, _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()))
+    rng, letters, tables = np.random.default_rng(seed), Letters(), float(n_words)
     for sweep in range(SWEEPS):
+        words = stored(counted.join(_add(lone.unionByName(opened)), "word"), "seated-words")
+        total, *few = words.agg(F.sum("customers"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+        model.customers, model.discount = total or 0, _discount(*few)
         state = State(letters, tables, seed + sweep)
 
         def letter_counts(batches: Iterator[pa.RecordBatch], state: State = state) -> Iterator[pa.RecordBatch]:
@@ -224,22 +318,23 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame]:
         key, n = found["key"].to_numpy(), found["n"].to_numpy()
         if len(key):
             tables, letters = float(n[0]), letters.sweep(rng, key[1:].astype(np.uint32), n[1:])
+        state = State(letters, tables, seed + SWEEPS + sweep)
         if sweep >= SWEEPS - KEPT:
-            model.states.append(State(letters, tables, seed + SWEEPS + sweep))
-
-    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                keys, size = spelling_keys(*_bytes(batch.column("letters")))
-                n, mean = batch.column("n").to_numpy(), np.zeros(batch.num_rows)
-                for state in model.states:
-                    tables_, strength = _word_tables(model, state, batch, keys, size)
-                    mean += (n - model.discount * tables_ + strength) / (CONCENTRATION + model.tokens) / len(model.states)
-                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(mean)], ["word", "n", "chance"])
+            model.states.append(state)
+        if sweep < SWEEPS - 1:
+            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model.pair_discount, seed + sweep)), "opened-tables")
 
-    known = stored(words.mapInArrow(chances, "word long, n long, chance double"), "word-chances")
+    known = stored(_word_chances(words, model, model.states), "word-chances")
     model.unseen = max(1e-12, 1 - (known.agg(F.sum("chance")).first()[0] or 0.0))
-    return model, known
+    seated = stored(_seat_pairs(several, words, known, model.pair_discount, seed + SWEEPS, KEPT), "seated-pairs")
+    after = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
+    tables = F.coalesce("tables", F.lit(0.0)) + F.coalesce("followers", F.lit(0))
+    left = (CONCENTRATION + model.pair_discount * tables) / (CONCENTRATION + F.col("n"))
+    known = stored(known.join(after, "word", "left").join(lone.select("word", "followers"), "word", "left").select("word", "n", "chance", left.alias("left")), "known-words")
+    seated = seated.unionByName(once.withColumn("tables", F.lit(1.0)))
+    seated = seated.join(known.select("word", "chance"), "word").join(known.select(F.col("word").alias("context"), "left", F.col("n").alias("total")), "context")
+    own = (F.col("n") - model.pair_discount * F.col("tables")) / (CONCENTRATION + F.col("total"))
+    return model, known, seated.select("context", "word", F.log10(1 + own / (F.col("left") * F.col("chance"))).alias("gain"))
 
 
 def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
@@ -251,43 +346,70 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     probabilities by smoothed word counts and by this model.  The perplexity of a text is
     ``10 ** (-score / n_tokens)``.
     """
-    model, words = fit_model(docs.where("not held_out"), seed)
+    model, words, pairs = fit_model(docs.where("not held_out"), seed)
+    docs = docs.select("doc_id", "text", "held_out")
+    id_type = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
     kind = docs.schema["doc_id"].dataType.simpleString()
+    names = ["context", "word", "slice", "places", "about"]  # rows about words have no context; one row tells a slice's documents
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for i, (batch, _, hashes, _, _, rows, first) in enumerate(_slices(batches)):
-            n = len(hashes)
-            places = _binary(rows.astype(np.uint16).view(np.uint8), np.r_[first, len(rows)] * 2)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.full(n, part + i)), places, pa.array(np.zeros(n, bool))], names)
+        for i, (batch, _, hashes, before, rows, _, _) in enumerate(_slices(batches)):
+            for keys, paired in ((hashes, False), (_pair_keys(before, hashes), True)):
+                order, first = _sorted(keys)
+                some, n = order[first[:-1]], len(first) - 1
+                context = pa.array(before[some].view(np.int64)) if paired else pa.nulls(n, pa.int64())
+                places = _binary(rows[order].astype(np.uint16).view(np.uint8), first * 2)
+                yield pa.RecordBatch.from_arrays([context, pa.array(hashes[some].view(np.int64)), pa.array(np.full(n, part + i)), places, pa.array(np.zeros(n, bool))], names)
             own = mix64(np.array([part + i], np.uint64)).view(np.int64)  # spreads the slices' own rows
             documents = pa.BufferOutputStream()
             with pa.ipc.new_stream(documents, (about := batch.select(["doc_id", "held_out"])).schema) as stream:
                 stream.write_batch(about)
-            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array([part + i]), pa.array([documents.getvalue().to_pybytes()]), pa.array([True])], names)
-
-    names = ["word", "slice", "places", "about"]  # a row about its documents follows the words of a slice
-    tokens, unseen, base = model.tokens, model.unseen, np.log10(model.tokens + model.words + 1)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array(own), pa.array([part + i]), pa.array([documents.getvalue().to_pybytes()]), pa.array([True])], names)
+
+    tokens, unseen, base = model.tokens, np.log10(model.unseen), np.log10(model.tokens + model.words + 1)
+    sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+    columns = ["slice", "row", "doc_id", "held_out", *sums]
+
+    def totals(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Adds up the answers for each document; also returns the documents told of."""
+        for own, data in zip(*(table.filter(table["about"])[c].to_pylist() for c in ("slice", "places")), strict=True):
+            told = pa.ipc.open_stream(data).read_all().combine_chunks()
+            ids, held = (pa.concat_arrays(told[c].chunks) for c in ("doc_id", "held_out"))
+            n = len(ids)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), ids, held, *[pa.array(np.zeros(n, t)) for t in (int, int, float, float)]], columns)
+        table = table.filter(pc.invert(table["about"])).combine_chunks()
+        if not len(table):
+            return
+        data, first, last = _bytes(table["places"].chunk(0))
+        slices, at = np.unique(table["slice"].to_numpy(), return_inverse=True)
+        each = (last - first) // 2
+        place, at = np.unique((np.repeat(at, each) << 16) | data[first[0] : last[-1]].view(np.uint16), return_inverse=True)
+        word, seen = table["context"].is_null().to_numpy(), table["n"].fill_null(0).to_numpy()
+        score = np.where(word & (seen == 0), unseen, table["score"].fill_null(0).to_numpy())
+        count, known, plain, full = (np.bincount(at, np.repeat(v, each)) for v in (word, word & (seen > 0), word * (np.log10(seen + 1.0) - base), score))
+        found = [slices[place >> 16], (place & 0xFFFF).astype(np.int32)], [count.astype(int), known.astype(int), plain, full]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, found[0]), pa.nulls(len(place), id_type), pa.nulls(len(place), pa.bool_()), *map(pa.array, found[1])], columns)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_groups(batches, ["slice"]):
-            begin = starts(table, ["slice"])
-            for at, end in zip(begin, np.r_[begin[1:], len(table)], strict=True):
-                own = table.slice(at, end - at)
-                documents = pa.ipc.open_stream(own.filter(own["about"])["places"][0].as_buffer()).read_all()
-                ids, held = (documents[c].combine_chunks() for c in ("doc_id", "held_out"))
-                own = own.filter(pc.invert(own["about"])).combine_chunks()
-                data, first, last = _bytes(own["places"].chunk(0))
-                rows = data[first[0] : last[-1]].view(np.uint16)
-                seen = own["n"].fill_null(0).to_numpy()
-                chance = np.where(seen > 0, own["chance"].fill_null(1).to_numpy(), unseen)
-                total = lambda values, rows=rows, each=(last - first) // 2, n=len(ids): np.bincount(rows, np.repeat(values, each), minlength=n)
-                count = np.bincount(rows, minlength=len(ids))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, held, pa.array(count), pa.array(total(seen > 0).astype(np.int64)), pa.array(np.full(len(ids), tokens)), pa.array(total(np.log10(seen + 1.0) - base)), pa.array(total(np.log10(chance)))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
-
-    asked = docs.select("doc_id", "text", "held_out").mapInArrow(ask, "word long, slice long, places binary, about boolean")
-    answered = asked.join(words, "word", "left").drop("word").repartition("slice").sortWithinPartitions("slice")
-    return answered.mapInArrow(add_up, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= HELD_BYTES:
+                yield from totals(pa.Table.from_batches(held))
+                held, size = [], 0
+        if held:
+            yield from totals(pa.Table.from_batches(held))
+
+    pair = F.xxhash64("context", "word").alias("key")
+    # each word is once the one before: what it leaves counts with its own chance
+    answers = words.select(F.col("word").alias("key"), "n", F.log10(F.col("chance") * F.col("left")).alias("score"))
+    answers = answers.unionByName(pairs.select(pair, F.lit(0).cast("long").alias("n"), F.col("gain").alias("score")))
+    asked = docs.mapInArrow(ask, "context long, word long, slice long, places binary, about boolean")
+    asked = asked.select(F.when(F.col("context").isNull(), F.col("word")).otherwise(pair).alias("key"), "context", "slice", "places", "about")
+    answered = asked.join(answers, "key", "left").drop("key")
+    schema = f"slice long, row int, doc_id {kind}, held_out boolean, " + ", ".join(f"{c} {t}" for c, t in sums.items())
+    out = answered.mapInArrow(add_up, schema).groupBy("slice", "row")
+    out = out.agg(*[F.first(c, True).alias(c) for c in ("doc_id", "held_out")], *[F.sum(c).alias(c) for c in sums])
+    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -64,13 +64,36 @@ def test_language_model_beats_smoothed_counts_and_sums_to_one(spark):
     text = lambda: " ".join(_word(draw) if draw.random() < 0.7 else _word(draw) + _word(draw) + _word(draw) for _ in range(60))
     rows = [(i, text(), i % 4 == 1) for i in range(300)] + [(400, None, True), (401, "", False)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
-    model, words = language_model.fit_model(docs.where("not held_out"))
+    model, words, pairs = language_model.fit_model(docs.where("not held_out"))
     assert math.isclose(words.agg(F.sum("chance")).first()[0] + model.unseen, 1, abs_tol=1e-9)
+    chances = pairs.join(words.select("word", "chance"), "word").join(words.select(F.col("word").alias("context"), "left"), "context")
+    own = F.sum(F.col("left") * F.col("chance") * (F.pow(F.lit(10.0), "gain") - 1))
+    sums = [r[0] for r in chances.groupBy("context", "left").agg(own.alias("own")).select(F.col("own") + F.col("left")).collect()]
+    assert len(sums) == words.count() and np.allclose(sums, 1)
     scored = language_model.score_texts(docs)
     held = scored.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert held[0] > held[1] and scored.count() == docs.count()
 
 
+def test_language_model_prefers_usual_word_order(spark):
+    # made-up texts in which every word has two usual successors; odd rows have the same words shuffled
+    draw, names, rows = random.Random(8), [a + b for a in "bdkl" for b in "aeiou"], []
+    for i in range(200):
+        at, words = draw.randrange(20), []
+        for _ in range(50):
+            words.append(names[at])
+            at = (3 * at + draw.choice((1, 8))) % 20
+        rows.append((2 * i, " ".join(words), i >= 160))
+        if i >= 160:
+            rows.append((2 * i + 1, " ".join(draw.sample(words, 50)), True))
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean"))
+    found = {r.doc_id: r for r in scored.collect()}
+    assert len(found) == len(rows)
+    for i in range(320, 400, 2):
+        assert math.isclose(found[i].base_score, found[i + 1].base_score)
+        assert found[i].score > found[i + 1].score + 10
+
+
 def test_seating_bounds():
     customers = np.array([0, 1, 5, 1000, 10**7])
     tables = language_model.seat(np.random.default_rng(1), customers, np.full(5, 2.0), 0.5)
