@@ -21,6 +21,7 @@ import json
 import re
 from base64 import b64decode
 from binascii import Error as Base64Error
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -109,7 +110,11 @@ def is_ssh_key(data: bytes) -> bool:
         at += 4 + size
     if private:
         return len(fields) == 3
-    return at == len(data) and len(fields) > 1 and re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", fields[0]) is not None
+    # a second type begins another key
+    return at == len(data) and len(fields) > 1 and [i for i, x in enumerate(fields) if re.match(rb"(ssh|ecdsa|sk)-[a-z0-9@.-]+$", x)] == [0]
+
+
+KEY_TESTS = (("der", is_der_key), ("ssh", is_ssh_key))
 
 
 def _decoded(text: str) -> bytes:
@@ -120,6 +125,54 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _key_sizes(text: str, begin: int) -> list[int]:
+    """The bytes that a key at ``begin`` of base64 ``text`` may have by its own lengths, most first."""
+
+    def read(at: int, n: int) -> bytes:
+        first = begin + at // 3 * 4
+        return _decoded(text[first : first + (at % 3 + n + 2) // 3 * 4])[at % 3 : at % 3 + n]
+
+    if text.startswith("M", begin):
+        head = read(0, 6)
+        wide = head[1] & 127 if len(head) > 1 and head[1] > 127 else 0
+        return [2 + wide + int.from_bytes(head[2 : 2 + wide])] if wide else [2 + head[1]] if len(head) > 1 else []
+    private = text.startswith(KEY_STARTS[1], begin)
+    at, left, sizes = 15 * private, 3 if private else 99, []
+    while left and len(size := read(at, 4)) == 4 and (at := at + 4 + int.from_bytes(size)) * 4 <= (len(text) - begin) * 3:
+        sizes.append(at)
+        left -= 1
+    if private:  # then the number of keys, as many public ones and the private part
+        n = read(at, 4)
+        at += 4
+        for _ in range(min(int.from_bytes(n), 99) + 1):
+            at += 4 + int.from_bytes(read(at, 4))
+        return [at]
+    return sizes[::-1]
+
+
+def _keys_in_lines(text: str) -> list[tuple[str, int, int]]:
+    """Keys that fill some whole lines of a run of base64."""
+    lines = [m.span() for m in re.finditer(r"[A-Za-z0-9+/]+", text)]
+    flat = "".join(text[a:b] for a, b in lines)
+    begins = [0, *accumulate(b - a for a, b in lines)]
+    ends = {end: k for k, end in enumerate(begins[1:])}
+    found, k = [], 0
+    while k < len(lines):
+        begin, last = begins[k], k
+        for size in _key_sizes(flat, begin) if flat.startswith(KEY_STARTS, begin) else []:
+            end = begin - (-size * 4 // 3)
+            if end - begin >= 40 and end in ends:
+                data, last = _decoded(flat[begin:end]), ends[end]
+                stop = len(text) if last == len(lines) - 1 else lines[last][1]
+                kinds = [kind for kind, test in KEY_TESTS if test(data)]
+                if kinds:
+                    found += [(kind, lines[k][0], stop) for kind in kinds]
+                    break
+                last = k
+        k = last + 1
+    return found
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans of one text as ``kind, start, end``, in order of start, then of kind."""
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
@@ -133,9 +186,13 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[0])]
     if any(start in text for start in KEY_STARTS):
         for m in BASE64.finditer(text):
+            whole = []
             if m[0].startswith(KEY_STARTS):
                 data = _decoded(m[0])
-                found += [(kind, *m.span()) for kind, test in (("der", is_der_key), ("ssh", is_ssh_key)) if test(data)]
+                whole = [(kind, *m.span()) for kind, test in KEY_TESTS if test(data)]
+            if not whole and "\n" in m[0]:  # the run may go on into lines that aren't the key's
+                whole = [(kind, m.start() + a, m.start() + b) for kind, a, b in _keys_in_lines(m[0])]
+            found += whole
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import itertools
 import random
+from base64 import b64encode
 
 import numpy as np
 import pytest
@@ -127,6 +128,23 @@ def test_key_encodings_need_fitting_lengths():
     assert [k for k, _, _ in secrets.find_secrets(key.hex() + "")] == ["hex", "der"]
 
 
+def test_keys_end_where_the_next_line_is_not_theirs():
+    # made-up keys of counted bytes
+    field = lambda x: len(x).to_bytes(4) + x
+    ssh = [b64encode(field(b"ssh-ed25519") + field(bytes([i]) * 32)).decode() for i in (1, 2)]
+    numbers = b"".join(bytes([2, 9, *range(i, i + 9)]) for i in range(1, 9))
+    der = b64encode(bytes([0x30, len(numbers) + 3, 2, 1, 0]) + numbers).decode().rstrip("=")
+    found = lambda text: [(k, text[a:b]) for k, a, b in secrets.find_secrets(text) if k in ("der", "ssh")]
+    assert found(f"KEY={der}\nDB_HOST=x") == [("der", der)]
+    wrapped = f"{der[:64]}\n{der[64:]}"
+    assert found(f"{wrapped}\nDB_HOST=x") == [("der", wrapped)]
+    assert found(f"ssh-ed25519 {ssh[0]}\nssh-ed25519 {ssh[1]}\n") == [("ssh", key) for key in ssh]
+    assert found("\n".join(ssh)) == [("ssh", key) for key in ssh]
+    assert found("x" * 50 + f"\n{ssh[0]}\nend") == [("ssh", ssh[0])]
+    private = b64encode(b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"p" * 51) + field(b"s" * 90)).decode().rstrip("=")
+    assert ("ssh", private) in found(f"{private}\n" + "a" * ((1 - len(private)) % 4) + "_x")
+
+
 def test_secret_columns_cover_every_row(docs):
     assert secrets.secret_spans(docs).where(F.size("secrets") == 0).count() == docs.count()
 
