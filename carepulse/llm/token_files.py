@@ -52,7 +52,7 @@ class PieceEncoder(dict):
 
     Such tokenizers never join what a single space between two other characters
     parts.  Texts with other white space next to a space are encoded as a whole.
-    Special tokens' strings in a text count as ordinary text.  The dictionary has
+    So are texts with the string of an added token, which has an id of its own.  The dictionary has
     the ids of the pieces met so far; a blank before a piece marks the first one of
     a text, which has no space before it.
     """
@@ -62,7 +62,7 @@ class PieceEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.merges, self.letters = self.tokenizer.model, _byte_letters()
         self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self.type = np.dtype(self.code)
@@ -96,6 +96,9 @@ class PieceEncoder(dict):
             self.clear()
         out = []
         for text in texts:
+            if any(token in text for token in self.added):
+                out.append(self._whole(text))
+                continue
             pieces = text.split(" ")
             pieces[0] = " " + pieces[0]
             try:

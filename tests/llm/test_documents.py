@@ -156,7 +156,7 @@ def test_token_files_round_trip(spark, docs, tmp_path):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    odd = docs.unionByName(spark.createDataFrame([(900, "a  b\n c's  　 1!?\n\nx ", ""), (901, " x", "")], SCHEMA))
+    odd = docs.unionByName(spark.createDataFrame([(900, "a  b\n c's  　 1!?\n\nx ", ""), (901, " x", ""), (902, "one<|endoftext|> two", "")], SCHEMA))
     root = f"file://{tmp_path}/tokens"
     token_files.write_token_files(odd, root, path, end_id=2, sequence_length=64)
     field = token_files.StructField("digest", token_files.StructType().add("x", "string")["x"].dataType)
