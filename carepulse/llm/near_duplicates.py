@@ -233,17 +233,15 @@ def _similar_sets(keys: list[str], percent: float) -> Callable[[Iterator[pa.Reco
     return run
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+def _grouped_rows(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """One row per document: ``doc_id, text_hash, n_shingles, component, component_id``.
 
-    Documents link when their sets share at least ``similarity`` of their union.
-    ``component_id`` is the smallest ``doc_id`` that links reach, the document's own
-    included; ``kept`` marks the document that bears it.  A null ``doc_id`` never
-    names a group that has another id.
+    ``component`` tells groups apart, also those whose ids are null or repeated; it is
+    null for documents that are surely alone.
     """
     percent = round(100 * similarity, 6)
     docs = docs.select("doc_id", "text")
-    rows = stored(signatures(docs, shingle_words), "signatures")
+    rows = stored(signatures(docs, shingle_words).withColumn("text_hash", F.xxhash64("text")).drop("text"), "signatures")
     sets = rows.where("set_hash is not null").groupBy(F.col("set_hash").alias("node"))
     sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "sets")
     close = connected_components(candidate_links(sets.select("node", "signature"), similarity))
@@ -272,20 +270,39 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: f
     least = grouped.where("copies > 1 or component != node or doc_id is null").select("component").distinct()
     several = stored(join_narrow(grouped, least, "component", "left_semi"), "several")
     names = several.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = stored(several.join(names, "component").select(F.col("node").alias("set_hash"), "component_id"), "group-names")
+    names = stored(several.join(names, "component").select(F.col("node").alias("set_hash"), "component", "component_id"), "group-names")
     out = join_narrow(rows.drop("signature"), names, "set_hash", "left")
-    out = out.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    return out.select("doc_id", "text_hash", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row per document: ``doc_id, n_shingles, component_id, kept``.
+
+    Documents link when their sets share at least ``similarity`` of their union.
+    ``component_id`` is the smallest ``doc_id`` that links reach, the document's own
+    included; ``kept`` marks the document that bears it.  A null ``doc_id`` never
+    names a group that has another id.
+    """
+    out = _grouped_rows(docs, shingle_words, similarity)
     return out.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Keeps one document of each group, with all its columns; documents without words stay."""
-    groups = stored(near_duplicate_groups(docs, shingle_words, similarity), "groups")
-    gone = groups.where("not kept").select(F.col("doc_id").alias("gone")).distinct()
-    kept = join_narrow(docs, gone, F.col("doc_id").eqNullSafe(F.col("gone")), "left_anti")
-    again = groups.where("kept").groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("again"))
+    """Keeps one document of each group, with all its columns; documents without words stay.
+
+    Documents are told apart by id and text, so those without an id and those that
+    share one are judged by their own texts.
+    """
+    rows = stored(_grouped_rows(docs, shingle_words, similarity).where("component is not null"), "groups")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    first = rows.groupBy("component").agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1").select("component", "first")
+    judged = join_narrow(rows, stored(first, "first-of-group"), "component", "inner")
+    judged = judged.groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.first(own.eqNullSafe(F.col("first"))).alias("stays"), F.count("*").alias("n"))
+    judged = stored(judged.where("not stays or n > 1"), "judged")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("text_hash"))
+    kept = join_narrow(docs, judged.where("not stays"), same, "left_anti")
+    again = judged.where("stays")
     if again.isEmpty():
         return kept
-    repeated = F.col("doc_id").eqNullSafe(F.col("again"))
-    once = join_narrow(kept, again, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
-    return join_narrow(kept, again, repeated, "left_anti").unionByName(once)
+    once = join_narrow(kept, again, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return join_narrow(kept, again, same, "left_anti").unionByName(once)

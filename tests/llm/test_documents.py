@@ -65,6 +65,15 @@ def test_dropping_near_duplicates_keeps_one_of_each_group(docs):
     assert None in ids
 
 
+def test_dropping_judges_null_and_repeated_ids_by_their_texts(spark):
+    text = lambda name: " ".join(f"{name}{j}" for j in range(60))
+    rows = [(1, text("a")), (None, text("a") + " more"), (None, text("b")), (None, text("c")), (None, text("c") + " more"), (None, text("d")), (None, text("d"))]
+    rows += [(7, text("a") + " other"), (7, text("e")), (8, text("f")), (8, text("f")), (None, None), (None, "")]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, "-" if r.text is None else r.text[:1]) for r in left)
+    assert found == [(0, ""), (0, "-"), (0, "b"), (0, "c"), (0, "d"), (1, "a"), (7, "e"), (8, "f")]
+
+
 def test_oversized_buckets_lose_no_link(spark):
     rows = [(i, " ".join(f"w{j}" for j in range(60) if j != i)) for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
