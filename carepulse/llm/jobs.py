@@ -3,6 +3,7 @@ the tables ``documents``, ``benchmark``, ``embeddings`` and ``labels``."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 
@@ -11,8 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField
 
-from carepulse.llm import decontamination, embeddings, language_model, mixing, near_duplicates, quality, secrets, sharding, token_files, toxicity
+from carepulse.llm import (
+    decontamination,
+    embeddings,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    secrets,
+    sharding,
+    token_files,
+    toxicity,
+    vector_codes,
+    zone_clusters,
+)
 from carepulse.llm.stages import LANGUAGE_WEIGHTS, SHARDS
+from carepulse.llm.storage import stored
+from carepulse.operators.sized_join import join_narrow
 from carepulse.session import new_work_dir
 
 END_ID = 2
@@ -125,3 +142,62 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         sharding.shard_of(key, sharding.with_shard(tree, SHARDS)).alias("grown_shard"),
     )
     return sharding.with_slots(placed)
+
+
+#: Phrases that tell licence terms even where no licence is named, and their labels.
+LICENSE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence terms of every document: places of the usual phrases, all labels, and how
+    much the terms restrict reuse (all rights reserved: entirely)."""
+    found = licenses.license_terms(_table(spark, folder, "documents").select("doc_id", "text"), LICENSE_PHRASES)
+    base = F.array_sort(F.array_distinct("places.label"))
+    reserved = F.array_contains("places.label", "reserved")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.word").alias("first_word"),
+        F.array_max("places.word").alias("last_word"),
+        F.concat_ws(",", base).alias("base_labels"),
+        F.concat_ws(",", F.array_sort(F.array_union(base, "licenses"))).alias("labels"),
+        F.when(reserved, 1.0).otherwise(F.col("restriction")).alias("score"),
+    )
+
+
+def _checksum(numbers: np.ndarray) -> str:
+    """SHA-256 of whole numbers in decimal, joined by commas."""
+    return hashlib.sha256(",".join(map(str, numbers.ravel().tolist())).encode()).hexdigest()
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codes of one byte, with its error and that of its label."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    coded, books = vector_codes.encode_vectors(vectors)
+    coded = stored(coded.select("row.vec_id", "row.label", F.col("codes"), "error"), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.try_sum("error").alias("label_error"))
+    return join_narrow(coded, by_label, F.col("label").eqNullSafe(F.col("_label")), "inner").select(
+        "vec_id",
+        F.concat_ws("", F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_checksum(books)).alias("codebooks_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of 64 components in 16 clusters, with their distances from the centroids."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    usable = vectors.where(zone_clusters.usable("embedding") & (F.size("embedding") == 64))
+    draw = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    starts = usable.orderBy(draw.asc_nulls_last(), "embedding").limit(16)
+    clustered, centroids = zone_clusters.cluster_vectors(vectors, starts, rounds=3, scale=64, length=64)
+    clustered = stored(clustered, "vector-clusters")
+    sums = clustered.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).collect()
+    known = [(s["cluster"], s["cluster_inertia"], _checksum(centroids[s["cluster"]])) for s in sums]
+    about = spark.createDataFrame(known, "cluster int, cluster_inertia long, centroid_sha256 string")
+    total = clustered.agg(F.try_sum("distance")).first()[0]
+    return clustered.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
+    )

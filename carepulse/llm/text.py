@@ -133,15 +133,17 @@ def add_text_columns(
     field.  A computed column replaces an input column of the same name.
     """
     new = {f.name.lower() for f in fields}
-    keep = [f for f in df.schema if f.name.lower() not in new]
-    schema = StructType(keep + fields)
-    column = next(f.name for f in df.schema if f.name.lower() == text.lower())
+    keep = [i for i, f in enumerate(df.schema) if f.name.lower() not in new]
+    at = next(i for i, f in enumerate(df.schema) if f.name.lower() == text.lower())
+    # Spark passes columns on by name, which fails for names with a dot
+    numbered = df.toDF(*map(str, range(len(df.columns))))
+    schema = StructType([numbered.schema[i] for i in keep] + [StructField(f"new{i}", f.dataType) for i, f in enumerate(fields)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, column, max_bytes):
-                kept = [part.column(f.name) for f in keep]
-                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(column))]
-                yield pa.RecordBatch.from_arrays(kept + made, names=[f.name for f in schema])
+            for part in blocks(batch, str(at), max_bytes):
+                kept = [part.column(i) for i in keep]
+                made = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(part.column(at))]
+                yield pa.RecordBatch.from_arrays(kept + made, names=schema.names)
 
-    return df.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*[df.columns[i] for i in keep], *[f.name for f in fields])
