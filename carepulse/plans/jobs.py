@@ -3,15 +3,16 @@
 Every job takes a ``SparkSession`` and the folder holding the raw tables
 (``<dataset>.parquet`` each) and returns a lazy DataFrame; nothing is
 collected.  Jobs that write tables do so under a fresh folder inside the
-session's shared checkpoint folder and return a DataFrame describing or
-re-reading what they wrote.
+session's shared checkpoint folder, or in the ``output_dir`` they are given,
+where a second run replaces the tables of the first.  They return a DataFrame
+describing or re-reading what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.plans import analytics, anomalies, audits, linkage, listings, program_years, summaries, timely
+from carepulse.plans import analytics, anomalies, audits, linkage, listings, program_years, publishing, refresh, summaries, timely
 from carepulse.plans.cleaning import (
     clean_complications as _clean_complications,
     clean_hospitals as _clean_hospitals,
@@ -26,6 +27,7 @@ from carepulse.session import new_work_dir
 from carepulse.plans.transform_stage import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
 from carepulse.sources import json_pages, landing
 from carepulse.sources.tables import read_table, table_path
+from carepulse.sources.versions import current_version
 
 
 def raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -275,9 +277,9 @@ def _timely(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw(spark, data_dir, "timely_effective_care")
 
 
-def timely_latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current-version table to a fresh folder and read it back."""
-    path = new_work_dir(spark, "timely-latest-scores")
+def timely_latest_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current-version table, replacing an earlier one, and read it back."""
+    path = output_dir or new_work_dir(spark, "timely-latest-scores")
     timely.timely_latest_scores(_timely(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -341,16 +343,16 @@ def _listing_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return raw(spark, data_dir, "hospital_general_info"), raw(spark, data_dir, "hospital_info_updates")
 
 
-def hospital_info_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current listing to a fresh folder and read it back."""
-    path = new_work_dir(spark, "hospital-listing-current")
+def hospital_info_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the current listing, replacing an earlier one, and read it back."""
+    path = output_dir or new_work_dir(spark, "hospital-listing-current")
     listings.hospital_info_upsert(*_listing_inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def hospital_info_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the listing history to a fresh folder and read it back."""
-    path = new_work_dir(spark, "hospital-listing-history")
+def hospital_info_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the listing history, replacing an earlier one, and read it back."""
+    path = output_dir or new_work_dir(spark, "hospital-listing-history")
     listings.hospital_info_history(*_listing_inputs(spark, data_dir)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -379,31 +381,48 @@ API_RECORD_COLUMNS = [
 ]
 
 
-def land_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the five registered datasets from the folder into a fresh raw
-    zone and return one audit record per dataset."""
+def land_raw_extracts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the five registered datasets from the folder in the raw zone,
+    replacing earlier copies, and return one audit record per dataset."""
     from carepulse.sources.registry import DATASETS
 
-    raw_zone = new_work_dir(spark, "raw-zone")
+    raw_zone = output_dir or new_work_dir(spark, "raw-zone")
     sources = {ds.name: (lambda name=ds.name: raw(spark, data_dir, name)) for ds in DATASETS}
     audit = landing.land_all(spark, sources, raw_zone)
     return audit.select("dataset", "status", "rows", "columns", "error")
 
 
-def parse_api_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten the landed pages of the paged spending interface, write the
-    records to a fresh raw-zone folder and read them back."""
+    records, replacing earlier ones, and read them back."""
     records = json_pages.parse_pages(raw(spark, data_dir, "api_pages"), API_RECORD_COLUMNS)
-    path = new_work_dir(spark, "api-records")
+    path = output_dir or new_work_dir(spark, "api-records")
     records.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def build_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the transform stage on the folder's raw tables into a fresh
-    output folder; returns the written tables and their row counts."""
+def build_processed_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run the transform stage on the folder's raw tables, replacing earlier
+    outputs; returns the written tables and their row counts."""
     inputs = {name: table_path(data_dir, name) for name in REQUIRED_INPUTS}
-    return _build_processed_tables(spark, inputs, new_work_dir(spark, "processed"))
+    return _build_processed_tables(spark, inputs, output_dir or new_work_dir(spark, "processed"))
+
+
+def publish_validated_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build and validate the hospital tables and publish them when no check fails; returns
+    one row per table.  Schedulers call ``publishing.publish_or_fail``."""
+    inputs = {name: table_path(data_dir, name) for name in publishing.PUBLISHED_INPUTS}
+    return publishing.try_to_publish(spark, inputs, output_dir or new_work_dir(spark, "published"))[0]
+
+
+def refresh_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring re-released listings into the dashboard tables, which are built from the base
+    listing if there are none yet; returns the refreshed state summary."""
+    root = output_dir or new_work_dir(spark, "dashboard")
+    facts = raw(spark, data_dir, "readmissions"), raw(spark, data_dir, "medicare_spending")
+    if current_version(spark, root) is None:
+        refresh.create_dashboard_tables(spark, root, raw(spark, data_dir, "hospital_general_info"), *facts)
+    return refresh.refresh_dashboard_tables(spark, root, raw(spark, data_dir, "hospital_info_updates"), *facts)
 
 
 # --- data-quality analytics --------------------------------------------------------------

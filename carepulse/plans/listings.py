@@ -14,6 +14,8 @@ across releases.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,12 +45,13 @@ def _tie_keys() -> list:
     return [nulls_last_key(c) for c in TIE_ORDER] + [nulls_last_key(c) for c in rest]
 
 
-def base_listing(hospitals: DataFrame) -> DataFrame:
-    """One row per padded id of the base listing (first in text order)."""
+def base_listing(hospitals: DataFrame, further: Sequence[str] = ()) -> DataFrame:
+    """One row per padded id of the base listing (first in text order), with the
+    ``further`` columns of that row."""
     rows = hospitals.withColumn("facility_id", pad_identifier("facility_id")).where(
         F.col("facility_id").isNotNull()
     )
-    return pick_row_per_key(rows, ["facility_id"], _tie_keys(), LISTING_COLUMNS, largest=False)
+    return pick_row_per_key(rows, ["facility_id"], _tie_keys(), [*LISTING_COLUMNS, *further], largest=False)
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:

@@ -70,9 +70,21 @@ def _read(name: str) -> str:
     return (_HERE / f"{name}.sql").read_text()
 
 
+def _refreshed_summary() -> str:
+    """The state summary of a master built from the current listing instead of the base one."""
+    listings = _read("listings").rstrip()
+    tables = _read("processed_tables").split("WITH\n", 1)[1].rstrip()
+    tables = tables.replace("FROM hospital_general_info", "FROM refreshed")
+    contact = ", ".join(f"NULL AS {c}" for c in ("address", "city", "zip_code", "county_name", "phone_number"))
+    refreshed = f"refreshed AS (SELECT *, {contact} FROM current_listing)"
+    return f"{listings},\n{refreshed},\n{tables},\nsummary AS (\n{_read('state_summary')})"
+
+
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     body = _read(name)
+    if name == "refresh_dashboard_tables":
+        return _refreshed_summary() + "\n" + body
     for prefix, names in _PREFIXES.items():
         if name in names:
             return _read(prefix) + "\n" + body

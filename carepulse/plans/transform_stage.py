@@ -12,13 +12,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carepulse.plans.cleaning import clean_hospitals, clean_readmissions, clean_spending, clean_timely_care
 from carepulse.plans.master import build_hospital_master, build_state_summary
-from carepulse.sources.csv import ORDER_COLUMNS, WRITE_OPTIONS, file_order_key, read_extract_csv
+from carepulse.sources.csv import ORDER_COLUMNS, WRITE_OPTIONS, file_order_key, read_csv_table, read_extract_csv
 from carepulse.sources.tables import table_exists
 
 # Column that orders spending listings when the extract has no line number.
@@ -59,12 +61,34 @@ def _read_raw(spark: SparkSession, path: str, fmt: str, keep_file_order: bool =
     return df
 
 
-def _read_written(spark: SparkSession, path: str, fmt: str, like: DataFrame) -> DataFrame:
-    """A table this job wrote, read back with the schema it was written with."""
-    reader = spark.read.schema(like.schema).format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
-    return reader.load(path)
+class WrittenTable(NamedTuple):
+    rows: int
+    schema: StructType
+
+
+def write_hospital_tables(
+    hospitals: DataFrame,
+    readmissions: DataFrame,
+    spending: DataFrame,
+    output_dir: str,
+    fmt: str = "parquet",
+    order_by: str = "source_line",
+) -> dict[str, WrittenTable]:
+    """Build the readmissions detail, the hospital master and the state summary from the
+    raw extracts, each from the written copy of the one before, under ``output_dir``."""
+    written: dict[str, WrittenTable] = {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        path = f"{output_dir.rstrip('/')}/{name}"
+        written[name] = WrittenTable(_write_counted(table, path, name, fmt), table.schema)
+        if fmt == "csv":
+            return read_csv_table(table.sparkSession, path, table.schema)
+        return table.sparkSession.read.schema(table.schema).format(fmt).load(path)
+
+    detail = write("readmissions_detail", clean_readmissions(readmissions))
+    master = build_hospital_master(clean_hospitals(hospitals), detail, clean_spending(spending), order_by)
+    write("state_summary", build_state_summary(write("hospital_master", master)))
+    return written
 
 
 def build_processed_tables(
@@ -92,37 +116,24 @@ def build_processed_tables(
     def read(name: str, keep_file_order: bool = False) -> DataFrame:
         return _read_raw(spark, inputs[name], input_format, keep_file_order)
 
-    def out(name: str) -> str:
-        return f"{output_dir.rstrip('/')}/{name}"
-
-    counts = {}
     with ThreadPoolExecutor(max_workers=1) as pool:
         # The timely table depends on nothing else; it is written while the
         # detail -> master -> state summary chain runs.
         timely = pool.submit(
             _write_counted,
             clean_timely_care(read("timely_effective_care")),
-            out("timely_effective_care"),
+            f"{output_dir.rstrip('/')}/timely_effective_care",
             "timely_effective_care",
             output_format,
         )
-        detail = clean_readmissions(read("readmissions"))
-        counts["readmissions_detail"] = _write_counted(
-            detail, out("readmissions_detail"), "readmissions_detail", output_format
-        )
-        detail = _read_written(spark, out("readmissions_detail"), output_format, detail)
         spending = read("medicare_spending", keep_file_order=True)
         order_by = "source_line" if "source_line" in spending.columns else FILE_ORDER
         if order_by == "source_line" and input_format == "csv":
             spending = spending.withColumn("source_line", F.col("source_line").try_cast("long"))
-        master = build_hospital_master(
-            clean_hospitals(read("hospital_general_info")), detail, clean_spending(spending), order_by
-        )
-        counts["hospital_master"] = _write_counted(master, out("hospital_master"), "hospital_master", output_format)
-        written_master = _read_written(spark, out("hospital_master"), output_format, master)
-        counts["state_summary"] = _write_counted(
-            build_state_summary(written_master), out("state_summary"), "state_summary", output_format
+        written = write_hospital_tables(
+            read("hospital_general_info"), read("readmissions"), spending, output_dir, output_format, order_by
         )
+        counts = {name: table.rows for name, table in written.items()}
         counts["timely_effective_care"] = timely.result()
     return spark.createDataFrame(
         [(name, counts[name]) for name in ("hospital_master", "readmissions_detail", "timely_effective_care",

@@ -8,6 +8,7 @@ extracts legitimately fail them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,10 +117,7 @@ def validate_and_report(
 ) -> DataFrame:
     """Validate the processed tables, write the JSON report under
     ``report_dir`` and return the results with the overall status."""
-    results = validate_tables(master, detail, states, min_rows)
-    frame = results_frame(spark, results)
-    write_report(frame, report_dir)
-    return frame.withColumn("overall_status", F.lit(overall_status(results)))
+    return report_results(spark, validate_tables(master, detail, states, min_rows), report_dir)
 
 
 def null_rates_of_tables(master: DataFrame, detail: DataFrame, states: DataFrame) -> DataFrame:
@@ -170,6 +168,32 @@ class ValidationFailedError(RuntimeError):
         super().__init__("; ".join(f"{r.dataset}.{r.check}: {r.detail}" for r in self.failed))
 
 
+def check_written_tables(
+    spark: SparkSession,
+    folder: str,
+    read: Callable[[str], DataFrame],
+    fmt: str = "parquet",
+    min_rows: dict[str, int] | None = None,
+) -> list[CheckResult]:
+    """Every check of the processed tables written under ``folder``, table by table.
+
+    ``read`` gives a table by its name.  When any table is missing, only the existence
+    checks are made.
+    """
+    found = existence_checks(spark, folder, fmt)
+    if any(r.status == "FAIL" for r in found):
+        return found
+    checked = validate_tables(*(read(name) for name in VALIDATED_TABLES), min_rows)
+    return [r for name in VALIDATED_TABLES for r in (*found, *checked) if r.dataset == name]
+
+
+def report_results(spark: SparkSession, results: list[CheckResult], report_dir: str) -> DataFrame:
+    """Writes the JSON quality report; returns the results with the overall status."""
+    frame = results_frame(spark, results)
+    write_report(frame, report_dir)
+    return frame.withColumn("overall_status", F.lit(overall_status(results)))
+
+
 def validate_folder(
     spark: SparkSession,
     folder: str,
@@ -186,17 +210,12 @@ def validate_folder(
     a scheduler publishes nothing.  Otherwise, warnings included, returns the
     results with the overall status.
     """
-    results = existence_checks(spark, folder, fmt)
-    if all(r.status == "PASS" for r in results):
-        tables = {name: spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}") for name in VALIDATED_TABLES}
-        suite_results = validate_tables(
-            tables["hospital_master"], tables["readmissions_detail"], tables["state_summary"], min_rows
-        )
-        by_table = {name: [r for r in suite_results if r.dataset == name] for name in VALIDATED_TABLES}
-        results = [r for name in VALIDATED_TABLES for r in
-                   [next(e for e in results if e.dataset == name), *by_table[name]]]
-    frame = results_frame(spark, results)
-    write_report(frame, report_dir)
+
+    def read(name: str) -> DataFrame:
+        return spark.read.format(fmt).load(f"{folder.rstrip('/')}/{name}")
+
+    results = check_written_tables(spark, folder, read, fmt, min_rows)
+    reported = report_results(spark, results, report_dir)
     if overall_status(results) == "FAIL":
         raise ValidationFailedError(results)
-    return frame.withColumn("overall_status", F.lit(overall_status(results)))
+    return reported

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carepulse.operators.relational import standardize_columns
 
@@ -108,3 +109,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     blanks are kept.
     """
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """A table written by ``write_csv``, with its schema or, without one, as text.
+
+    Gives the rows that were written, line breaks and quotes included, except that
+    null and empty text become the same.
+    """
+    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+    return (reader.schema(schema) if schema else reader).csv(path)
