@@ -55,6 +55,9 @@ KEY_MEASURES = {
     "EDV": "Emergency Department Volume",
 }
 
+# Timely-care measures of which a smaller score is better.
+LESS_IS_BETTER = ["OP_18b", "OP_18c", "OP_22", "OP_40", "OP_3b", "ED_2", "PC_01", "SAFE_OPI"]
+
 # Readmission conditions of the reduction program, in report order.
 READMISSION_CONDITIONS = ["AMI", "HF", "PN", "COPD", "THA/TKA", "CABG"]
 

@@ -12,7 +12,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.plans import analytics, anomalies, audits, linkage, listings, program_years, publishing, refresh, summaries, timely
+from carepulse.plans import (
+    analytics,
+    anomalies,
+    audits,
+    composite,
+    intake,
+    linkage,
+    listings,
+    profiles,
+    program_years,
+    publishing,
+    refresh,
+    score_history,
+    summaries,
+    timely,
+)
 from carepulse.plans.cleaning import (
     clean_complications as _clean_complications,
     clean_hospitals as _clean_hospitals,
@@ -20,13 +35,13 @@ from carepulse.plans.cleaning import (
     clean_spending as _clean_spending,
     clean_timely_care as _clean_timely_care,
 )
-from carepulse.plans.master import build_hospital_master, build_state_summary
+from carepulse.plans.master import build_hospital_master, build_state_summary, first_spending
 from carepulse.plans import validation
 from carepulse.plans.audits import FACT_DATASETS, NATURAL_KEYS, NUMERIC_TEXT_COLUMNS
 from carepulse.session import new_work_dir
 from carepulse.plans.transform_stage import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
 from carepulse.sources import json_pages, landing
-from carepulse.sources.tables import read_table, table_path
+from carepulse.sources.tables import read_table, table_exists, table_path
 from carepulse.sources.versions import current_version
 
 
@@ -425,6 +440,63 @@ def refresh_dashboard_tables(spark: SparkSession, data_dir: str, output_dir: str
     return refresh.refresh_dashboard_tables(spark, root, raw(spark, data_dir, "hospital_info_updates"), *facts)
 
 
+def gate_raw_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the raw extracts may go on to the transform stage.  Schedulers call
+    ``intake.require_admitted`` with the result."""
+    found = [name for name in intake.MIN_EXTRACT_ROWS if table_exists(spark, table_path(data_dir, name))]
+    return intake.gate_raw_extracts(spark, {name: raw(spark, data_dir, name) for name in found})
+
+
+def spending_source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spending scores of the paged interface against those of the extract."""
+    records = json_pages.flatten_records(json_pages.page_records(raw(spark, data_dir, "api_pages")), ["facility_id", "score"])
+    return intake.spending_source_reconciliation(records, raw(spark, data_dir, "medicare_spending"))
+
+
+# --- hospitals across all measures ----------------------------------------------------------
+
+
+def hospital_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record per currently listed hospital."""
+    return profiles.hospital_profiles(
+        listings.hospital_info_upsert(*_listing_inputs(spark, data_dir)),
+        _program_rows(spark, data_dir),
+        timely.current_measurements(_timely(spark, data_dir), [], versions=False),
+        raw(spark, data_dir, "complications_deaths"),
+        raw(spark, data_dir, "medicare_spending"),
+    )
+
+
+_COMPOSITE_INPUTS = ("hospital_general_info", "readmissions", "timely_effective_care", "complications_deaths")
+
+
+def hospital_quality_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite quality score of every listed hospital."""
+    return composite.hospital_quality_composite(*(raw(spark, data_dir, name) for name in _COMPOSITE_INPUTS))
+
+
+def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each two quality and spending measures move together."""
+    tables = [raw(spark, data_dir, name) for name in _COMPOSITE_INPUTS]
+    spending = first_spending(spending_table(spark, data_dir)).join(audits.padded_ids(tables[0]), "facility_id", "left_semi")
+    return composite.measure_correlations(composite.measure_values(*tables), spending)
+
+
+def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far corrections moved the timely-care scores first published."""
+    return score_history.score_restatements(_timely(spark, data_dir))
+
+
+def hospital_score_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast hospitals improve on each timely-care measure."""
+    return score_history.hospital_score_trends(_timely(spark, data_dir))
+
+
+def avoidable_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readmissions of penalized hospitals beyond those expected."""
+    return summaries.avoidable_readmissions(readmissions_detail(spark, data_dir))
+
+
 # --- data-quality analytics --------------------------------------------------------------
 
 

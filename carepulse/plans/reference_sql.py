@@ -4,7 +4,8 @@ Each query's statement lives in a ``<query>.sql`` file beside this module.
 Several statements continue a shared prefix of common table expressions,
 which is prepended: ``processed_tables.sql`` (cleaned listing, readmissions
 detail, hospital master), ``program_years.sql`` (readmission rows of every
-program year), ``timely_current.sql`` (current timely measurements) and
+program year), ``timely_current.sql`` (current timely measurements), which
+``measure_values.sql`` continues (each hospital's value on each measure), and
 ``listings.sql`` (base and current hospital listing).  The statements serve as independent test oracles: they
 restate what each query returns in plain SQL, with no Spark involved.
 """
@@ -32,6 +33,7 @@ _PREFIXES = {
         "spending_vs_true_median",
         "err_outliers",
         "mortality_and_penalty",
+        "avoidable_readmissions",
     "hospital_master",
     "state_summary",
     "rating_by_ownership",
@@ -54,7 +56,11 @@ _PREFIXES = {
         "edv_mix_by_region",
         "key_measure_scorecard",
         "stream_latest_timely_scores",
+        "score_restatements",
+        "hospital_score_trends",
+        "measure_values",
     },
+    "measure_values": {"hospital_quality_composite", "measure_correlations"},
     "listings": {
         "hospital_info_upsert",
         "hospital_info_history",
@@ -85,9 +91,11 @@ def reference_sql(name: str) -> str:
     body = _read(name)
     if name == "refresh_dashboard_tables":
         return _refreshed_summary() + "\n" + body
+    if name == "spending_source_reconciliation":
+        return f"WITH records AS (\n{_read('parse_api_pages')})\n{body}"
     for prefix, names in _PREFIXES.items():
         if name in names:
-            return _read(prefix) + "\n" + body
+            return reference_sql(prefix) + "\n" + body
     return body
 
 

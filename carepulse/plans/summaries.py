@@ -188,3 +188,24 @@ def mortality_and_penalty(complications: DataFrame, master: DataFrame) -> DataFr
         F.col("worse_mortality_measures").cast("long"),
         "avg_excess_readmission_ratio",
     )
+
+
+def avoidable_readmissions(detail: DataFrame) -> DataFrame:
+    """Per hospital with excess readmissions, how many there were beyond those expected, and
+    the condition with most of them.
+
+    Only conditions with excess readmissions count, so good ones don't offset the others; a
+    condition whose discharges or rates are suppressed is counted as unknown.
+    """
+    excess = F.col("number_of_discharges") * (F.col("predicted_readmission_rate") - F.col("expected_readmission_rate")) / 100
+    rows = detail.where("has_excess_readmissions and facility_id is not null").distinct()
+    conditions = rows.groupBy("facility_id", "measure_name").agg(F.sum(excess).alias("excess"))
+    known = F.col("excess").isNotNull()
+    # rounded, so that equal sums stay equal in whatever order they were added up
+    most = F.min(F.when(known, F.struct(-F.round("excess", 9), "measure_name")))
+    return conditions.groupBy("facility_id").agg(
+        F.count("*").cast("int").alias("excess_conditions"),
+        F.count_if(~known).cast("int").alias("unknown_conditions"),
+        F.sum("excess").alias("excess_readmissions"),
+        most["measure_name"].alias("top_condition"),
+    )

@@ -28,6 +28,8 @@ from carepulse.functions.parsing import (
     parse_extract_date,
 )
 from carepulse.operators.relational import distinct_count_by, pick_row_per_key, share_of_group
+from carepulse.operators.sized_join import join_narrow
+from carepulse.session import reliable_checkpoint
 
 MEASUREMENT_KEY = ["facility_id", "measure_id", "start_date", "end_date"]
 
@@ -200,6 +202,16 @@ def measure_benchmarks(raw: DataFrame) -> DataFrame:
     )
 
 
+def in_latest_periods(raw: DataFrame) -> DataFrame:
+    """Raw rows of each measure's latest period.
+
+    The periods are one row per measure, so the raw rows stay where they are.
+    """
+    dated = raw.withColumn("_end", parse_extract_date("end_date"))
+    latest = reliable_checkpoint(dated.groupBy("measure_id").agg(F.max("_end").alias("_end")))
+    return join_narrow(dated, latest, ["measure_id", "_end"], "left_semi").drop("_end")
+
+
 def hospital_measure_percentile(raw: DataFrame) -> DataFrame:
     """Each hospital's percentile rank on each measure in that measure's
     latest period: (rows with a strictly smaller score) / (rows - 1).
@@ -208,10 +220,7 @@ def hospital_measure_percentile(raw: DataFrame) -> DataFrame:
     joined back on (measure, score), so no window ever holds a measure's
     rows.
     """
-    dated = raw.withColumn("_end", parse_extract_date("end_date"))
-    latest = dated.groupBy("measure_id").agg(F.max("_end").alias("_end"))
-    in_latest = dated.join(latest, on=["measure_id", "_end"], how="left_semi").drop("_end")
-    rows = current_measurements(in_latest, [], versions=False).where(F.col("score_numeric").isNotNull())
+    rows = current_measurements(in_latest_periods(raw), [], versions=False).where(F.col("score_numeric").isNotNull())
     histogram = rows.groupBy("measure_id", "score_numeric").agg(F.count(F.lit(1)).alias("_count"))
     by_score = Window.partitionBy("measure_id").orderBy("score_numeric")
     ranks = histogram.select(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from carepulse.functions.fingerprint import row_fingerprint
 from carepulse.functions.parsing import landed_late, pad_identifier, parse_decimal, parse_extract_date
 from carepulse.plans.timely import LATE_AFTER_DAYS, LATEST_SCORE_COLUMNS, MEASUREMENT_KEY
 from carepulse.streaming import changelog
@@ -51,22 +52,6 @@ def land_timely(
     return _trigger(writer, available_now, processing_time).start()
 
 
-def row_fingerprint(columns: list[str]):
-    """SHA-256 of an unambiguous encoding of a row.
-
-    Each value is written with its length in front (so separators inside
-    values cannot collide), nulls get a marker of their own (so null equals
-    null and differs from empty text), and timestamps are encoded as epoch
-    microseconds (independent of the session time zone, so a restarted query
-    with another time zone still recognises old rows).
-    """
-    parts = []
-    for c in columns:
-        value = F.unix_micros(F.col(c)).cast("string") if c == "landed_at" else F.col(c)
-        parts.append(F.coalesce(F.concat(F.length(value).cast("string"), F.lit(":"), value), F.lit("~")))
-    return F.sha2(F.concat_ws("|", *parts), 256)
-
-
 def dedup_timely(
     arrivals: DataFrame,
     raw_table: str,
@@ -84,7 +69,7 @@ def dedup_timely(
     """
     writer = (
         arrivals.select(*TIMELY_COLUMNS)
-        .withColumn("_row_key", row_fingerprint(TIMELY_COLUMNS))
+        .withColumn("_row_key", row_fingerprint(TIMELY_COLUMNS, ["landed_at"]))
         .dropDuplicates(["_row_key"])
         .drop("_row_key")
         .writeStream.format("parquet")
