@@ -24,6 +24,7 @@ from carepulse.functions.rounding import (
 from carepulse.operators.relational import distinct_count_by, share_of_group
 from carepulse.operators.tiles import global_ntile
 from carepulse.plans.master import MASTER_COLUMNS
+from carepulse.session import reliable_checkpoint
 
 # Ratio at or above which readmissions count as high in the quadrant label.
 HIGH_READMISSION_RATIO = 1.0
@@ -162,8 +163,11 @@ def _four_places(q):
 
 def readmissions_by_condition(detail: DataFrame) -> DataFrame:
     """Excess-ratio distribution and pooled readmission rate per condition,
-    over readmission rows that have a ratio; highest mean ratio first."""
-    rows = detail.where(F.col("excess_readmission_ratio").isNotNull())
+    over readmission rows that have a ratio; highest mean ratio first.
+
+    The rows' few columns are written once and feed both aggregations."""
+    used = ["measure_name", "facility_id", "excess_readmission_ratio", "number_of_readmissions", "number_of_discharges"]
+    rows = reliable_checkpoint(detail.where(F.col("excess_readmission_ratio").isNotNull()).select(*used))
     reporting = distinct_count_by(rows, ["measure_name"], "facility_id", "hospitals_reporting")
     stats = (
         rows.groupBy("measure_name")

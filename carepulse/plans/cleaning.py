@@ -91,20 +91,25 @@ def clean_hospitals(raw: DataFrame) -> DataFrame:
     return select_available(df.withColumns(derived), HOSPITAL_COLUMNS)
 
 
-def clean_readmissions(raw: DataFrame) -> DataFrame:
-    """Clean readmission rows into the readmissions detail table.
-
-    Parses the five measures in place, adds ``has_excess_readmissions``
-    (ratio above 1.0) and ``is_penalized`` (any row of the same hospital has
-    excess readmissions).  Every input column passes through.
-    """
+def parsed_readmissions(raw: DataFrame) -> DataFrame:
+    """Readmission rows with the five measures parsed in place and
+    ``has_excess_readmissions`` (ratio above 1.0), row by row without a shuffle."""
     require_columns(raw, ["facility_id", "excess_readmission_ratio"], "readmissions")
     df = _pad_key(raw)
     parsed = {c: parse_decimal(c) for c in READMISSION_MEASURES if c in df.columns}
-    df = df.withColumns(parsed).withColumn(
+    return df.withColumns(parsed).withColumn(
         "has_excess_readmissions",
         threshold_flag("excess_readmission_ratio", EXCESS_RATIO_THRESHOLD),
     )
+
+
+def clean_readmissions(raw: DataFrame) -> DataFrame:
+    """Clean readmission rows into the readmissions detail table.
+
+    Adds ``is_penalized`` (any row of the same hospital has excess
+    readmissions) to the parsed rows.  Every input column passes through.
+    """
+    df = parsed_readmissions(raw)
     columns = df.columns + ["is_penalized"]
     flagged = attach_group_flag(df, "facility_id", "has_excess_readmissions", "is_penalized")
     return flagged.select(*columns)

@@ -34,11 +34,12 @@ from carepulse.plans.cleaning import (
     clean_readmissions as _clean_readmissions,
     clean_spending as _clean_spending,
     clean_timely_care as _clean_timely_care,
+    parsed_readmissions,
 )
 from carepulse.plans.master import build_hospital_master, build_state_summary, first_spending
 from carepulse.plans import validation
 from carepulse.plans.audits import FACT_DATASETS, NATURAL_KEYS, NUMERIC_TEXT_COLUMNS
-from carepulse.session import new_work_dir
+from carepulse.session import new_work_dir, reliable_checkpoint
 from carepulse.plans.transform_stage import REQUIRED_INPUTS, build_processed_tables as _build_processed_tables
 from carepulse.sources import json_pages, landing
 from carepulse.sources.tables import read_table, table_exists, table_path
@@ -128,7 +129,7 @@ def penalty_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readmissions_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.readmissions_by_condition(readmissions_detail(spark, data_dir))
+    return analytics.readmissions_by_condition(parsed_readmissions(raw(spark, data_dir, "readmissions")))
 
 
 def chronic_high_readmitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,37 +157,29 @@ def ownership_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality --------------------------------------------------------------
 
 
+def _processed_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Master, readmissions detail and state summary, each built once however often it is read."""
+    detail = reliable_checkpoint(readmissions_detail(spark, data_dir))
+    master = build_hospital_master(hospitals_table(spark, data_dir), detail, spending_table(spark, data_dir))
+    master = reliable_checkpoint(master)
+    return master, detail, build_state_summary(master)
+
+
 def validate_processed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the processed tables, run the quality suites, write the JSON
     report into a fresh folder of the shared work area and return the check
     results (with the overall status on every row)."""
-    detail = readmissions_detail(spark, data_dir).persist()
-    master = build_hospital_master(
-        hospitals_table(spark, data_dir), detail, spending_table(spark, data_dir)
-    ).persist()
-    try:
-        states = build_state_summary(master)
-        report_dir = new_work_dir(spark, "quality-report")
-        return validation.validate_and_report(spark, master, detail, states, report_dir)
-    finally:
-        master.unpersist()
-        detail.unpersist()
+    return validation.validate_and_report(spark, *_processed_tables(spark, data_dir), new_work_dir(spark, "quality-report"))
 
 
 def dq_null_rates_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rate of every column of the processed tables."""
-    master = master_table(spark, data_dir)
-    return validation.null_rates_of_tables(
-        master, readmissions_detail(spark, data_dir), build_state_summary(master)
-    )
+    return validation.null_rates_of_tables(*_processed_tables(spark, data_dir))
 
 
 def dq_range_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Range checks of the processed tables."""
-    master = master_table(spark, data_dir)
-    return validation.range_checks_of_tables(
-        master, readmissions_detail(spark, data_dir), build_state_summary(master)
-    )
+    return validation.range_checks_of_tables(*_processed_tables(spark, data_dir))
 
 
 def dq_referential_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,7 +246,7 @@ def spending_vs_true_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def err_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summaries.err_outliers(readmissions_detail(spark, data_dir))
+    return summaries.err_outliers(parsed_readmissions(raw(spark, data_dir, "readmissions")))
 
 
 def complications_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +487,7 @@ def hospital_score_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avoidable_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmissions of penalized hospitals beyond those expected."""
-    return summaries.avoidable_readmissions(readmissions_detail(spark, data_dir))
+    return summaries.avoidable_readmissions(parsed_readmissions(raw(spark, data_dir, "readmissions")))
 
 
 # --- data-quality analytics --------------------------------------------------------------

@@ -34,16 +34,8 @@ _PREFIXES = {
         "err_outliers",
         "mortality_and_penalty",
         "avoidable_readmissions",
-    "hospital_master",
-    "state_summary",
-    "rating_by_ownership",
-    "tier_by_region",
-    "penalty_by_state",
-    "readmissions_by_condition",
-    "spending_by_state",
-    "cost_quality_quartiles",
-    "spending_quartile_summary",
-    "ownership_summary",
+        "hospital_master",
+        "state_summary",
     },
     "program_years": {"penalty_persistence", "readmission_trend_by_condition", "penalty_transitions"},
     "timely_current": {

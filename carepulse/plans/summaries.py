@@ -9,6 +9,8 @@ from carepulse.functions.lookups import READMISSION_CONDITIONS
 from carepulse.functions.parsing import pad_identifier
 from carepulse.functions.rounding import exact_mean, rounded_mean
 from carepulse.operators.relational import share_of_group
+from carepulse.operators.sized_join import join_narrow
+from carepulse.session import reliable_checkpoint
 
 # Comparison-to-national categories of the complications extract and their
 # output columns.
@@ -136,16 +138,16 @@ def err_outliers(detail: DataFrame) -> DataFrame:
     standard deviations from the condition's mean.
 
     Per-condition statistics are a small aggregate joined back on the
-    condition; adaptive execution broadcasts it once its size is measured.
+    condition, so the rows stay where they are.
     """
     rows = detail.where(F.col("excess_readmission_ratio").isNotNull())
-    stats = rows.groupBy("measure_name").agg(
+    stats = reliable_checkpoint(rows.groupBy("measure_name").agg(
         F.avg("excess_readmission_ratio").alias("_mean"),
         F.stddev_pop("excess_readmission_ratio").alias("_std"),
-    )
+    ))
     z = (F.col("excess_readmission_ratio") - F.col("_mean")) / F.col("_std")
     return (
-        rows.join(stats.where(F.col("_std") > 0), on="measure_name", how="inner")
+        join_narrow(rows, stats.where(F.col("_std") > 0), "measure_name", "inner")
         .select("facility_id", "measure_name", "excess_readmission_ratio", z.alias("z"))
         .where(F.abs(F.col("z")) >= OUTLIER_Z)
     )

@@ -65,10 +65,10 @@ def test_ranges_count_what_lies_outside_and_ignore_nulls(spark):
     assert [(r["out_of_range"], r["status"]) for r in range_checks(df, "t", rules).collect()] == [(3, WARN), (0, PASS), (None, WARN)]
 
 
-def test_duplicates_count_all_but_one_row_of_a_key(spark):
+def test_duplicates_count_every_row_of_a_repeated_key(spark):
     df = spark.createDataFrame([("010001", "AMI"), ("010001", "HF")] + [("020001", None)] * 4, "facility string, measure string")
     assert _check(df, DuplicateRule(("facility", "measure"))).status == WARN
-    assert _check(df, DuplicateRule(("facility", "measure"))).value >= 3
+    assert _check(df, DuplicateRule(("facility", "measure"))).value == 4
     assert _check(df.distinct(), DuplicateRule(("facility", "measure"))).status == PASS
     assert _check(df, DuplicateRule(("absent",))).status == WARN
 
