@@ -2,11 +2,11 @@
 
 1. Equal vectors are taken together.
 2. Spherical k-means, fitted on a bounded sample, gives every vector to the cell of its
-   nearest centre.  A vector that lies within ``margin`` of the border to another cell
-   visits that cell too, so pairs that a border parts still meet.  A margin of 0.2 loses
-   next to no pair of cosine 0.9 or more (the tests measure recall against brute force).
-3. Within a cell, cosines are matrix products in double precision, of the vectors at home
-   there with all that are there.  Cells too large for a task are cut into blocks that meet
+   nearest centre.  Two similar vectors lie at most ``sqrt(2 - 2 * similarity)`` apart, so
+   if a border parts them, one lies within half of that from it.  Vectors that near to the
+   border of another cell visit that cell too, and no pair is lost.
+3. Within a cell, cosines are matrix products of the vectors at home there with all that
+   are there; double precision decides.  Cells too large for a task are cut into blocks that meet
    two by two.  Tasks return the number of links of each vector and links enough to connect
    what is connected.
 
@@ -16,7 +16,7 @@ Null vectors, vectors with null or non-finite parts, and zero vectors link with
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -96,34 +96,54 @@ def join_groups(least: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             least[:] = least[least]
 
 
+def links_between(x: np.ndarray, short: np.ndarray, rows: np.ndarray, others: np.ndarray | None, similarity: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links of ``rows`` with ``others``, or among each other, a block at a time.
+
+    Products of single precision (``short``) leave few pairs, which double precision decides.
+    """
+    within = others is None
+    others = rows if others is None else others
+    least, step = similarity - (x.shape[1] + 2) * 2e-7, max(1, COSINES // max(1, len(others)))
+    right = short[others]
+    for at in range(0, len(rows), step):
+        some, to = rows[at : at + step], at if within else 0
+        if to == len(others):
+            return
+        a, b = np.divmod(np.flatnonzero(short[some] @ right[to:].T >= least), len(others) - to)
+        if within:
+            a, b = a[b > a], b[b > a]
+        a, b = some[a], others[b + to]
+        near = np.concatenate([(x[a[i : i + 65536]] * x[b[i : i + 65536]]).sum(1) >= similarity for i in range(0, len(a), 65536)] or [np.zeros(0, bool)])
+        yield a[near], b[near]
+
+
 def _compare(keys: list[str], similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links within the parts of cells.
 
-    A pair meets where one of the two is at home.  If that is so in two cells, the
-    smaller one counts it.
+    A pair meets where one of the two is at home.  If that is so in two cells, it is
+    compared in the smaller one only.
     """
 
     def linked(table: pa.Table, cell: int) -> Iterator[pa.RecordBatch]:
-        table = table.take(np.argsort(table["home"].to_numpy() != cell, kind="stable")).combine_chunks()
+        table = table.combine_chunks()
         x = _unit(table["embedding"].chunk(0))
+        short = x.astype(np.float32)
         node, copies, home, side = (table[c].to_numpy() for c in ("node", "copies", "home", "side"))
         lists = table["cells"].chunk(0)
-        visits = lists.flatten().to_numpy().astype(np.int64)
-        visits += np.repeat(np.arange(len(x)), np.diff(lists.offsets.to_numpy())) << 32
-        parted = table["i"][0] != table["j"][0]
+        visited, owner = lists.flatten().to_numpy(), np.repeat(np.arange(len(x)), np.diff(lists.offsets.to_numpy()))
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        sides = [(i, j)] if i == j else [(i, j), (j, i)]
         count, least = np.zeros(len(x), np.int64), np.arange(len(x))
-        locals_, step = int((home == cell).sum()), max(1, COSINES // len(x))
-        for at in range(0, locals_, step):
-            a, b = np.nonzero(x[at : min(at + step, locals_)] @ x[at:].T >= similarity)
-            a, b = a[a < b] + at, b[a < b] + at
-            if parted:
-                a, b = a[side[a] != side[b]], b[side[a] != side[b]]
-            twice = home[b] < cell
-            twice[twice] = np.isin((a[twice] << 32) + home[b[twice]], visits)
-            a, b = a[~twice], b[~twice]
-            np.add.at(count, a, copies[b])
-            np.add.at(count, b, copies[a])
-            join_groups(least, a, b)
+        for other in np.unique(home).tolist():
+            ours, theirs = home == cell, home == other
+            if other < cell:  # whoever visits the other cell is compared there
+                ours[owner[visited == other]] = False
+            for one, two in sides[:1] if other == cell else sides:
+                rows, others = np.flatnonzero(ours & (side == one)), np.flatnonzero(theirs & (side == two))
+                for a, b in links_between(x, short, rows, None if other == cell and one == two else others, similarity):
+                    np.add.at(count, a, copies[b])
+                    np.add.at(count, b, copies[a])
+                    join_groups(least, a, b)
         counted, hung = np.flatnonzero(count), np.flatnonzero(least != np.arange(len(x)))
         yield pa.RecordBatch.from_arrays([pa.array(node[counted]), pa.nulls(len(counted), pa.int64()), pa.array(count[counted])], ["a", "b", "links"])
         yield pa.RecordBatch.from_arrays([pa.array(node[hung]), pa.array(node[least[hung]]), pa.nulls(len(hung), pa.int64())], ["a", "b", "links"])
@@ -146,7 +166,12 @@ def _distinct_vectors(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return alone.unionByName(several.agg(F.count("*").alias("copies"), F.first("embedding").alias("embedding")))
 
 
-def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float = 0.2) -> DataFrame:
+def border_margin(similarity: float) -> float:
+    """How near to a border one of two similar vectors lies that it parts."""
+    return sqrt(max(0.0, 2 - 2 * similarity)) / 2 + 1e-9
+
+
+def embedding_groups(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     """One row per vector: ``vec_id, n_links, component_id, kept``.
 
     ``n_links`` counts the other vectors with a cosine of at least ``similarity``;
@@ -176,7 +201,7 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9, margin: float
 
     kind = sets.schema["embedding"].dataType.simpleString()
     schema = f"cell int, node long, copies long, embedding {kind}, home int, cells array<int>"
-    placed = sets.mapInArrow(_cells(centres, margin), schema)
+    placed = sets.mapInArrow(_cells(centres, border_margin(similarity)), schema)
     placed = in_blocks(placed, "cell", "node", max(1024, BLOCK_NUMBERS // longest))
     placed = placed.withColumns({"i": F.col("part")[0], "j": F.col("part")[1]}).drop("part")
     keys = ["cell", "i", "j"]

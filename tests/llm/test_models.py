@@ -139,10 +139,22 @@ def test_cells_with_margins_find_the_links(cells):
     unit = lambda v: v / np.linalg.norm(v, axis=1)[:, None]
     x, near = unit(x), unit(near)
     centres = embeddings.fit_centres(x, cells)
-    (home, own), (other, theirs) = (embeddings.nearby_cells(v, centres, 0.2) for v in (x, near))
+    (home, own), (other, theirs) = (embeddings.nearby_cells(v, centres, embeddings.border_margin(0.9)) for v in (x, near))
     pairs = np.flatnonzero((x * near).sum(1) >= 0.9)
     met = own[np.arange(3000), other] | theirs[np.arange(3000), home]
-    assert len(pairs) > 1000 and met[pairs].mean() >= 0.99
+    assert len(pairs) > 1000 and met[pairs].all()
+
+
+@pytest.mark.parametrize("length", [2, 4, 64])
+def test_every_link_is_found_in_any_dimension(spark, monkeypatch, length):
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 40)
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(600, length))
+    x[300:] = x[:300] + draw.normal(size=(300, length)) * 0.4
+    rows = [(i, [float(v) for v in row]) for i, row in enumerate(x)]
+    found = embeddings.embedding_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    assert [r.n_links for r in found] == ((x @ x.T >= 0.9).sum(1) - 1).tolist()
 
 
 def test_links_over_cells_and_blocks_are_counted_once(spark, monkeypatch):
