@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.llm.storage import stored
+from carepulse.operators.sized_join import join_narrow
 
 
 def _star(edges: DataFrame, large: bool) -> DataFrame:
@@ -15,8 +16,9 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     the smaller ones; both keep what is connected connected.
     """
     links = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
-    least = links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    hung = links.join(least, "a")
+    # written first, so that a node with very many links is added up before the join and not dealt to one task
+    least = stored(links.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least")), "least-neighbours")
+    hung = join_narrow(links, least, "a", "inner")
     if large:
         return hung.where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
     kept = hung.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))

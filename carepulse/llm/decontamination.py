@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
+from carepulse.llm.columns import set_aside
 from carepulse.llm.text import ALPHANUMERIC, add_text_columns, find_words
 
 BLOCK_BYTES = 4 << 20
@@ -194,6 +195,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:
     """Removes the documents that hold a window of the benchmark; the rest keep their columns."""
-    others = [c for c in docs.columns if c.lower() != "text"]
-    marked = benchmark_hits(docs.select("text", F.struct(*others).alias("_others")), benchmark, window)
-    return marked.where("not contaminated").select(*[c if c.lower() == "text" else f"_others.{c}" for c in docs.columns])
+    packed, unpacked = set_aside(docs, "text")
+    return unpacked(benchmark_hits(packed, benchmark, window).where("not contaminated"))

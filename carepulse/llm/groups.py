@@ -18,15 +18,17 @@ from carepulse.llm.storage import stored
 from carepulse.operators.sized_join import join_narrow
 
 
-def in_blocks(df: DataFrame, group: str, member: str, size: int) -> DataFrame:
+def in_blocks(df: DataFrame, group: str, member: str, size: int, weight: str | None = None) -> DataFrame:
     """Deals the rows of each group into parts in which every two rows meet.
 
     Groups of up to ``size`` rows are one part.  Larger ones are cut into blocks
-    by a hash of ``member``; a part joins two blocks.  Adds ``part`` (array of the
+    by a hash of ``member``; a part joins two blocks.  With ``weight``, the sum of that
+    column counts instead of the rows.  Adds ``part`` (array of the
     two block numbers, equal for the pairs within a block) and ``side`` (the
     row's own block).
     """
-    counts = df.groupBy(group).agg(F.ceil(F.count("*") / size).cast("int").alias("_blocks"))
+    total = F.sum(weight) if weight else F.count("*")
+    counts = df.groupBy(group).agg(F.ceil(total / size).cast("int").alias("_blocks"))
     large = stored(counts.where("_blocks > 1"), "large-groups")
     side = F.pmod(F.xxhash64(member), F.coalesce("_blocks", F.lit(1))).cast("int")
     others = F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1)

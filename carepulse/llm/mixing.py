@@ -19,6 +19,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.columns import set_aside
 from carepulse.llm.storage import stored
 
 #: domain -> (logarithm of its share, marker word -> logarithm of its probability)
@@ -131,8 +132,8 @@ def mix_domains(docs: DataFrame, model: Markers, targets: dict[str, float], leas
     """Repeats each document as often as its ``copies`` say; the columns stay as they are."""
     if not model:
         return docs
-    drawn = docs.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53)))
-    members = with_memberships(drawn.select(F.struct(*docs.columns).alias("_document"), "text", "_draw"), model)
-    members = stored(members.drop("text"), "memberships")  # else the optimizer repeats the classifier in every filter
+    packed, unpacked = set_aside(docs, "doc_id", "text")
+    drawn = packed.withColumn("_draw", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(float(1 << 53)))
+    members = stored(with_memberships(drawn, model), "memberships")  # else the optimizer repeats the classifier in every filter
     used = _used(members, fit_rates(members, list(model), targets, least)).where("copies > 0")
-    return used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select("_document.*")
+    return unpacked(used.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from carepulse.llm.columns import set_aside
 from carepulse.llm.components import connected_components
 from carepulse.llm.groups import in_blocks, spanning_links, starts, whole_groups
 from carepulse.llm.storage import stored
@@ -34,8 +35,8 @@ from carepulse.llm.text import SPACED, add_text_columns, find_words, mix64, rand
 from carepulse.operators.sized_join import join_narrow
 
 SYMBOLS = 60
-#: Rows of one group that a task holds at a time.
-BLOCK_SETS = 1024
+#: Sets of one group, and shingles in them, that a task holds at a time.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 2**22
 BLOCK_SIGNATURES = 8192
 
 _ORDER = random64(16, 5)
@@ -243,9 +244,9 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, similarity: float) -> Dat
     docs = docs.select("doc_id", "text")
     rows = stored(signatures(docs, shingle_words).withColumn("text_hash", F.xxhash64("text")).drop("text"), "signatures")
     sets = rows.where("set_hash is not null").groupBy(F.col("set_hash").alias("node"))
-    sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature")), "sets")
+    sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles")), "sets")
     close = connected_components(candidate_links(sets.select("node", "signature"), similarity))
-    close = stored(join_narrow(sets.select("node", "doc_id"), close, "node", "inner"), "close-sets")
+    close = stored(join_narrow(sets.select("node", "doc_id", "n_shingles"), close, "node", "inner"), "close-sets")
 
     def packed(texts: pa.Array) -> list:
         values, lengths = shingle_sets(texts, shingle_words)
@@ -259,7 +260,8 @@ def _grouped_rows(docs: DataFrame, shingle_words: int, similarity: float) -> Dat
     texts = join_narrow(docs, wanted, F.col("doc_id").eqNullSafe(F.col("id")), "left_semi").select("text")
     full = add_text_columns(texts, [StructField("node", LongType()), StructField("shingles", BinaryType())], packed).drop("text")
     full = full.join(close.select("node", "component"), "node").dropDuplicates(["node"])
-    parts = in_blocks(close.select("node", "component"), "component", "node", BLOCK_SETS)
+    share = F.greatest(F.lit(1 / BLOCK_SETS), F.col("n_shingles") / BLOCK_SHINGLES)
+    parts = in_blocks(close.select("node", "component", share.alias("share")), "component", "node", 1, "share")
     parts = parts.select("node", "component", F.col("part")[0].alias("i"), F.col("part")[1].alias("j"))
     keys = ["component", "i", "j"]
     dealt = full.drop("component").join(parts, "node").repartition(*keys).sortWithinPartitions(*keys)
@@ -293,6 +295,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Documents are told apart by id and text, so those without an id and those that
     share one are judged by their own texts.
     """
+    docs, unpacked = set_aside(docs, "doc_id", "text")
     rows = stored(_grouped_rows(docs, shingle_words, similarity).where("component is not null"), "groups")
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
     first = rows.groupBy("component").agg(F.min(own).alias("first"), F.count("*").alias("n")).where("n > 1").select("component", "first")
@@ -303,6 +306,6 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     kept = join_narrow(docs, judged.where("not stays"), same, "left_anti")
     again = judged.where("stays")
     if again.isEmpty():
-        return kept
+        return unpacked(kept)
     once = join_narrow(kept, again, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    return join_narrow(kept, again, same, "left_anti").unionByName(once)
+    return unpacked(join_narrow(kept, again, same, "left_anti").unionByName(once))

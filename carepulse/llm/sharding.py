@@ -15,6 +15,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from carepulse.llm.columns import set_aside
 from carepulse.llm.storage import stored
 from carepulse.operators.sized_join import join_narrow
 
@@ -91,5 +92,6 @@ def assign_shards(docs: DataFrame, tree: Tree) -> DataFrame:
 
     Equal ids share a shard; documents without an id are placed by their text.
     """
-    docs = docs.drop("shard", "slot", "_block")
-    return with_slots(docs.withColumn("shard", shard_of(document_key(docs), tree)))
+    docs = docs.drop("shard", "slot")
+    packed, unpacked = set_aside(docs, *[c.lower() for c in docs.columns if c.lower() in ("doc_id", "text")])
+    return unpacked(with_slots(packed.withColumn("shard", shard_of(document_key(packed), tree))), "shard", "slot")

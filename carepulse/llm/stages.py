@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import decontamination, mixing, near_duplicates, quality, sharding
+from carepulse.llm.columns import set_aside
 
 LEAST_QUALITY = 0.3
 #: Wanted shares of the languages' tokens.
@@ -19,9 +20,8 @@ SHARDS = 16
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts whose probability of being good is below ``LEAST_QUALITY``."""
     ensemble = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    others = [c for c in docs.columns if c.lower() != "text"]
-    scored = quality.score_quality(docs.select("text", F.struct(*others).alias("_others")), ensemble)
-    return scored.where(F.col("score") >= LEAST_QUALITY).select(*[c if c.lower() == "text" else f"_others.{c}" for c in docs.columns])
+    packed, unpacked = set_aside(docs, "text")
+    return unpacked(quality.score_quality(packed, ensemble).where(F.col("score") >= LEAST_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ from carepulse.llm.text import blocks
 
 BATCH_SEQUENCES = 256
 #: Encoded pieces that a task remembers.
-KNOWN_PIECES = 800_000
+KNOWN_PIECES, LONGEST_KNOWN = 500_000, 40
 
 
 def _byte_letters() -> dict[int, str]:
@@ -53,7 +53,7 @@ class PieceEncoder(dict):
     Such tokenizers never join what a single space between two other characters
     parts.  Texts with other white space next to a space are encoded as a whole.
     So are texts with the string of an added token, which has an id of its own.  The dictionary has
-    the ids of the pieces met so far; a blank before a piece marks the first one of
+    the ids of the short pieces met so far; a blank before a piece marks the first one of
     a text, which has no space before it.
     """
 
@@ -75,8 +75,7 @@ class PieceEncoder(dict):
 
     def __missing__(self, piece: str) -> bytes | None:
         if piece.isascii() and piece.isalpha():  # the usual case, without what follows
-            self[piece] = ids = self._run("\u0120" + piece)
-            return ids
+            return self._remember(piece, self._run("\u0120" + piece))
         word = piece.removeprefix(" ")
         first, space = (" ", "") if piece[:1] == " " else ("", " ")
         if not word or word.strip() != word:
@@ -87,13 +86,18 @@ class PieceEncoder(dict):
             ids = self[first + runs[0]] + b"".join([self[" " + run] if run != "\n" else self._whole(run) for run in runs[1:]])
         else:
             ids = self._whole(space + word)
-        self[piece] = ids
+        return self._remember(piece, ids)
+
+    def _remember(self, piece: str, ids: bytes | None) -> bytes | None:
+        """Keeps short pieces, a bounded number of them; long ones hardly ever come again."""
+        if len(piece) <= LONGEST_KNOWN:
+            if len(self) >= KNOWN_PIECES:
+                self.clear()
+            self[piece] = ids
         return ids
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as integers of this encoder's type."""
-        if len(self) > KNOWN_PIECES:
-            self.clear()
         out = []
         for text in texts:
             if any(token in text for token in self.added):
