@@ -11,6 +11,7 @@ describing or re-reading what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.plans import (
     analytics,
@@ -20,6 +21,7 @@ from carepulse.plans import (
     intake,
     linkage,
     listings,
+    models,
     profiles,
     program_years,
     publishing,
@@ -475,6 +477,38 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return composite.measure_correlations(composite.measure_values(*tables), spending)
 
 
+def _features(spark: SparkSession, data_dir: str, hospitals: DataFrame | None = None) -> DataFrame:
+    """Standard scores on the quality measures and spending of ``hospitals``, else of all listed ones."""
+    tables = [raw(spark, data_dir, name) for name in _COMPOSITE_INPUTS]
+    spending = first_spending(spending_table(spark, data_dir)).where("mspb_score is not null")
+    spending = spending.select("facility_id", F.lit("spending").alias("kind"), F.lit("MSPB").alias("measure"), F.col("mspb_score").alias("value"))
+    ids = audits.padded_ids(tables[0])
+    values = composite.measure_values(*tables).unionByName(spending.join(ids, "facility_id", "left_semi"))
+    return models.hospital_features(values, ids if hospitals is None else hospitals)
+
+
+def hospital_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hospitals in groups of similar profiles."""
+    return models.hospital_peer_groups(_features(spark, data_dir))
+
+
+def star_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted star ratings of the rated hospitals held out from training."""
+    ratings = models.released_ratings(raw(spark, data_dir, "star_ratings"))
+    return models.star_rating_model(_features(spark, data_dir, ratings), ratings)
+
+
+def rating_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star ratings of all hospitals of the yearly release, missing ones estimated."""
+    ratings = models.released_ratings(raw(spark, data_dir, "star_ratings"))
+    return models.rating_imputation(_features(spark, data_dir, ratings), ratings)
+
+
+def penalty_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The risk of each hospital to be penalized in the latest program year."""
+    return models.penalty_risk_model(_program_rows(spark, data_dir))
+
+
 def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far corrections moved the timely-care scores first published."""
     return score_history.score_restatements(_timely(spark, data_dir))
