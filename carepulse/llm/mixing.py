@@ -9,13 +9,16 @@ words, counted with string functions in the scan.  The rates come from projected
 gradient descent on the least-squares distance between expected and wanted tokens:
 starting from one, a document's rate follows the summed gradient of its own domains and
 is projected to what is allowed, so the state of the descent is one number a domain
-and each step is one aggregation.
+and each step is one aggregation.  The same aggregation sums up how the domains'
+tokens depend on each other, which sets the length of the step: a few are enough.
 """
 
 from __future__ import annotations
 
+import logging
 from math import log
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,26 +86,49 @@ def _rate(pull: list[float], least: float) -> Column:
     return F.greatest(F.lit(float(least)), sum((F.col("domains")[i] * g for i, g in enumerate(pull)), F.lit(1.0)))
 
 
-def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float], least: float = 0.0, steps: int = 40, close: float = 1e-3) -> Column:
+def fit_rates(members: DataFrame, names: list[str], targets: dict[str, float], least: float = 0.0, steps: int = 20, close: float = 1e-3) -> Column:
     """Fits rates of at least ``least`` and returns them as an expression over ``domains``.
 
     ``targets`` are weights; domains without one get no tokens beyond what ``least``
     forces.  The total is the smallest that no domain has to shrink for, so scarce
     domains are repeated rather than plentiful ones thinned out, where targets allow.
+    A warning is logged if a domain stays off its target by more than ``close`` of all
+    tokens, as it does where ``least`` forbids to come nearer.
     """
     each = members.select("n_tokens", "domains")
-    expected = lambda rate: [F.sum(F.col("n_tokens") * rate * F.col("domains")[i]).alias(f"d{i}") for i in range(len(names))]
-    have = [float(x or 0) for x in each.agg(*expected(F.lit(1.0))).first()]
-    weight = [max(0.0, targets.get(name, 0.0)) for name in names]
-    wanted_total = max((h * sum(weight) / w for h, w in zip(have, weight, strict=True) if w), default=0.0)
-    wanted = [wanted_total * w / max(sum(weight), 1e-12) for w in weight]
-    pull = [0.0] * len(names)
-    for _ in range(steps if sum(have) else 0):
-        now = [float(x or 0) for x in each.agg(*expected(_rate(pull, least))).first()]
-        if max(abs(n - w) for n, w in zip(now, wanted, strict=True)) <= close * sum(wanted):
-            break
-        pull = [g + (w - n) / max(h, 1.0) for g, w, n, h in zip(pull, wanted, now, have, strict=True)]
-    return _rate(pull, least)
+    share = [F.col("domains")[i] for i in range(len(names))]
+    upper = np.triu_indices(len(names))
+
+    def totals(rate: Column, bound: float) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and how they follow the gradients of all domains
+        through documents whose rate is above ``bound``."""
+        free = F.when(rate > bound, F.col("n_tokens")).otherwise(0)
+        sums = [F.sum(F.col("n_tokens") * rate * d) for d in share] + [F.sum(free * share[i] * share[j]) for i, j in zip(*upper, strict=True)]
+        found = np.array([float(x or 0) for x in each.agg(*[x.alias(f"s{i}") for i, x in enumerate(sums)]).first()])
+        slopes = np.zeros((len(names), len(names)))
+        slopes[upper] = found[len(names) :]
+        return found[: len(names)], np.maximum(slopes, slopes.T)
+
+    pull = np.zeros(len(names))
+    have, slopes = totals(_rate(pull.tolist(), least), -1.0)
+    weight = np.array([max(0.0, targets.get(name, 0.0)) for name in names])
+    if not have.sum() or not weight.sum():
+        return F.lit(1.0)
+    wanted = weight * (have[weight > 0] / weight[weight > 0]).max()
+    now, stiff = have, 0.01 * slopes.diagonal() + 1e-9  # domains whose documents are all held at the bound still move
+    for _ in range(steps):
+        off = np.abs(now - wanted).max() / wanted.sum()
+        if off <= close:
+            return _rate(pull.tolist(), least)
+        pull = pull + np.linalg.solve(slopes + np.diag(stiff), wanted - now)
+        now, slopes = totals(_rate(pull.tolist(), least), least)
+        held = (weight > 0) & (slopes.diagonal() < stiff) & (now > wanted)
+        if held.any():  # these can't shrink to their targets: all others have to grow
+            wanted = wanted * (now[held] / wanted[held]).max()
+    off = np.abs(now - wanted).max() / wanted.sum()
+    if off > close:
+        logging.getLogger(__name__).warning("domains are off their targets by up to %.4f of all tokens", off)
+    return _rate(pull.tolist(), least)
 
 
 def _used(members: DataFrame, rate: Column) -> DataFrame:

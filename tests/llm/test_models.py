@@ -177,3 +177,24 @@ def test_tables_without_usable_vectors(spark):
     none = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in embeddings.embedding_groups(none).orderBy("vec_id").collect()] == [(1, 0, 1, True), (2, 0, 2, True)]
     assert embeddings.embedding_groups(none.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("least", [0.0, 1.0])
+def test_rates_meet_the_targets_in_few_passes(spark, monkeypatch, caplog, least):
+    """Made-up memberships; every pass over the documents asks for the rates once."""
+    draw, passes, rate = np.random.default_rng(3), [], mixing._rate
+    members = draw.dirichlet([0.002, 0.004, 0.008, 0.016], 3000)  # most texts are surely of one domain
+    rows = [(int(n), [float(x) for x in p]) for n, p in zip(draw.integers(1, 5000, 3000), members, strict=True)]
+    table = spark.createDataFrame([*rows, (0, [0.25] * 4)], "n_tokens long, domains array<double>")
+    monkeypatch.setattr(mixing, "_rate", lambda *a: passes.append(a) or rate(*a))
+    targets = {"a": 0.3, "b": 0.3, "c": 0.2, "d": 0.2}
+    rates = mixing.fit_rates(table, list("abcd"), targets, least)
+    sums = table.agg(*[F.sum(F.col("n_tokens") * rates * F.col("domains")[i]) for i in range(4)]).first()
+    assert np.allclose(np.array(sums) / sum(sums), list(targets.values()), atol=2e-3)
+    assert len(passes) < 10 and not caplog.records and table.agg(F.min(rates)).first()[0] >= least
+
+
+def test_targets_out_of_reach_are_reported(spark, caplog):
+    table = spark.createDataFrame([(100, [1.0, 0.0]), (300, [0.5, 0.5])], "n_tokens long, domains array<double>")
+    mixing.fit_rates(table, ["a", "b"], {"b": 1.0}, least=1.0)
+    assert "off their targets" in caplog.text
