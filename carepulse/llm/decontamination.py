@@ -1,9 +1,10 @@
 """Benchmark decontamination with suffix arrays over the training texts.
 
 Each task builds suffix arrays over blocks of whole documents and looks up every
-suffix of every benchmark item by binary search.  A document word is hit when it
-lies inside an occurrence of a window: a run of ``window`` consecutive words of an
-item, or a shorter item as a whole.
+suffix of every benchmark item by binary search, by its first ``window`` words.  What is
+found in a row belongs to one match, which gives the longest verbatim match of each document
+with each item and its place in both.  A document word is hit when it lies inside a match:
+``window`` consecutive words of an item at least, or a shorter item as a whole.
 
 The arrays are sparse and bounded: a suffix that begins with a word of no item can
 match nothing and is left out, and the order is settled only as far as the longest
@@ -26,6 +27,7 @@ from carepulse.llm.columns import set_aside
 from carepulse.llm.text import ALPHANUMERIC, add_text_columns, find_words
 
 BLOCK_BYTES = 4 << 20
+MATCHES = 1 << 21
 SHARD_BYTES = 6 << 20
 
 
@@ -109,9 +111,10 @@ class Windows:
         runs = np.where(np.arange(size) < length[item][:, None], padded[begins[:, None] + np.arange(size)], 0)
         runs, which = np.unique(runs, axis=0, return_inverse=True)
         self.length = (runs > 0).sum(1)
-        order = np.lexsort((item, which))
-        pairs = np.unique(np.stack([which[order], item[order]], 1), axis=0) if len(order) else np.zeros((0, 2), int)
-        self.items, self.from_ = pairs[:, 1], np.searchsorted(pairs[:, 0], np.arange(len(runs) + 1))
+        order = np.lexsort((begins, which))
+        # the items that have a window, and where it begins in them
+        self.items, self.places = item[order], (begins - first[item])[order]
+        self.from_ = np.searchsorted(which[order], np.arange(len(runs) + 1))
         chunks = ceil(size / each)
         shifts = np.array([self.bits * (each - 1 - j) for j in range(each)], np.uint64)
         wide = np.pad(runs, ((0, 0), (0, chunks * each - size))).reshape(len(runs), chunks, each).astype(np.uint64)
@@ -142,13 +145,44 @@ class Windows:
         return counts, text, at - begin[text], window
 
 
+    def longest(self, text: np.ndarray, word: np.ndarray, window: np.ndarray) -> np.ndarray:
+        """The longest match of each text with each item, from its occurrences sorted by text.
+
+        Columns: text, item, first word in the text, first word in the item, length.  Windows
+        that follow each other in both the text and the item are parts of one match.
+        """
+        found = [np.zeros((0, 5), np.int64)]
+        many = np.diff(self.from_)[window]
+        total, at = np.r_[0, np.cumsum(many)], 0
+        ends = np.r_[np.flatnonzero(np.diff(text)) + 1, len(text)]
+        while at < len(text):  # whole texts, about ``MATCHES`` places at a time
+            stop = int(ends[max(np.searchsorted(ends, at, side="right"), np.searchsorted(total[ends], total[at] + MATCHES, side="right") - 1)])
+            some = slice(at, stop)
+            which = np.repeat(np.arange(at, stop), many[some])
+            pair = np.arange(len(which)) - np.repeat(total[some] - total[at], many[some]) + self.from_[window[which]]
+            own, item, place, first = text[which], self.items[pair], self.places[pair], word[which]
+            order = np.lexsort((first, first - place, item, own))
+            own, item, place, first = own[order], item[order], place[order], first[order]
+            begins = np.r_[True, (np.diff(own) != 0) | (np.diff(item) != 0) | (np.diff(first) != 1) | (np.diff(place) != 1)]
+            begins = np.flatnonzero(begins[: len(own)])
+            length = np.diff(np.r_[begins, len(own)]) - 1 + self.length[window[which[order[begins]]]]
+            runs = np.stack([own[begins], item[begins], first[begins], place[begins], length], 1)
+            runs = runs[np.lexsort((runs[:, 3], runs[:, 2], -runs[:, 4], runs[:, 1], runs[:, 0]))]
+            found.append(runs[np.r_[True, (np.diff(runs[:, :2], axis=0) != 0).any(1)][: len(runs)]])
+            at = stop
+        return np.concatenate(found)
+
+
 def _lists(row: np.ndarray, values: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
     """Values sorted by row as one list for each of ``n`` rows."""
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(n + 1)), pa.int32()), pa.array(values, kind))
 
 
+MATCH = StructType([StructField("item_id", StringType()), *[StructField(c, IntegerType()) for c in ("word", "item_word", "length")]])
+
+
 def _search(docs: DataFrame, items: list[tuple[str | None, str | None]], size: int, block: int) -> DataFrame:
-    """Adds the word count, the hit words and the ids of the items found, for one block of items."""
+    """Adds the word count, the hit words and the longest match with each item, for one block of items."""
     names = np.array([i for i, _ in items], dtype=object)
     windows = Windows([text for _, text in items], size)
 
@@ -157,17 +191,14 @@ def _search(docs: DataFrame, items: list[tuple[str | None, str | None]], size: i
         length = windows.length[window]
         word = np.repeat(first - np.cumsum(length) + length, length) + np.arange(length.sum())
         hits = np.unique(np.repeat(text, length) << 32 | word)
-        seen = np.unique(text << 32 | window)
-        many = np.diff(windows.from_)[seen & 0xFFFFFFFF]
-        at = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - windows.from_[seen & 0xFFFFFFFF], many)
-        found = np.unique(np.repeat(seen >> 32, many) << 32 | windows.items[at])
-        return [
-            counts,
-            _lists(hits >> 32, hits & 0xFFFFFFFF, len(texts), pa.int32()),
-            _lists(found >> 32, names[found & 0xFFFFFFFF], len(texts), pa.string()),
-        ]
-
-    found = StructType([StructField("_n", LongType()), StructField(f"_hits{block}", ArrayType(IntegerType())), StructField(f"_items{block}", ArrayType(StringType()))])
+        order = np.argsort(text, kind="stable")
+        own, item, word, place, size = windows.longest(text[order], first[order], window[order]).T
+        columns = [pa.array(names[item], pa.string()), *(pa.array(x.astype(np.int32)) for x in (word, place, size))]
+        matches = pa.StructArray.from_arrays(columns, [f.name for f in MATCH])
+        begins = pa.array(np.searchsorted(own, np.arange(len(texts) + 1)), pa.int32())
+        return [counts, _lists(hits >> 32, hits & 0xFFFFFFFF, len(texts), pa.int32()), pa.ListArray.from_arrays(begins, matches)]
+
+    found = StructType([StructField("_n", LongType()), StructField(f"_hits{block}", ArrayType(IntegerType())), StructField(f"_matches{block}", ArrayType(MATCH))])
     return add_text_columns(docs, list(found), compute, max_bytes=SHARD_BYTES)
 
 
@@ -175,7 +206,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
     """Adds to each document what it shares with the benchmark.
 
     ``n_words``; ``hit_words``, the places of the words inside windows, counted from
-    0; ``item_ids``, the items with occurring windows, as text in ascending order;
+    0; ``matches``, the longest run of words shared with each item that has an occurring
+    window: ``item_id``, ``word`` and ``item_word``, where it begins in the document and in the
+    item, and ``length``; ``item_ids``, these items as text in ascending order;
     ``contaminated``, whether any word is hit.  Null or wordless texts share nothing.
     Items without an id hit words but aren't listed.
     """
@@ -186,11 +219,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> D
     for block in range(count):
         part = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         out = _search(out, [(r.item_id, r.text) for r in part.toLocalIterator()], window, block)
-    hits, items = (F.array_distinct(F.flatten(F.array(*[f"_{what}{b}" for b in range(count)]))) for what in ("hits", "items"))
-    out = out.withColumns(
-        {"n_words": F.col("_n"), "hit_words": F.array_sort(hits), "item_ids": F.array_sort(F.array_compact(items)), "contaminated": F.size(hits) > 0}
-    )
-    return out.drop("_n", *[f"_{what}{b}" for what in ("hits", "items") for b in range(count)])
+    hits, matches = (F.flatten(F.array(*[f"_{what}{b}" for b in range(count)])) for what in ("hits", "matches"))
+    hits, items = F.array_sort(F.array_distinct(hits)), F.array_sort(F.array_distinct(F.array_compact(F.transform(matches, lambda m: m["item_id"]))))
+    out = out.withColumns({"n_words": F.col("_n"), "hit_words": hits, "matches": matches, "item_ids": items, "contaminated": F.size(hits) > 0})
+    return out.drop("_n", *[f"_{what}{b}" for what in ("hits", "matches") for b in range(count)])
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13) -> DataFrame:

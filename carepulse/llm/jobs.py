@@ -102,6 +102,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256"),
         "contaminated",
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["length"])), F.lit(0)).alias("longest_match"),
     )
 
 

@@ -101,6 +101,23 @@ def test_benchmark_words_match_brute_force(spark, docs):
                     names |= windows[tuple(words[j : j + n])]
         assert (row.n_words, row.hit_words, row.item_ids) == (len(words), sorted(hits), sorted(names - {None}))
         assert row.contaminated == bool(hits)
+        assert {m.item_id: (m.length, m.word, m.item_word) for m in row.matches} == _longest(words, items)
+
+
+def _longest(words, items):
+    """Brute force: the longest run of words shared with each item, the first one of equal length."""
+    out = {}
+    for item, text in items:
+        own = (text or "").lower().replace(",", "").replace("!", "").split()
+        runs = []
+        for i, j in itertools.product(range(len(words)), range(len(own))):
+            n = next((n for n in range(len(own) - j) if i + n >= len(words) or words[i + n] != own[j + n]), len(own) - j)
+            if n >= min(10, len(own)):
+                runs.append((-n, i, j))
+        if runs:
+            n, i, j = min(runs)
+            out[item] = (-n, i, j)
+    return out
 
 
 def test_removing_contaminated_documents_keeps_columns(spark, docs):
