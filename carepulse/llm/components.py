@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
     state = None
     while True:
-        edges = stored(_star(_star(edges, large=True), large=False), "components")
+        edges = stored(_star(_star(edges, large=True), large=False), "components", edges)
         before, state = state, edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("decimal(20,0)"))).first()
         if state == before or not state[0]:
             break

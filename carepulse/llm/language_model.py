@@ -300,8 +300,9 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
     tokens, n_words = counted.agg(F.sum("n"), F.count("*")).first()
     model = Model(tokens or 0, n_words, 0.5, _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()))
     rng, letters, tables = np.random.default_rng(seed), Letters(), float(n_words)
+    words = None
     for sweep in range(SWEEPS):
-        words = stored(counted.join(_add(lone.unionByName(opened)), "word"), "seated-words")
+        words = stored(counted.join(_add(lone.unionByName(opened)), "word"), "seated-words", words)
         total, *few = words.agg(F.sum("customers"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
         model.customers, model.discount = total or 0, _discount(*few)
         state = State(letters, tables, seed + sweep)
@@ -322,7 +323,7 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
         if sweep >= SWEEPS - KEPT:
             model.states.append(state)
         if sweep < SWEEPS - 1:
-            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model.pair_discount, seed + sweep)), "opened-tables")
+            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model.pair_discount, seed + sweep)), "opened-tables", opened)
 
     known = stored(_word_chances(words, model, model.states), "word-chances")
     model.unseen = max(1e-12, 1 - (known.agg(F.sum("chance")).first()[0] or 0.0))

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.session import new_work_dir
 
+#: The folders written here, by the tables that read them.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
     """Writes ``df`` as a table in the shared work folder and reads it again.
 
     What follows reads the written files, so a lost executor costs no work
-    upstream and expensive columns are computed once.
+    upstream and expensive columns are computed once.  ``instead_of`` is a table
+    that nothing will read any more, such as the one of the round before; its files are
+    deleted if this function wrote them.
     """
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    if instead_of is not None and (old := _FOLDERS.pop(instead_of, None)):
+        _delete(df.sparkSession, old)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def _delete(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -178,7 +178,7 @@ def encode_vectors(vectors: DataFrame, parts: int = 16, entries: int = 64, round
                 found = [moved_bounds(cut[:, p], books[p], moved[p], fewer(Bounds(near[:, p].astype(np.int64), low[:, p], outer[:, p]), b)) for p in range(parts)]
                 yield _state_columns(batch.column("row"), cut, [f[0] for f in found], np.stack([f[1] for f in found], 1))
 
-        state = stored(state.mapInArrow(again, schema), "code-bounds")
+        state = stored(state.mapInArrow(again, schema), "code-bounds", state)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
