@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def row_fingerprint(columns: Sequence[str], timestamps: Collection[str] = ()) -> Column:
+def row_fingerprint(columns: Sequence[str], timestamps: Collection[str] = ("landed_at",)) -> Column:
     """SHA-256 of an unambiguous encoding of a row.
 
     Each value is written with its length in front (so separators inside
