@@ -16,7 +16,9 @@ small.  Predictions are averaged over samples.
 Counts, seating and scoring are distributed and cover the whole corpus.  The driver holds
 the letters' restaurants, whose number is bounded by the alphabets.  Texts are read in
 slices; a slice asks for each of its words and word pairs once, whatever the number of its
-documents that have it.
+documents that have it.  Word pairs far outnumber all else, so they are shuffled packed:
+their hashes are dealt to buckets of a bounded size, and a slice sends each bucket one row
+of arrays.  A task then reads what is known of its bucket and answers the slices in turn.
 """
 
 from __future__ import annotations
@@ -37,10 +39,13 @@ from carepulse.llm.text import SPACED, blocks, find_words, mix64, utf8
 CONTEXT = 3
 SWEEPS, KEPT = 4, 2
 SLICE_BYTES = 16 << 20
-HELD_BYTES = 32 << 20  # answers that a task adds up at a time
+BUCKET_TOKENS = 1_500_000  # on average; word pairs are dealt to buckets by hash
+JOINED_ROWS = 1 << 20  # word pairs that a task handles at a time
+COMMON_WORDS = 700_000  # most words that are sent to every task: two numbers each
 CONCENTRATION, LETTER_DISCOUNT = 1.0, 0.5
 _END = np.uint64(0x9E3779B97F4A7C15)  # the border of a text, as a word without letters
 _SPACE = np.uint32(32)
+_WORDS, _PAIRS, _ABOUT = range(3)  # what a packed row tells of
 
 
 def seat(rng: np.random.Generator, customers: np.ndarray, strength: np.ndarray, discount: float) -> np.ndarray:
@@ -146,6 +151,8 @@ class Model:
     words: int
     discount: float
     pair_discount: float
+    common: int  # words that occur so often are few enough for every task
+    buckets: int
     customers: int = 0  # of the restaurant for all words
     states: list[State] = field(default_factory=list)
     unseen: float = 1.0  # the probability of a word that the corpus doesn't have
@@ -202,12 +209,72 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), _spellings(data, start[some], end[some]), pa.array(np.diff(first))], ["word", "letters", "n"])
 
 
-def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count of each word after each other one in a slice."""
-    for _, _, words, before, *_ in _slices(batches):
-        order, first = _sorted(_pair_keys(before, words))
+def _cuts(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that sorted keys fall into, and where each one's keys begin and the last end."""
+    least = -(-(np.arange(1, buckets, dtype=object) << 64) // buckets)
+    cuts = np.r_[0, np.searchsorted(keys, least.astype(np.uint64)), len(keys)]
+    some = np.flatnonzero(np.diff(cuts))
+    return some, np.r_[cuts[some], len(keys)]
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """One row of bytes for the numbers between each two cuts."""
+    return _binary(np.ascontiguousarray(values).view(np.uint8), cuts * values.itemsize)
+
+
+def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
+    """The numbers of all rows in one array."""
+    data, first, last = _bytes(column)
+    return data[first[0] : last[-1]].view(kind) if len(first) else np.zeros(0, kind)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int = JOINED_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in larger batches."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= rows:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, n = [], 0
+    if n:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
+    """How often each word follows each other one."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, words, before, *_ in _slices(batches):
+            keys = _pair_keys(before, words)
+            order, first = _sorted(keys)
+            some = order[first[:-1]]
+            bucket, cuts = _cuts(keys[some], buckets)
+            columns = [_packed(x, cuts) for x in (before[some], words[some], np.diff(first))]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *columns], ["bucket", "context", "word", "n"])
+
+    def add(parts: list[tuple]) -> tuple:
+        context, word, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+        order, first = _sorted(_pair_keys(context, word))
         some = order[first[:-1]]
-        yield pa.RecordBatch.from_arrays([pa.array(before[some].view(np.int64)), pa.array(words[some].view(np.int64)), pa.array(np.diff(first))], ["context", "word", "n"])
+        return context[some], word[some], np.add.reduceat(n[order], first[:-1])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, new = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                parts.append(tuple(_unpacked(batch.column(c), t) for c, t in (("context", np.uint64), ("word", np.uint64), ("n", np.int64))))
+                new += len(parts[-1][0])
+            if new > max(JOINED_ROWS, len(parts[0][0]) if parts else 0):
+                parts, new = [add(parts)], 0
+        if parts:
+            context, word, n = add(parts)
+            order = np.argsort(context)  # equal neighbours take little room in the table
+            table = pa.table([context[order].view(np.int64), word[order].view(np.int64), n[order]], ["context", "word", "n"])
+            yield from table.to_batches(1 << 16)
+
+    dealt = texts.mapInArrow(count, "bucket int, context binary, word binary, n binary").repartitionById(buckets, F.col("bucket"))
+    return dealt.mapInArrow(merge, "context long, word long, n long")
 
 
 def _opened(context: np.ndarray, word: np.ndarray, tables: np.ndarray) -> pa.RecordBatch:
@@ -218,7 +285,7 @@ def _opened(context: np.ndarray, word: np.ndarray, tables: np.ndarray) -> pa.Rec
 
 
 def _one_table_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _gathered(batches):
         yield _opened(batch.column("context").to_numpy(), batch.column("word").to_numpy(), np.ones(batch.num_rows))
 
 
@@ -260,11 +327,28 @@ def _word_chances(words: DataFrame, model: Model, states: list[State]) -> DataFr
     return words.mapInArrow(chances, "word long, n long, chance double")
 
 
-def _seat_pairs(pairs: DataFrame, words: DataFrame, chances: DataFrame, discount: float, seed: int, samples: int = 0) -> DataFrame:
+def _look_up(pairs: DataFrame, on: str, words: DataFrame, value: str, common: int, fewest: int = 1) -> DataFrame:
+    """Adds a value of the word in column ``on`` to each pair.
+
+    Words that occur ``common`` times or more go to every task, so the pairs of frequent
+    words stay where they are; only those of rarer words are shuffled.  ``fewest`` is how
+    often any word of these pairs occurs at least.
+    """
+    own = words.select(F.col("word").alias(on), value, F.col("n").alias("_n"))
+    often = F.broadcast(own.where(F.col("_n") >= common).drop("_n"))
+    if common <= fewest:
+        return pairs.join(often, on)
+    found = pairs.join(often, on, "left").select(*pairs.columns, value)
+    rare = found.where(F.col(value).isNull()).drop(value).join(own.where(F.col("_n") < common).drop("_n"), on)
+    return found.where(F.col(value).isNotNull()).unionByName(rare)
+
+
+def _seat_pairs(pairs: DataFrame, words: DataFrame, chances: DataFrame, model: Model, seed: int, samples: int = 0) -> DataFrame:
     """Reseats repeated word pairs: the tables they open, or with ``samples`` each pair's mean number of tables."""
+    discount = model.pair_discount
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _gathered(batches):
             if batch.num_rows:
                 context, word, n, chance, followers = (batch.column(c).to_numpy() for c in ("context", "word", "n", "chance", "followers"))
                 rng = np.random.default_rng([seed, int(context[0]) & 0xFFFFFFFF, int(word[0]) & 0xFFFFFFFF])
@@ -274,7 +358,7 @@ def _seat_pairs(pairs: DataFrame, words: DataFrame, chances: DataFrame, discount
                 else:
                     yield _opened(context, word, drawn[0])
 
-    known = pairs.join(chances.select("word", "chance"), "word").join(words.select(F.col("word").alias("context"), "followers"), "context")
+    known = _look_up(_look_up(pairs, "word", chances, "chance", model.common, 2), "context", words, "followers", model.common, 2)
     return known.mapInArrow(run, "context long, word long, n long, tables double" if samples else _OPENED)
 
 
@@ -291,14 +375,16 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
     texts = texts.select("text")
     counted = texts.mapInArrow(_count_words, "word long, letters binary, n long")
     counted = stored(counted.groupBy("word").agg(F.first("letters").alias("letters"), F.sum("n").alias("n")), "word-counts")
-    pairs = texts.mapInArrow(_count_pairs, "context long, word long, n long")
-    pairs = stored(pairs.groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts")
+    powers = [1 << k for k in range(48)]
+    tokens, n_words, *at_least = counted.agg(F.sum("n"), F.count("*"), *[F.count_if(F.col("n") >= k) for k in powers]).first()
+    common = next((k for k, n in zip(powers, at_least, strict=True) if n <= COMMON_WORDS), powers[-1])
+    buckets = 1 + (tokens or 0) // BUCKET_TOKENS
+    pairs = stored(_count_pairs(texts, buckets), "pair-counts")
     once, several = pairs.where("n = 1"), pairs.where("n > 1")
     lone = stored(_add(once.mapInArrow(_one_table_each, _OPENED)), "lone-pairs")  # these always have one table
     opened = several.mapInArrow(_one_table_each, _OPENED)
 
-    tokens, n_words = counted.agg(F.sum("n"), F.count("*")).first()
-    model = Model(tokens or 0, n_words, 0.5, _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()))
+    model = Model(tokens or 0, n_words, 0.5, _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()), common, buckets)
     rng, letters, tables = np.random.default_rng(seed), Letters(), float(n_words)
     words = None
     for sweep in range(SWEEPS):
@@ -323,19 +409,21 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
         if sweep >= SWEEPS - KEPT:
             model.states.append(state)
         if sweep < SWEEPS - 1:
-            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model.pair_discount, seed + sweep)), "opened-tables", opened)
+            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model, seed + sweep)), "opened-tables", opened)
 
     known = stored(_word_chances(words, model, model.states), "word-chances")
     model.unseen = max(1e-12, 1 - (known.agg(F.sum("chance")).first()[0] or 0.0))
-    seated = stored(_seat_pairs(several, words, known, model.pair_discount, seed + SWEEPS, KEPT), "seated-pairs")
+    seated = stored(_seat_pairs(several, words, known, model, seed + SWEEPS, KEPT), "seated-pairs")
     after = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     tables = F.coalesce("tables", F.lit(0.0)) + F.coalesce("followers", F.lit(0))
     left = (CONCENTRATION + model.pair_discount * tables) / (CONCENTRATION + F.col("n"))
     known = stored(known.join(after, "word", "left").join(lone.select("word", "followers"), "word", "left").select("word", "n", "chance", left.alias("left")), "known-words")
     seated = seated.unionByName(once.withColumn("tables", F.lit(1.0)))
-    seated = seated.join(known.select("word", "chance"), "word").join(known.select(F.col("word").alias("context"), "left", F.col("n").alias("total")), "context")
-    own = (F.col("n") - model.pair_discount * F.col("tables")) / (CONCENTRATION + F.col("total"))
-    return model, known, seated.select("context", "word", F.log10(1 + own / (F.col("left") * F.col("chance"))).alias("gain"))
+    # a pair's own share is over what its context leaves and all its customers
+    share = known.select("word", "n", (1 / (F.col("left") * (CONCENTRATION + F.col("n")))).alias("share"))
+    seated = _look_up(_look_up(seated, "word", known, "chance", common), "context", share, "share", common)
+    own = (F.col("n") - model.pair_discount * F.col("tables")) * F.col("share")
+    return model, known, seated.select("context", "word", F.log10(1 + own / F.col("chance")).alias("gain"))
 
 
 def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
@@ -350,67 +438,91 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     model, words, pairs = fit_model(docs.where("not held_out"), seed)
     docs = docs.select("doc_id", "text", "held_out")
     id_type = docs.select("doc_id").limit(0).toArrow().schema.field(0).type
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    names = ["context", "word", "slice", "places", "about"]  # rows about words have no context; one row tells a slice's documents
+    id_name = docs.schema["doc_id"].dataType.simpleString()
+    buckets, names = model.buckets, ["bucket", "slice", "kind", "keys", "counts", "values"]
+    schema = "bucket int, slice long, kind int, keys binary, counts binary, values binary"
+
+    def rows(keys: np.ndarray, own: int, kind: int, counts: np.ndarray, values: np.ndarray, first: np.ndarray | None = None) -> pa.RecordBatch:
+        """A row for each bucket of sorted keys; ``first`` tells where each key's values begin, if not one each."""
+        bucket, cuts = _cuts(keys, buckets)
+        columns = _packed(keys, cuts), _packed(counts, cuts), _packed(values, cuts if first is None else first[cuts])
+        return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *(pa.array(np.full(len(bucket), x, t)) for x, t in ((own, np.int64), (kind, np.int32))), *columns], names)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What is known of words and pairs; these rows come before all slices."""
+        for batch in _gathered(batches):
+            paired = batch.column("context").is_valid().to_numpy(False)
+            context, word = (batch.column(c).fill_null(0).to_numpy().view(np.uint64) for c in ("context", "word"))
+            for kind, some in ((_WORDS, ~paired), (_PAIRS, paired)):
+                keys = _pair_keys(context[some], word[some]) if kind == _PAIRS else word[some]
+                order = np.argsort(keys)
+                counts = np.zeros(len(keys), np.uint8) if kind == _PAIRS else batch.column("n").to_numpy()[some][order]
+                yield rows(keys[order], -1, kind, counts, batch.column("score").to_numpy()[some][order].astype(np.float32 if kind == _PAIRS else float))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The places of each word and pair of a slice, and its documents."""
         part = TaskContext.get().partitionId() << 32
-        for i, (batch, _, hashes, before, rows, _, _) in enumerate(_slices(batches)):
-            for keys, paired in ((hashes, False), (_pair_keys(before, hashes), True)):
+        for i, (batch, _, hashes, before, places, _, _) in enumerate(_slices(batches)):
+            for kind, keys in ((_WORDS, hashes), (_PAIRS, _pair_keys(before, hashes))):
                 order, first = _sorted(keys)
-                some, n = order[first[:-1]], len(first) - 1
-                context = pa.array(before[some].view(np.int64)) if paired else pa.nulls(n, pa.int64())
-                places = _binary(rows[order].astype(np.uint16).view(np.uint8), first * 2)
-                yield pa.RecordBatch.from_arrays([context, pa.array(hashes[some].view(np.int64)), pa.array(np.full(n, part + i)), places, pa.array(np.zeros(n, bool))], names)
-            own = mix64(np.array([part + i], np.uint64)).view(np.int64)  # spreads the slices' own rows
+                yield rows(keys[order[first[:-1]]], part + i, kind, np.diff(first).astype(np.uint32), places[order].astype(np.uint16), first)
             documents = pa.BufferOutputStream()
             with pa.ipc.new_stream(documents, (about := batch.select(["doc_id", "held_out"])).schema) as stream:
                 stream.write_batch(about)
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.array(own), pa.array([part + i]), pa.array([documents.getvalue().to_pybytes()]), pa.array([True])], names)
+            at = int(mix64(np.array([part + i], np.uint64))[0]) % buckets
+            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part + i]), pa.array([_ABOUT], pa.int32()), pa.array([documents.getvalue().to_pybytes()]), *[pa.array([b""])] * 2], names)
 
     tokens, unseen, base = model.tokens, np.log10(model.unseen), np.log10(model.tokens + model.words + 1)
     sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
     columns = ["slice", "row", "doc_id", "held_out", *sums]
 
-    def totals(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        """Adds up the answers for each document; also returns the documents told of."""
-        for own, data in zip(*(table.filter(table["about"])[c].to_pylist() for c in ("slice", "places")), strict=True):
-            told = pa.ipc.open_stream(data).read_all().combine_chunks()
-            ids, held = (pa.concat_arrays(told[c].chunks) for c in ("doc_id", "held_out"))
-            n = len(ids)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), ids, held, *[pa.array(np.zeros(n, t)) for t in (int, int, float, float)]], columns)
-        table = table.filter(pc.invert(table["about"])).combine_chunks()
-        if not len(table):
-            return
-        data, first, last = _bytes(table["places"].chunk(0))
-        slices, at = np.unique(table["slice"].to_numpy(), return_inverse=True)
-        each = (last - first) // 2
-        place, at = np.unique((np.repeat(at, each) << 16) | data[first[0] : last[-1]].view(np.uint16), return_inverse=True)
-        word, seen = table["context"].is_null().to_numpy(), table["n"].fill_null(0).to_numpy()
-        score = np.where(word & (seen == 0), unseen, table["score"].fill_null(0).to_numpy())
-        count, known, plain, full = (np.bincount(at, np.repeat(v, each)) for v in (word, word & (seen > 0), word * (np.log10(seen + 1.0) - base), score))
-        found = [slices[place >> 16], (place & 0xFFFF).astype(np.int32)], [count.astype(int), known.astype(int), plain, full]
-        yield pa.RecordBatch.from_arrays([*map(pa.array, found[0]), pa.nulls(len(place), id_type), pa.nulls(len(place), pa.bool_()), *map(pa.array, found[1])], columns)
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+    def sorted_answers(told: list[pa.RecordBatch], kind: int) -> tuple[np.ndarray, ...]:
+        kinds = np.uint64, np.uint8 if kind == _PAIRS else np.int64, np.float32 if kind == _PAIRS else float
+        own = [b.filter(pc.equal(b["kind"], kind)) for b in told]
+        keys, counts, scores = (np.concatenate([np.zeros(0, t), *[_unpacked(b[c], t) for b in own]]) for c, t in zip(names[3:], kinds, strict=True))
+        order = np.argsort(keys)
+        # a last entry that no key meets, for what isn't known
+        return keys[order], np.r_[counts[order], 0], np.r_[scores[order], unseen if kind == _WORDS else 0]
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        told, known = [], {}
         for batch in batches:
-            held.append(batch)
-            size += batch.nbytes
-            if size >= HELD_BYTES:
-                yield from totals(pa.Table.from_batches(held))
-                held, size = [], 0
-        if held:
-            yield from totals(pa.Table.from_batches(held))
-
-    pair = F.xxhash64("context", "word").alias("key")
+            if (first := batch.filter(pc.less(batch["slice"], 0))).num_rows:
+                told.append(first)
+            batch = batch.filter(pc.greater_equal(batch["slice"], 0))
+            if not batch.num_rows:
+                continue
+            known = known or {kind: sorted_answers(told, kind) for kind in (_WORDS, _PAIRS)}
+            told = []
+            about = batch.filter(pc.equal(batch["kind"], _ABOUT))
+            for own, data in zip(about["slice"].to_pylist(), about["keys"].to_pylist(), strict=True):
+                found = pa.ipc.open_stream(data).read_all().combine_chunks()
+                n = len(found)
+                ids, held = (pa.concat_arrays(found[c].chunks) for c in ("doc_id", "held_out"))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(n, own)), pa.array(np.arange(n, dtype=np.int32)), ids, held, *[pa.array(np.zeros(n, t)) for t in (int, int, float, float)]], columns)
+            for kind, (keys, seen, score) in known.items():
+                asked = batch.filter(pc.equal(batch["kind"], kind))
+                if not asked.num_rows:
+                    continue
+                wanted, each = _unpacked(asked["keys"], np.uint64), _unpacked(asked["counts"], np.uint32)
+                at = np.searchsorted(keys, wanted)
+                at[np.r_[keys, np.uint64(0)][at] != wanted] = len(keys)
+                data, start, end = _bytes(asked["values"])
+                slices, which = np.unique(asked["slice"].to_numpy(), return_inverse=True)
+                place, to = np.unique((np.repeat(which, (end - start) // 2) << 16) | data[start[0] : end[-1]].view(np.uint16), return_inverse=True)
+                add = lambda values: np.bincount(to, np.repeat(values, each), len(place))
+                zero, full = np.zeros(len(place)), add(score[at])
+                count, some, plain = (np.bincount(to), add(seen[at] > 0), add(np.log10(seen[at] + 1.0) - base)) if kind == _WORDS else (zero, zero, zero)
+                arrays = slices[place >> 16], (place & 0xFFFF).astype(np.int32), count.astype(int), some.astype(int), plain, full
+                arrays = [pa.array(x) for x in arrays]
+                yield pa.RecordBatch.from_arrays([*arrays[:2], pa.nulls(len(place), id_type), pa.nulls(len(place), pa.bool_()), *arrays[2:]], columns)
+
     # each word is once the one before: what it leaves counts with its own chance
-    answers = words.select(F.col("word").alias("key"), "n", F.log10(F.col("chance") * F.col("left")).alias("score"))
-    answers = answers.unionByName(pairs.select(pair, F.lit(0).cast("long").alias("n"), F.col("gain").alias("score")))
-    asked = docs.mapInArrow(ask, "context long, word long, slice long, places binary, about boolean")
-    asked = asked.select(F.when(F.col("context").isNull(), F.col("word")).otherwise(pair).alias("key"), "context", "slice", "places", "about")
-    answered = asked.join(answers, "key", "left").drop("key")
-    schema = f"slice long, row int, doc_id {kind}, held_out boolean, " + ", ".join(f"{c} {t}" for c, t in sums.items())
-    out = answered.mapInArrow(add_up, schema).groupBy("slice", "row")
+    answers = words.select(F.lit(None).cast("long").alias("context"), "word", "n", F.log10(F.col("chance") * F.col("left")).alias("score"))
+    answers = answers.unionByName(pairs.select("context", "word", F.lit(0).cast("long").alias("n"), F.col("gain").alias("score")))
+    dealt = answers.mapInArrow(tell, schema).unionByName(docs.mapInArrow(ask, schema))
+    dealt = dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("slice")
+    made = f"slice long, row int, doc_id {id_name}, held_out boolean, " + ", ".join(f"{c} {t}" for c, t in sums.items())
+    out = dealt.mapInArrow(answer, made).groupBy("slice", "row")
     out = out.agg(*[F.first(c, True).alias(c) for c in ("doc_id", "held_out")], *[F.sum(c).alias(c) for c in sums])
     return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from carepulse.session import new_work_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 #: The folders written here, by the tables that read them.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -21,7 +25,8 @@ def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) ->
     deleted if this function wrote them.
     """
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with _shuffles_deleted(df.sparkSession):
+        df.write.parquet(path)
     if instead_of is not None and (old := _FOLDERS.pop(instead_of, None)):
         _delete(df.sparkSession, old)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
@@ -29,6 +34,20 @@ def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) ->
     return table
 
 
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries that run meanwhile go as soon as the query has ended."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+
+
 def _delete(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
