@@ -41,7 +41,7 @@ SWEEPS, KEPT = 4, 2
 SLICE_BYTES = 16 << 20
 BUCKET_TOKENS = 1_500_000  # on average; word pairs are dealt to buckets by hash
 JOINED_ROWS = 1 << 20  # word pairs that a task handles at a time
-COMMON_WORDS = 700_000  # most words that are sent to every task: two numbers each
+COMMON_WORDS = 200_000  # most words that are sent to every task: two numbers each
 CONCENTRATION, LETTER_DISCOUNT = 1.0, 0.5
 _END = np.uint64(0x9E3779B97F4A7C15)  # the border of a text, as a word without letters
 _SPACE = np.uint32(32)
