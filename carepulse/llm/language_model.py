@@ -41,7 +41,7 @@ SWEEPS, KEPT = 4, 2
 SLICE_BYTES = 16 << 20
 BUCKET_TOKENS = 1_500_000  # on average; word pairs are dealt to buckets by hash
 JOINED_ROWS = 1 << 20  # word pairs that a task handles at a time
-COMMON_WORDS = 200_000  # most words that are sent to every task: two numbers each
+COMMON_WORDS = 350_000  # most words that are sent to every task: two numbers each
 CONCENTRATION, LETTER_DISCOUNT = 1.0, 0.5
 _END = np.uint64(0x9E3779B97F4A7C15)  # the border of a text, as a word without letters
 _SPACE = np.uint32(32)
@@ -418,12 +418,13 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
     tables = F.coalesce("tables", F.lit(0.0)) + F.coalesce("followers", F.lit(0))
     left = (CONCENTRATION + model.pair_discount * tables) / (CONCENTRATION + F.col("n"))
     known = stored(known.join(after, "word", "left").join(lone.select("word", "followers"), "word", "left").select("word", "n", "chance", left.alias("left")), "known-words")
-    seated = seated.unionByName(once.withColumn("tables", F.lit(1.0)))
+    every = seated.unionByName(once.withColumn("tables", F.lit(1.0)))
     # a pair's own share is over what its context leaves and all its customers
     share = known.select("word", "n", (1 / (F.col("left") * (CONCENTRATION + F.col("n")))).alias("share"))
-    seated = _look_up(_look_up(seated, "word", known, "chance", common), "context", share, "share", common)
+    every = _look_up(_look_up(every, "word", known, "chance", common), "context", share, "share", common)
     own = (F.col("n") - model.pair_discount * F.col("tables")) * F.col("share")
-    return model, known, seated.select("context", "word", F.log10(1 + own / F.col("chance")).alias("gain"))
+    gains = every.select("context", "word", F.log10(1 + own / F.col("chance")).cast("float").alias("gain"))
+    return model, known, stored(gains, "pair-gains", pairs, seated)
 
 
 def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:

@@ -16,19 +16,20 @@ _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def stored(df: DataFrame, purpose: str, instead_of: DataFrame | None = None) -> DataFrame:
+def stored(df: DataFrame, purpose: str, *instead_of: DataFrame | None) -> DataFrame:
     """Writes ``df`` as a table in the shared work folder and reads it again.
 
     What follows reads the written files, so a lost executor costs no work
-    upstream and expensive columns are computed once.  ``instead_of`` is a table
-    that nothing will read any more, such as the one of the round before; its files are
-    deleted if this function wrote them.
+    upstream and expensive columns are computed once.  ``instead_of`` are
+    tables that nothing will read any more, such as the one of the round before; their
+    files are deleted if this function wrote them.
     """
     path = new_work_dir(df.sparkSession, purpose)
     with _shuffles_deleted(df.sparkSession):
         df.write.parquet(path)
-    if instead_of is not None and (old := _FOLDERS.pop(instead_of, None)):
-        _delete(df.sparkSession, old)
+    for old in instead_of:
+        if old is not None and (folder := _FOLDERS.pop(old, None)):
+            _delete(df.sparkSession, folder)
     table = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[table] = path
     return table
