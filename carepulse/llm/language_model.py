@@ -417,7 +417,7 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
     after = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
     tables = F.coalesce("tables", F.lit(0.0)) + F.coalesce("followers", F.lit(0))
     left = (CONCENTRATION + model.pair_discount * tables) / (CONCENTRATION + F.col("n"))
-    known = stored(known.join(after, "word", "left").join(lone.select("word", "followers"), "word", "left").select("word", "n", "chance", left.alias("left")), "known-words")
+    known = stored(known.join(after, "word", "left").join(lone.select("word", "followers"), "word", "left").select("word", "n", "chance", left.alias("left")), "known-words", known, counted, words, lone, opened)
     every = seated.unionByName(once.withColumn("tables", F.lit(1.0)))
     # a pair's own share is over what its context leaves and all its customers
     share = known.select("word", "n", (1 / (F.col("left") * (CONCENTRATION + F.col("n")))).alias("share"))
