@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from carepulse.plans import jobs, models
@@ -65,6 +66,16 @@ def test_penalty_risk_uses_earlier_years_only(spark):
     assert all(abs(again[r["facility_id"]] - r["risk"]) < 1e-6 for r in found)
 
 
+def test_penalty_risk_in_a_session_that_has_observed_metrics(spark):
+    """Such a session can't be sent to tasks, so nothing that scores hospitals may hold it."""
+    spark.range(3).observe(Observation("seen"), F.count("*").alias("n")).collect()
+    rows = [(year, f"{i:06d}", "c0", 0.8 + i / 20) for year in (2023, 2024, 2025) for i in range(10)]
+    table = spark.createDataFrame(rows, "fiscal_year int, facility_id string, measure_name string, excess_readmission_ratio double")
+    found = models.penalty_risk_model(table).orderBy("facility_id").collect()
+    assert [r["predicted"] for r in found] == [i > 4 for i in range(10)]
+    assert all(0 < r["risk"] < 1 for r in found)
+
+
 @pytest.mark.parametrize("name", ["hospital_peer_groups", "star_rating_model", "rating_imputation", "penalty_risk_model"])
 def test_models_on_odd_rows(spark, odd_dir, name):
     assert getattr(jobs, name)(spark, odd_dir).count() > 0
