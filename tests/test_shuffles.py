@@ -27,7 +27,7 @@ def test_current_scores_take_one_shuffle(spark, sf_small):
     assert plan.count("Exchange ") == 1 and "Aggregate" not in below_shuffle(found)[0]
 
 
-JOBS = ["measure_benchmarks", "score_anomaly_detection", "hospital_profiles"]
+JOBS = ["measure_benchmarks", "score_anomaly_detection", "hospital_profiles", "raw_duplicate_report"]
 
 
 @pytest.mark.parametrize("name", JOBS)
