@@ -7,7 +7,9 @@
    border of another cell visit that cell too, and no pair is lost.
 3. Within a cell, cosines are matrix products of the vectors at home there with all that
    are there; double precision decides.  Cells too large for a task are cut into blocks that meet
-   two by two.  Tasks return the number of links of each vector and links enough to connect
+   two by two, some of the blocks at a time, so that the disk space for shuffled copies grows
+   with the vectors only.  Where cells would take more copies than blocks alone, there is one
+   cell.  Tasks return the number of links of each vector and links enough to connect
    what is connected.
 
 Null vectors, vectors with null or non-finite parts, and zero vectors link with nothing.
@@ -32,6 +34,8 @@ from carepulse.operators.sized_join import join_narrow
 BLOCK_NUMBERS, COSINES = 2**21, 2**21
 #: Vectors per cell on average, the most cells, and sampled vectors per cell for the fit.
 CELL_VECTORS, MOST_CELLS, SAMPLED = 4096, 8192, 20
+#: Copies of a vector that are shuffled at a time, on average.
+ROUND_COPIES = 2
 _LINKS = "a long, b long, links long"
 
 
@@ -65,6 +69,20 @@ def nearby_cells(vectors: np.ndarray, centres: np.ndarray, margin: float) -> tup
     return home, there
 
 
+def worthwhile_cells(sample: np.ndarray, centres: np.ndarray, margin: float, total: int, block: int) -> tuple[np.ndarray, float]:
+    """The centres, or only one if their cells part too little; and how many copies of a vector they take.
+
+    A vector is copied to each cell it visits, and there to each block of the cell.
+    Vectors without clusters visit most cells, so that one cell for all takes fewer copies.
+    """
+    if len(centres) > 1:
+        visits = sum(nearby_cells(sample[at : at + 512], centres, margin)[1].sum(0) for at in range(0, len(sample), 512)) / len(sample)
+        copies = float((visits * np.ceil(visits * total / block)).sum())
+        if copies <= ceil(total / block):
+            return centres, copies
+    return centres[:1], ceil(total / block)
+
+
 def _cells(centres: np.ndarray, margin: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A row for each cell that a vector lives in or visits."""
 
@@ -197,16 +215,23 @@ def embedding_groups(vectors: DataFrame, similarity: float = 0.9) -> DataFrame:
     cells = min(MOST_CELLS, ceil(total / CELL_VECTORS))
     share = ceil(min(1.0, SAMPLED * cells / total) * 1_000_000) if cells > 1 else 0
     sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < share) if share else sets.limit(1)
-    centres = fit_centres(_unit(sample.select("embedding").toArrow()["embedding"].combine_chunks()), cells)
+    sample = _unit(sample.select("embedding").toArrow()["embedding"].combine_chunks())
+    margin, block = border_margin(similarity), max(1024, BLOCK_NUMBERS // longest)
+    centres, copies = worthwhile_cells(sample, fit_centres(sample, cells), margin, total, block)
 
     kind = sets.schema["embedding"].dataType.simpleString()
     schema = f"cell int, node long, copies long, embedding {kind}, home int, cells array<int>"
-    placed = sets.mapInArrow(_cells(centres, border_margin(similarity)), schema)
-    placed = in_blocks(placed, "cell", "node", max(1024, BLOCK_NUMBERS // longest))
+    placed = sets.mapInArrow(_cells(centres, margin), schema)
+    placed = in_blocks(placed, "cell", "node", block)
     placed = placed.withColumns({"i": F.col("part")[0], "j": F.col("part")[1]}).drop("part")
     keys = ["cell", "i", "j"]
-    found = placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(keys, similarity), _LINKS)
-    found = stored(found, "cosine-links")
+    rounds = ceil(copies / ROUND_COPIES)
+    found = None
+    for turn in range(rounds):
+        now = placed.where((F.col("cell") + F.col("i") + F.col("j")) % rounds == turn)
+        links = now.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_compare(keys, similarity), _LINKS)
+        links = stored(links, "cosine-links")  # deletes what was shuffled for it
+        found = found.unionByName(links) if found else links
     counts = found.where("links is not null").groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
 

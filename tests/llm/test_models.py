@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,6 +173,35 @@ def test_links_over_cells_and_blocks_are_counted_once(spark, monkeypatch):
     assert all(found[int(i)].component_id == found[int(j)].component_id for i, j in np.argwhere(linked)[::7])
 
 
+def test_vectors_without_clusters_are_shuffled_a_few_copies_at_a_time(spark, monkeypatch):
+    """However many blocks have to meet, no comparison step takes more than a few copies of the table."""
+
+    def count_rows(keys, similarity):
+        def run(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([sum(b.num_rows for b in batches)]), *[pa.nulls(1, pa.int64())] * 2], ["a", "b", "links"])
+
+        return run
+
+    steps, store = [], embeddings.stored
+
+    def seen(df, purpose, *old):
+        table = store(df, purpose, *old)
+        if purpose == "cosine-links":
+            steps.append(table.agg(F.sum("a")).first()[0])
+        return table
+
+    monkeypatch.setattr(embeddings, "CELL_VECTORS", 500)
+    monkeypatch.setattr(embeddings, "BLOCK_NUMBERS", 0)
+    x = np.random.default_rng(6).normal(size=(7000, 32))
+    table = spark.createDataFrame([(i, row) for i, row in enumerate(x.tolist())], "vec_id long, embedding array<double>")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    found = embeddings.embedding_groups(table, 0.7).orderBy("vec_id").collect()
+    assert [r.n_links for r in found] == ((x @ x.T >= 0.7).sum(1) - 1).tolist()
+    monkeypatch.setattr(embeddings, "_compare", count_rows)
+    monkeypatch.setattr(embeddings, "stored", seen)
+    embeddings.embedding_groups(table, 0.7)
+    assert sum(steps) == 7 * 7000 and max(steps) <= 3 * 7000
+
 
 def test_tables_without_usable_vectors(spark):
     none = spark.createDataFrame([(1, None), (2, [0.0, 0.0])], "vec_id long, embedding array<float>")
