@@ -36,3 +36,10 @@ def test_rows_are_not_combined_before_their_shuffle(spark, sf_small, monkeypatch
         monkeypatch.setattr(module, "reliable_checkpoint", lambda df: df)
     parts = below_shuffle(getattr(jobs, name)(spark, sf_small))
     assert parts and not any("Aggregate" in part for part in parts)
+
+
+@pytest.mark.parametrize("name", ["hospital_profiles"])
+def test_only_needed_columns_of_timely_care_are_shuffled(spark, sf_small, monkeypatch, name):
+    monkeypatch.setattr(anomalies, "reliable_checkpoint", lambda df: df)
+    parts = [part for part in below_shuffle(getattr(jobs, name)(spark, sf_small)) if "landed_at" in part]
+    assert parts and not any(column in part for part in parts for column in ("facility_name", "footnote", "sample"))
