@@ -23,6 +23,9 @@ from carepulse.streaming.sources import TIMELY_SCHEMA
 
 TIMELY_COLUMNS = [f.name for f in TIMELY_SCHEMA.fields]
 
+#: What is kept of a version, in the order in which versions are compared.
+_VERSION = ["landed_at", "score", "sample", "footnote"]
+
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
@@ -170,31 +173,20 @@ def read_routed(spark: SparkSession, main_table: str, quarantine_table: str) ->
     return main.unionByName(quarantined).select(*TIMELY_COLUMNS, "route", "reason")
 
 
-def latest_scores_state(arrivals: DataFrame) -> DataFrame:
-    """Streaming aggregation keeping, per measurement, the version landed
+def measurement_summaries(arrivals: DataFrame) -> DataFrame:
+    """What a batch of arrivals tells of each measurement: the version landed
     last (ties to the greatest score text), the number of versions and the
     distinct score texts.
 
-    A late-arriving older version loses the comparison and never replaces a
-    newer one.  The per-measurement score set is bounded by the distinct
-    scores one measurement ever takes (streaming aggregations do not support
-    exact distinct counts directly).
+    Summaries of several batches add up to that of all their rows, whatever
+    the order of arrival.  Rows are shuffled once by measurement, as nearly
+    every row is a measurement of its own.
     """
-    rows = arrivals.withColumn("facility_id", pad_identifier("facility_id"))
-    best = F.max(F.struct("landed_at", "score", "sample", "footnote", "facility_name", "state")).alias("_best")
-    return rows.groupBy(*MEASUREMENT_KEY).agg(
-        best,
+    rows = arrivals.select(pad_identifier("facility_id").alias("facility_id"), *MEASUREMENT_KEY[1:], *_VERSION)
+    return rows.repartition(*MEASUREMENT_KEY).groupBy(*MEASUREMENT_KEY).agg(
+        F.max(F.struct(*_VERSION)).alias("latest"),
         F.count(F.lit(1)).alias("versions"),
-        F.collect_set("score").alias("_scores"),
-    ).select(
-        *MEASUREMENT_KEY,
-        F.col("_best.score").alias("score"),
-        F.col("_best.sample").alias("sample"),
-        F.col("_best.footnote").alias("footnote"),
-        F.col("_best.landed_at").alias("landed_at"),
-        parse_decimal(F.col("_best.score")).alias("score_numeric"),
-        F.col("versions").cast("long").alias("versions"),
-        F.size("_scores").cast("long").alias("distinct_scores"),
+        F.collect_set("score").alias("scores"),
     )
 
 
@@ -205,20 +197,33 @@ def upsert_latest_scores(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Maintain the current-version table of timely measurements as rows
-    arrive (update mode into an idempotent per-batch change log)."""
+    """Maintain the current-version table of timely measurements as rows arrive.
+
+    The state of every measurement is kept in the table, as the summaries of
+    each micro-batch, so no executor holds it in memory between batches.  A
+    batch replayed after a restart replaces its own summaries, and nothing is
+    counted twice.
+    """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, table, batch_id)
+        changelog.write_batch(measurement_summaries(batch), table, batch_id)
 
-    writer = (
-        latest_scores_state(arrivals)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    writer = arrivals.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish)
     return _trigger(writer, available_now, processing_time).start()
 
 
 def read_latest_scores(spark: SparkSession, table: str) -> DataFrame:
     """The current-version table maintained by ``upsert_latest_scores``."""
-    return changelog.read_current(spark, table, MEASUREMENT_KEY, LATEST_SCORE_COLUMNS)
+    known = spark.read.parquet(table)
+    if changelog.batch_count(known) > 1:  # one batch has a single row per measurement
+        known = known.repartition(*MEASUREMENT_KEY).groupBy(*MEASUREMENT_KEY).agg(
+            F.max("latest").alias("latest"),
+            F.sum("versions").alias("versions"),
+            F.array_distinct(F.flatten(F.collect_list("scores"))).alias("scores"),
+        )
+    return known.select(
+        *MEASUREMENT_KEY,
+        *[F.col("latest")[c].alias(c) for c in ("score", "sample", "footnote", "landed_at")],
+        parse_decimal(F.col("latest.score")).alias("score_numeric"),
+        "versions",
+        F.size("scores").cast("long").alias("distinct_scores"),
+    ).select(*LATEST_SCORE_COLUMNS)

@@ -128,6 +128,23 @@ def test_latest_scores_ignore_older_versions_arriving_late(spark, scratch_root):
     assert (hot["score"], hot["versions"], hot["distinct_scores"]) == ("135", 3, 2)
 
 
+def test_latest_scores_keep_their_state_in_the_table(spark, scratch_root):
+    root, inbox = _landing(scratch_root)
+    rows = _timely_rows()
+    table, cp = os.path.join(root, "current"), os.path.join(root, "cp")
+    for name, some in (("a.parquet", rows[:3]), ("b.parquet", rows[3:])):
+        _write_file(spark, inbox, name, some, TIMELY_SCHEMA)
+        query = stream_timely.upsert_latest_scores(read_arrivals(spark, inbox, TIMELY_SCHEMA), table, cp)
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == len(some) and not query.lastProgress["stateOperators"]
+    # as if the second run had stopped before it could note that its batch was done
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(cp, "commits", name))
+    stream_timely.upsert_latest_scores(read_arrivals(spark, inbox, TIMELY_SCHEMA), table, cp).awaitTermination()
+    batch = timely_latest_scores(spark.createDataFrame(rows, TIMELY_SCHEMA))
+    assert _sorted(stream_timely.read_latest_scores(spark, table).collect()) == _sorted(batch.collect())
+
+
 def test_listing_merge_matches_batch_upsert_in_any_arrival_order(spark, scratch_root):
     # made-up listing rows and re-releases for the test
     base_rows = [
