@@ -38,7 +38,7 @@ def test_rows_are_not_combined_before_their_shuffle(spark, sf_small, monkeypatch
     assert parts and not any("Aggregate" in part for part in parts)
 
 
-@pytest.mark.parametrize("name", ["hospital_profiles"])
+@pytest.mark.parametrize("name", ["score_anomaly_detection", "hospital_profiles"])
 def test_only_needed_columns_of_timely_care_are_shuffled(spark, sf_small, monkeypatch, name):
     monkeypatch.setattr(anomalies, "reliable_checkpoint", lambda df: df)
     parts = [part for part in below_shuffle(getattr(jobs, name)(spark, sf_small)) if "landed_at" in part]
