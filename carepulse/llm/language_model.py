@@ -39,6 +39,7 @@ from carepulse.llm.text import SPACED, blocks, find_words, mix64, utf8
 CONTEXT = 3
 SWEEPS, KEPT = 4, 2
 SLICE_BYTES = 16 << 20
+COUNTED_BYTES = 8 << 20  # slices whose words are counted; Spark adds them up before the shuffle
 BUCKET_TOKENS = 1_500_000  # on average; word pairs are dealt to buckets by hash
 JOINED_ROWS = 1 << 20  # word pairs that a task handles at a time
 COMMON_WORDS = 350_000  # most words that are sent to every task: two numbers each
@@ -167,18 +168,22 @@ def _lower(data: np.ndarray) -> np.ndarray:
     return np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each slice: the batch, its bytes, and of every word the hash, the one before, the document and the span."""
+def _slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of documents.  Who reads them handles each in a call of its own, whose arrays go with it."""
     for whole in batches:
-        for batch in blocks(whole, "text", SLICE_BYTES, 1 << 16):
-            words, (data, _) = find_words(batch.column("text"), SPACED), utf8(batch.column("text"))
-            n = batch.num_rows
-            new = np.diff(words.row, prepend=-1) != 0
-            before = np.where(new, _END, np.r_[_END, words.hash][:-1])
-            last, ends = np.full(n, _END), np.flatnonzero(np.r_[new[1:], True][: len(new)])
-            last[words.row[ends]] = words.hash[ends]
-            none = np.zeros(n, int)
-            yield batch, _lower(data), np.r_[words.hash, np.full(n, _END)], np.r_[before, last], np.r_[words.row, np.arange(n)], np.r_[words.start, none], np.r_[words.end, none]
+        yield from blocks(whole, "text", max_bytes, 1 << 16)
+
+
+def _tokens(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every word of a slice and every end of a text: the hash, the one before and the document."""
+    hashes, rows, *_ = find_words(batch.column("text"), SPACED)
+    n = batch.num_rows
+    new = np.diff(rows, prepend=-1) != 0
+    before = np.r_[_END, hashes][: len(hashes) + n]
+    before[:-1][new] = _END
+    last, ends = np.full(n, _END), np.flatnonzero(np.r_[new[1:], True][: len(new)])
+    last[rows[ends]] = hashes[ends]
+    return np.r_[hashes, np.full(n, _END)], np.r_[before[:-1], last], np.r_[rows.astype(np.uint16), np.arange(n, dtype=np.uint16)]
 
 
 def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,15 +203,22 @@ def _binary(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def _spellings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     size = end - start
     offsets = np.r_[0, np.cumsum(size)]
-    return _binary(data[np.arange(offsets[-1]) - np.repeat(offsets[:-1] - start, size)], offsets)
+    return _binary(_lower(data[np.arange(offsets[-1]) - np.repeat(offsets[:-1] - start, size)]), offsets)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spelling and count of each word of a slice."""
-    for _, data, words, _, _, start, end in _slices(batches):
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, _, start, end = find_words(batch.column("text"), SPACED)
+        words = np.r_[hashes, np.full(batch.num_rows, _END)]
         order, first = _sorted(words)
         some = order[first[:-1]]
-        yield pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), _spellings(data, start[some], end[some]), pa.array(np.diff(first))], ["word", "letters", "n"])
+        # the ends of texts have no letters
+        start, end = (np.r_[x, 0][np.minimum(some, len(x))] for x in (start, end))
+        return pa.RecordBatch.from_arrays([pa.array(words[some].view(np.int64)), _spellings(utf8(batch.column("text"))[0], start, end), pa.array(np.diff(first))], ["word", "letters", "n"])
+
+    yield from map(count, _slices(batches, COUNTED_BYTES))
 
 
 def _cuts(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -244,14 +256,17 @@ def _gathered(batches: Iterator[pa.RecordBatch], rows: int = JOINED_ROWS) -> Ite
 def _count_pairs(texts: DataFrame, buckets: int) -> DataFrame:
     """How often each word follows each other one."""
 
+    def packed(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, before, _ = _tokens(batch)
+        keys = _pair_keys(before, words)
+        order, first = _sorted(keys)
+        some = order[first[:-1]]
+        bucket, cuts = _cuts(keys[some], buckets)
+        columns = [_packed(x, cuts) for x in (before[some], words[some], np.diff(first))]
+        return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *columns], ["bucket", "context", "word", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words, before, *_ in _slices(batches):
-            keys = _pair_keys(before, words)
-            order, first = _sorted(keys)
-            some = order[first[:-1]]
-            bucket, cuts = _cuts(keys[some], buckets)
-            columns = [_packed(x, cuts) for x in (before[some], words[some], np.diff(first))]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), *columns], ["bucket", "context", "word", "n"])
+        yield from map(packed, _slices(batches))
 
     def add(parts: list[tuple]) -> tuple:
         context, word, n = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -460,18 +475,23 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
                 counts = np.zeros(len(keys), np.uint8) if kind == _PAIRS else batch.column("n").to_numpy()[some][order]
                 yield rows(keys[order], -1, kind, counts, batch.column("score").to_numpy()[some][order].astype(np.float32 if kind == _PAIRS else float))
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def questions(batch: pa.RecordBatch, own: int) -> Iterator[pa.RecordBatch]:
         """The places of each word and pair of a slice, and its documents."""
+        hashes, before, places = _tokens(batch)
+        for kind in (_WORDS, _PAIRS):
+            keys = hashes if kind == _WORDS else _pair_keys(before, hashes)
+            order, first = _sorted(keys)
+            yield rows(keys[order[first[:-1]]], own, kind, np.diff(first).astype(np.uint32), places[order], first)
+        documents = pa.BufferOutputStream()
+        with pa.ipc.new_stream(documents, (about := batch.select(["doc_id", "held_out"])).schema) as stream:
+            stream.write_batch(about)
+        at = int(mix64(np.array([own], np.uint64))[0]) % buckets
+        yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([own]), pa.array([_ABOUT], pa.int32()), pa.array([documents.getvalue().to_pybytes()]), *[pa.array([b""])] * 2], names)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId() << 32
-        for i, (batch, _, hashes, before, places, _, _) in enumerate(_slices(batches)):
-            for kind, keys in ((_WORDS, hashes), (_PAIRS, _pair_keys(before, hashes))):
-                order, first = _sorted(keys)
-                yield rows(keys[order[first[:-1]]], part + i, kind, np.diff(first).astype(np.uint32), places[order].astype(np.uint16), first)
-            documents = pa.BufferOutputStream()
-            with pa.ipc.new_stream(documents, (about := batch.select(["doc_id", "held_out"])).schema) as stream:
-                stream.write_batch(about)
-            at = int(mix64(np.array([part + i], np.uint64))[0]) % buckets
-            yield pa.RecordBatch.from_arrays([pa.array([at], pa.int32()), pa.array([part + i]), pa.array([_ABOUT], pa.int32()), pa.array([documents.getvalue().to_pybytes()]), *[pa.array([b""])] * 2], names)
+        for i, batch in enumerate(_slices(batches)):
+            yield from questions(batch, part + i)
 
     tokens, unseen, base = model.tokens, np.log10(model.unseen), np.log10(model.tokens + model.words + 1)
     sums = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}

@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,19 @@ def test_language_model_prefers_usual_word_order(spark):
         assert found[i].score > found[i + 1].score + 10
 
 
+def test_word_counts_keep_one_slice_in_memory():
+    # made-up texts: five slices of four-letter words
+    n = 5 * language_model.COUNTED_BYTES // 500
+    letters = np.random.default_rng(5).integers(97, 101, (n, 100, 5), dtype=np.uint8)
+    letters[:, :, 4] = 32
+    batch = pa.RecordBatch.from_arrays([pa.array([text.tobytes().decode() for text in letters])], ["text"])
+    tracemalloc.start()
+    counted = sum(pc.sum(part["n"]).as_py() for part in language_model._count_words(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == n * 101 and peak < 20 * language_model.COUNTED_BYTES
+
+
 def test_seating_bounds():
     customers = np.array([0, 1, 5, 1000, 10**7])
     tables = language_model.seat(np.random.default_rng(1), customers, np.full(5, 2.0), 0.5)
