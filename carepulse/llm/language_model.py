@@ -19,12 +19,14 @@ slices; a slice asks for each of its words and word pairs once, whatever the num
 documents that have it.  Word pairs far outnumber all else, so they are shuffled packed:
 their hashes are dealt to buckets of a bounded size, and a slice sends each bucket one row
 of arrays.  A task then reads what is known of its bucket and answers the slices in turn.
+Texts are scored in ``SHARES``, one after the other, as their questions take much room.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +44,7 @@ SLICE_BYTES = 16 << 20
 COUNTED_BYTES = 8 << 20  # slices whose words are counted; Spark adds them up before the shuffle
 BUCKET_TOKENS = 1_500_000  # on average; word pairs are dealt to buckets by hash
 JOINED_ROWS = 1 << 20  # word pairs that a task handles at a time
+SHARES = 3  # of the texts are scored in turn; shuffle files of one are deleted before the next
 COMMON_WORDS = 350_000  # most words that are sent to every task: two numbers each
 CONCENTRATION, LETTER_DISCOUNT = 1.0, 0.5
 _END = np.uint64(0x9E3779B97F4A7C15)  # the border of a text, as a word without letters
@@ -401,7 +404,7 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
 
     model = Model(tokens or 0, n_words, 0.5, _discount(*pairs.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()), common, buckets)
     rng, letters, tables = np.random.default_rng(seed), Letters(), float(n_words)
-    words = None
+    words = chances = None
     for sweep in range(SWEEPS):
         words = stored(counted.join(_add(lone.unionByName(opened)), "word"), "seated-words", words)
         total, *few = words.agg(F.sum("customers"), F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
@@ -424,9 +427,10 @@ def fit_model(texts: DataFrame, seed: int = 1) -> tuple[Model, DataFrame, DataFr
         if sweep >= SWEEPS - KEPT:
             model.states.append(state)
         if sweep < SWEEPS - 1:
-            opened = stored(_add(_seat_pairs(several, words, _word_chances(words, model, [state]), model, seed + sweep)), "opened-tables", opened)
+            chances = stored(_word_chances(words, model, [state]), "sweep-chances", chances)
+            opened = stored(_add(_seat_pairs(several, words, chances, model, seed + sweep)), "opened-tables", opened)
 
-    known = stored(_word_chances(words, model, model.states), "word-chances")
+    known = stored(_word_chances(words, model, model.states), "word-chances", chances)
     model.unseen = max(1e-12, 1 - (known.agg(F.sum("chance")).first()[0] or 0.0))
     seated = stored(_seat_pairs(several, words, known, model, seed + SWEEPS, KEPT), "seated-pairs")
     after = seated.groupBy(F.col("context").alias("word")).agg(F.sum("tables").alias("tables"))
@@ -541,9 +545,16 @@ def score_texts(docs: DataFrame, seed: int = 1) -> DataFrame:
     # each word is once the one before: what it leaves counts with its own chance
     answers = words.select(F.lit(None).cast("long").alias("context"), "word", "n", F.log10(F.col("chance") * F.col("left")).alias("score"))
     answers = answers.unionByName(pairs.select("context", "word", F.lit(0).cast("long").alias("n"), F.col("gain").alias("score")))
-    dealt = answers.mapInArrow(tell, schema).unionByName(docs.mapInArrow(ask, schema))
-    dealt = dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("slice")
+    told = stored(answers.mapInArrow(tell, schema), "packed-answers", words, pairs)
     made = f"slice long, row int, doc_id {id_name}, held_out boolean, " + ", ".join(f"{c} {t}" for c, t in sums.items())
-    out = dealt.mapInArrow(answer, made).groupBy("slice", "row")
-    out = out.agg(*[F.first(c, True).alias(c) for c in ("doc_id", "held_out")], *[F.sum(c).alias(c) for c in sums])
-    return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+    def scored(some: DataFrame) -> DataFrame:
+        dealt = told.unionByName(some.mapInArrow(ask, schema))
+        dealt = dealt.repartitionById(buckets, F.col("bucket")).sortWithinPartitions("slice")
+        out = dealt.mapInArrow(answer, made).groupBy("slice", "row")
+        out = out.agg(*[F.first(c, True).alias(c) for c in ("doc_id", "held_out")], *[F.sum(c).alias(c) for c in sums])
+        return out.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+    shares = min(SHARES, buckets)
+    share = F.pmod(F.xxhash64("doc_id"), F.lit(shares))
+    return reduce(DataFrame.unionByName, [stored(scored(docs.where(share == i)), "scored-texts") for i in range(shares)])

@@ -97,6 +97,25 @@ def test_language_model_prefers_usual_word_order(spark):
         assert found[i].score > found[i + 1].score + 10
 
 
+def test_texts_are_scored_a_share_at_a_time(spark, monkeypatch):
+    # made-up texts, many enough for several buckets of word pairs
+    draw = random.Random(9)
+    rows = [(i, " ".join(_word(draw) for _ in range(40)), i % 4 == 1) for i in range(120)] + [(120, None, True), (121, "", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 500)
+    write, written = language_model.stored, []
+
+    def stored(df, purpose, *instead_of):
+        table = write(df, purpose, *instead_of)
+        written.extend([table.count()] if purpose == "scored-texts" else [])
+        return table
+
+    monkeypatch.setattr(language_model, "stored", stored)
+    found = {r.doc_id: r for r in language_model.score_texts(docs).collect()}
+    assert len(written) > 1 and sum(written) == len(found) == len(rows) and max(written) < 0.6 * len(rows)
+    assert all(found[i].n_tokens == len((text or "").split()) + 1 for i, text, _ in rows)
+
+
 def test_word_counts_keep_one_slice_in_memory():
     # made-up texts: five slices of four-letter words
     n = 5 * language_model.COUNTED_BYTES // 500
