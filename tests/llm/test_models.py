@@ -116,6 +116,29 @@ def test_texts_are_scored_a_share_at_a_time(spark, monkeypatch):
     assert all(found[i].n_tokens == len((text or "").split()) + 1 for i, text, _ in rows)
 
 
+def test_scoring_makes_no_row_for_each_text_and_bucket(spark, monkeypatch):
+    # made-up texts, whose words and word pairs are spread over many buckets
+    draw = random.Random(10)
+    rows = [(i, " ".join(_word(draw) for _ in range(40)), i % 4 == 1) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 500)
+    run, made = type(docs).mapInArrow, []
+
+    def counted(df, function, schema, *more):
+        made.append(n := spark.sparkContext.accumulator(0))
+
+        def each(batches):
+            for batch in function(batches):
+                n.add(batch.num_rows)
+                yield batch
+
+        return run(df, each, schema, *more)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counted)
+    assert language_model.score_texts(docs).count() == len(rows)
+    assert 0 < max(n.value for n in made) < 3 * len(rows)
+
+
 def test_word_counts_keep_one_slice_in_memory():
     # made-up texts: five slices of four-letter words
     n = 5 * language_model.COUNTED_BYTES // 500
